@@ -176,3 +176,142 @@ def seller_health_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     s = SellerBase(spark, base_dir).scored.select("seller_id", "frequency", "total_revenue", "health_score", "health_tier")
     ranked = with_global_position(s, [F.col("health_score").desc_nulls_last(), F.col("seller_id")], "_pos")
     return ranked.select((F.col("_pos") + 1).alias("rank"), "seller_id", "frequency", "total_revenue", "health_score", "health_tier")
+
+
+# ---- clustering ------------------------------------------------------------
+
+def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SellerBase(spark, base_dir).z
+
+
+def kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SellerBase(spark, base_dir).labels
+
+
+def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators.silhouette import silhouette_values
+
+    b = SellerBase(spark, base_dir)
+    pts = b.z.join(b.labels.select("seller_id", "cluster"), "seller_id").checkpoint(eager=True)
+    vals = silhouette_values(pts, b.zcols, ["cluster"], b.segmentation.n).checkpoint(eager=True)
+    mean = vals.agg(F.avg("sil_cluster")).scalar()
+    return vals.select("seller_id", F.col("cluster").cast("int").alias("cluster"), F.col("sil_cluster").alias("s"), mean.alias("mean_silhouette"))
+
+
+def _sweep(b: SellerBase) -> DataFrame:
+    from selleratlas.operators import clustering as cl
+    from selleratlas.operators import kmeans as km
+    from selleratlas.operators.silhouette import silhouette_values
+
+    s = b.settings
+    seg = cl.fit_segmentation(b.z, [(k, s.seed) for k in s.k_candidates], s)
+    pts = seg.prepared.select("seller_id", *b.zcols)
+    for k in s.k_candidates:
+        pts = pts.withColumn(f"l_{k}", km.assign_column(b.zcols, seg.fits[(k, s.seed)].centers)["cluster"])
+    pts = pts.checkpoint(eager=True)
+    vals = silhouette_values(pts, b.zcols, [f"l_{k}" for k in s.k_candidates], seg.n)
+    agg = vals.agg(*[F.avg(f"sil_l_{k}").alias(f"k{k}") for k in s.k_candidates]).first()
+    rows = [(int(k), float(seg.fits[(k, s.seed)].inertia), agg[f"k{k}"]) for k in s.k_candidates]
+    return spark_rows(b.spark, rows, "k int, inertia double, silhouette double")
+
+
+def spark_rows(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A DataFrame of model-sized results computed by the jobs above."""
+    return spark.createDataFrame(rows, schema)
+
+
+def k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _sweep(SellerBase(spark, base_dir))
+
+
+def k_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = SellerBase(spark, base_dir)
+    sweep = _sweep(b)
+    best = sweep.agg(F.max_by(F.struct("k", "silhouette"), F.struct(F.col("silhouette"), -F.col("k"))).alias("b"))
+    chosen = sweep.where(F.col("k") == b.settings.n_clusters).select("silhouette").scalar()
+    return best.select(
+        F.col("b.k").cast("int").alias("best_k"), F.col("b.silhouette").alias("best_silhouette"),
+        F.lit(b.settings.n_clusters).cast("int").alias("chosen_k"), chosen.alias("chosen_silhouette"),
+    )
+
+
+def seed_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import clustering as cl
+
+    b = SellerBase(spark, base_dir)
+    s = b.settings
+    seg = cl.fit_segmentation(b.z, [(s.n_clusters, sd) for sd in s.stability_seeds], s)
+    return cl.seed_stability(seg, s.n_clusters, list(s.stability_seeds))
+
+
+def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SellerBase(spark, base_dir).projection
+
+
+def pca_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import clustering as cl
+
+    return cl.pca_variance(SellerBase(spark, base_dir).pca, spark)
+
+
+def k_distance_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import density as de
+
+    b = SellerBase(spark, base_dir)
+    return de.k_distance(b.z, b.zcols, b.settings.dbscan_min_samples).select("position", "distance")
+
+
+def knee_eps(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import density as de
+
+    b = SellerBase(spark, base_dir)
+    return de.knee(de.k_distance(b.z, b.zcols, b.settings.dbscan_min_samples).checkpoint(eager=True))
+
+
+def dbscan_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import density as de
+
+    b = SellerBase(spark, base_dir)
+    res = de.density_analysis(b.z, b.zcols, b.settings, [1.0])
+    return res.labels_at(1.0)
+
+
+def dbscan_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import density as de
+
+    b = SellerBase(spark, base_dir)
+    res = de.density_analysis(b.z, b.zcols, b.settings, [1.0])
+    return de.density_summary(res, b.zcols).drop("eps_multiplier")
+
+
+def dbscan_eps_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import density as de
+
+    b = SellerBase(spark, base_dir)
+    res = de.density_analysis(b.z, b.zcols, b.settings)
+    return de.density_summary(res, b.zcols)
+
+
+def robust_scaled_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """K-Means on median/IQR-scaled features, with its agreement (ARI) against the z-score segments."""
+    from selleratlas.operators import clustering as cl
+    from selleratlas.operators import kmeans as km
+
+    b = SellerBase(spark, base_dir)
+    s = b.settings
+    scaler = cl.fit_robust_scaler(b.eligible, s.cluster_features)
+    rz = scaler.transform(b.eligible).checkpoint(eager=True)
+    seg = cl.fit_segmentation(rz, [(s.n_clusters, s.seed)], s)
+    lab = cl.kmeans_labels(seg, s.n_clusters, s.seed).checkpoint(eager=True)
+    both = lab.select("seller_id", F.col("cluster").alias("robust")).join(b.labels.select("seller_id", F.col("cluster").alias("zscore")), "seller_id")
+    ari = km.adjusted_rand(both, "robust", "zscore").select("ari").scalar()
+    return lab.select("seller_id", "cluster", "sq_dist", ari.alias("ari"))
+
+
+def sampled_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators.silhouette import sampled_silhouette as sampled
+
+    b = SellerBase(spark, base_dir)
+    pts = b.z.join(b.labels.select("seller_id", "cluster"), "seller_id").checkpoint(eager=True)
+    out, _, _ = sampled(pts, b.zcols, "cluster", b.settings.sample_silhouette_size)
+    return out.select("seller_id", F.col("cluster").cast("int").alias("cluster"), "sampled", "estimate")
