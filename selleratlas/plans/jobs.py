@@ -315,3 +315,198 @@ def sampled_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     pts = b.z.join(b.labels.select("seller_id", "cluster"), "seller_id").checkpoint(eager=True)
     out, _, _ = sampled(pts, b.zcols, "cluster", b.settings.sample_silhouette_size)
     return out.select("seller_id", F.col("cluster").cast("int").alias("cluster"), "sampled", "estimate")
+
+
+# ---- statistics --------------------------------------------------------------
+
+def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import stats as st
+
+    return st.histogram(_t(spark, base_dir).lines, "price", 80)
+
+
+def log_price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import stats as st
+
+    lines = _t(spark, base_dir).lines.select(F.log1p(F.col("price").cast("double")).alias("log_price"))
+    return st.histogram(lines, "log_price", 80)
+
+
+def cancel_rate_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import stats as st
+
+    t = _t(spark, base_dir)
+    rates = fe.seller_cancel_rate(t.lines, t.orders).where(F.col("n_pairs") >= 5)
+    return st.histogram(rates, "cancel_rate", 40)
+
+
+def price_describe(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import stats as st
+
+    d = st.describe(_t(spark, base_dir).lines, ["price"], [0.5, 0.9, 0.99])
+    return d.select("n", "mean", "std", "min", "p50", "p90", "p99", "max")
+
+
+def feature_describe(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import stats as st
+
+    b = SellerBase(spark, base_dir)
+    return st.describe(b.eligible, list(b.settings.raw_features), [0.25, 0.5, 0.75])
+
+
+def cancel_incidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import stats as st
+
+    t = _t(spark, base_dir)
+    rates = fe.seller_cancel_rate(t.lines, t.orders).where(F.col("n_pairs") >= 5)
+    return st.cancel_incidence(rates)
+
+
+def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import stats as st
+
+    b = SellerBase(spark, base_dir)
+    return st.correlation_matrix(b.eligible, list(b.settings.candidate_features))
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import stats as st
+
+    return st.approx_quantiles(_t(spark, base_dir).lines, "price", [0.01, 0.25, 0.5, 0.75, 0.9, 0.99])
+
+
+def approx_seller_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import stats as st
+
+    return st.approx_distinct_per_key(_t(spark, base_dir).lines, "seller_id", "order_id")
+
+
+# ---- segments ----------------------------------------------------------------
+
+def cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SellerBase(spark, base_dir).profiles
+
+
+def segment_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SellerBase(spark, base_dir).names
+
+
+def segment_impacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import segments as sg
+
+    b = SellerBase(spark, base_dir)
+    return sg.segment_impacts(b.profiles, b.names)
+
+
+def low_data_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SellerBase(spark, base_dir).low_data
+
+
+def segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import segments as sg
+
+    cols = [c for c in sg.REPORT_COLUMNS if c not in ("description", "action", "impact")]
+    return SellerBase(spark, base_dir).report.select(*cols)
+
+
+# ---- serving -----------------------------------------------------------------
+
+def _segmented(spark: SparkSession, base_dir: str, density: bool = False) -> SellerBase:
+    b = SellerBase(spark, base_dir)
+    b.with_density = density
+    return b
+
+
+def overview_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    return sv.overview_kpis(SellerBase(spark, base_dir).scored)
+
+
+def segment_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    return sv.segment_shares(_segmented(spark, base_dir).segmented)
+
+
+def segment_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    return sv.segment_projection(_segmented(spark, base_dir).segmented)
+
+
+def segment_vs_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    b = _segmented(spark, base_dir)
+    return sv.segment_vs_market(b.segmented, b.bounds)
+
+
+def segment_health_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    return sv.segment_health_spread(_segmented(spark, base_dir).segmented)
+
+
+def low_health_tail(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    b = _segmented(spark, base_dir)
+    return sv.low_health_tail(b.segmented, b.settings.low_health_cutoff)
+
+
+def segment_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    return sv.segment_list(_segmented(spark, base_dir).segmented)
+
+
+def seller_search(spark: SparkSession, base_dir: str, text: str = "aq", segment: str | None = None) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    out = sv.seller_search(_segmented(spark, base_dir).segmented, text, segment)
+    return out.select("seller_id", "seller_state", "health_score", "n_matches", "is_fallback")
+
+
+def top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    b = _segmented(spark, base_dir)
+    return sv.top_sellers(b.segmented, b.settings.top_n)
+
+
+def seller_card(spark: SparkSession, base_dir: str, seller: str | None = None) -> DataFrame:
+    from selleratlas.operators import segments as sg
+    from selleratlas.operators import serving as sv
+
+    return sv.seller_card(_segmented(spark, base_dir).segmented, sg.segment_dimension(spark), seller)
+
+
+def seller_vs_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    b = _segmented(spark, base_dir)
+    return sv.seller_vs_segment(b.segmented, b.bounds)
+
+
+def seller_lookup(spark: SparkSession, base_dir: str, text: str = "aq", segment: str | None = None) -> DataFrame:
+    """The lookup flow: search, top matches by health, then the first match's card against its segment."""
+    from selleratlas.operators import segments as sg
+    from selleratlas.operators import serving as sv
+
+    b = _segmented(spark, base_dir)
+    found = sv.seller_search(b.segmented, text, segment)
+    top = sv.top_sellers(b.segmented.join(found.select("seller_id", "n_matches", "is_fallback"), "seller_id"), b.settings.top_n)
+    first = top.where(F.col("rank") == 1).select("seller_id")
+    card = sv.seller_card(b.segmented.join(first, "seller_id", "left_semi"), sg.segment_dimension(spark))
+    axes = sv.seller_vs_segment(b.segmented, b.bounds).join(first, "seller_id", "left_semi")
+    meta = found.select("seller_id", "n_matches", "is_fallback")
+    return card.join(axes, "seller_id").join(meta, "seller_id").select(
+        "seller_id", "segment_key", "action_tag", "health_score", "health_tier", "axis", "value", "peer", "n_matches", "is_fallback"
+    )
+
+
+def dbscan_outlier_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.operators import serving as sv
+
+    return sv.outlier_queue(_segmented(spark, base_dir, density=True).segmented)
