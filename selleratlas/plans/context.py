@@ -166,7 +166,9 @@ class SellerBase:
             F.coalesce(F.col("dbscan_label") == -1, F.lit(False)).alias("dbscan_is_noise"),
             F.coalesce(F.col("segment_key"), F.lit(sg.LOW_DATA_KEY)).alias("segment_key"),
         )
-        return out.join(F.broadcast(dim), "segment_key", "left").checkpoint(eager=True)
+        out = out.join(F.broadcast(dim), "segment_key", "left")
+        cols = [c for c in self.scored.columns] + ["cluster", "pc1", "pc2", "dbscan_label", "dbscan_is_noise", "segment_key", "segment_name"]
+        return out.select(*cols).checkpoint(eager=True)
 
     with_density: bool = True
 

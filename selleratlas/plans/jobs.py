@@ -510,3 +510,90 @@ def dbscan_outlier_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     from selleratlas.operators import serving as sv
 
     return sv.outlier_queue(_segmented(spark, base_dir, density=True).segmented)
+
+
+# ---- build, artifacts and incremental maintenance ----------------------------
+
+def _store(spark: SparkSession, purpose: str, out_dir: str | None):
+    from selleratlas.session import shared_work_dir
+    from selleratlas.sources.artifacts import ArtifactStore
+
+    return ArtifactStore(spark, out_dir or shared_work_dir(spark, purpose))
+
+
+def segmentation_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the offline build, publish its six artifacts and return the segmented sellers."""
+    from selleratlas.plans import build as bd
+
+    store = _store(spark, "build", out_dir)
+    bd.run_build(spark, base_dir, store)
+    return store.read("sellers_segmented", bd.SEGMENTED_SCHEMA).select(*bd.SEGMENTED_COLUMNS)
+
+
+def raw_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    from selleratlas.plans import build as bd
+
+    return bd.ingest(spark, base_dir, _store(spark, "ingest", out_dir))
+
+
+def artifact_readback(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    from selleratlas.plans import build as bd
+
+    store = _store(spark, "build", out_dir)
+    bd.run_build(spark, base_dir, store)
+    return bd.readback(store)
+
+
+def build_rerun_after_stop(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stop a build midway, rerun it, and count the artifacts readers now see."""
+    from selleratlas.plans import build as bd
+
+    store = _store(spark, "build", out_dir)
+    try:
+        bd.run_build(spark, base_dir, store, stop_after=3)
+    except bd.BuildStopped:
+        pass
+    bd.run_build(spark, base_dir, store)
+    return bd.artifact_counts(store)
+
+
+def model_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
+    from selleratlas.plans import build as bd
+
+    return bd.model_diagnostics(SellerBase(spark, base_dir))
+
+
+def seller_features_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Base volume table from orders before the cut, then the later batch merged in twice."""
+    from selleratlas.plans import incremental as inc
+
+    t = _t(spark, base_dir)
+    table = inc.SellerVolumeTable(_store(spark, "volume", out_dir))
+    base, batch = inc.split_at_lag(t.lines, t.orders, 30)
+    table.create(base, "base")
+    table.upsert(batch, "batch-after-cut")
+    table.upsert(batch, "batch-after-cut")
+    return table.read()
+
+
+def segment_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sellers moving between segments from the snapshot 180 days back to now."""
+    now = _segmented(spark, base_dir)
+    then = now.snapshot(now.settings.snapshot_lag_days)
+    then.with_density = False
+    before = then.segmented.select("seller_id", F.col("segment_key").alias("from_segment"))
+    after = now.segmented.select("seller_id", F.col("segment_key").alias("to_segment"))
+    moved = after.join(before, "seller_id", "left").select(F.coalesce("from_segment", F.lit("absent")).alias("from_segment"), "to_segment")
+    return moved.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).cast("bigint").alias("n_sellers"))
+
+
+def score_new_sellers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit scaler and segments on the snapshot 180 days back, save them, score today's eligible sellers."""
+    from selleratlas.plans import incremental as inc
+
+    now = SellerBase(spark, base_dir)
+    then = now.snapshot(now.settings.snapshot_lag_days)
+    store = _store(spark, "model", out_dir)
+    inc.save_model(store, then)
+    model = inc.load_model(store)
+    return inc.score_with_model(now.eligible, model)
