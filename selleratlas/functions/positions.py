@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from selleratlas.session import ensure_checkpoint_dir
+from selleratlas.session import ensure_checkpoint_dir, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -26,7 +26,7 @@ def sorted_with_local_index(df: DataFrame, order: list[Column]) -> DataFrame:
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_idx", mid - F.shiftleft(F.spark_partition_id().cast("bigint"), _LOCAL_BITS)
     )
-    return tagged.checkpoint(eager=True)
+    return tagged.transform(materialize)
 
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

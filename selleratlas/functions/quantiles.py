@@ -19,17 +19,26 @@ from pyspark.sql.window import Window
 from selleratlas.functions.positions import sorted_with_local_index
 
 
+# Largest group (values of one feature in one group) summarised by Spark's exact
+# ``percentile`` aggregate, which keeps a count per distinct value in one task.
+IN_TASK_GROUP_LIMIT = 1_000_000
+
+
 def exact_quantiles(
     df: DataFrame,
     value_cols: Sequence[str],
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
+    in_task_limit: int = IN_TASK_GROUP_LIMIT,
 ) -> DataFrame:
     """Return ``(group..., feature, q, value, n)``: the q-quantile of each value column per group.
 
     Quantiles are exact with linear interpolation at zero-based position
     ``q * (n - 1)`` of the ascending non-null values. Groups without values are
-    absent.
+    absent. One aggregate first measures the largest group: up to
+    ``in_task_limit`` values Spark's exact ``percentile`` runs in a single
+    aggregation; beyond it the values are range-sorted across the cluster and
+    only the rows at the needed ranks are fetched.
     """
     group_cols = list(group_cols)
     long = df.select(
@@ -37,6 +46,16 @@ def exact_quantiles(
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in value_cols])).alias("_fv"),
     ).select(*group_cols, "_fv.feature", "_fv.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
     keys = group_cols + ["feature"]
+    largest = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= in_task_limit:
+        qs = F.array(*[F.lit(float(q)) for q in probs])
+        agg = long.groupBy(*keys).agg(F.percentile(F.col("v"), qs).alias("_vals"), F.count(F.lit(1)).alias("_n"))
+        pairs = F.arrays_zip(qs.alias("q"), F.col("_vals").alias("value"))
+        return agg.select(*keys, F.explode(pairs).alias("_p"), "_n").select(*keys, "_p.q", "_p.value", F.col("_n").alias("n"))
+    return _distributed_quantiles(long, keys, probs)
+
+
+def _distributed_quantiles(long: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
     tagged = sorted_with_local_index(long, [F.col(k) for k in keys] + [F.col("v")])
 
     part = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))

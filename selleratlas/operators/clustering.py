@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from selleratlas.operators import kmeans as km
 from selleratlas.settings import DEFAULTS, Settings
+from selleratlas.session import materialize
 
 
 @dataclass
@@ -92,7 +93,7 @@ def seed_stability(seg: Segmentation, k: int, seeds: Sequence[int]) -> DataFrame
     wide = base
     for s in seeds:
         wide = wide.withColumn(f"l_{s}", km.assign_column(cols, seg.fits[(k, s)].centers)["cluster"])
-    wide = wide.select("seller_id", *[f"l_{s}" for s in seeds]).checkpoint(eager=True)
+    wide = wide.select("seller_id", *[f"l_{s}" for s in seeds]).transform(materialize)
     rows = []
     for i, a in enumerate(seeds):
         for b in seeds[i + 1:]:
@@ -101,7 +102,7 @@ def seed_stability(seg: Segmentation, k: int, seeds: Sequence[int]) -> DataFrame
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    out = out.checkpoint(eager=True)
+    out = out.transform(materialize)
     mean = out.agg(F.avg("ari")).scalar()
     return out.select("seed_a", "seed_b", "ari", mean.alias("mean_ari"))
 

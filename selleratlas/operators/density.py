@@ -25,6 +25,7 @@ from selleratlas.functions.columns import round_half_up
 from selleratlas.functions.positions import with_global_position
 from selleratlas.operators import distances as dist
 from selleratlas.settings import DEFAULTS, Settings
+from selleratlas.session import materialize
 
 
 def k_distance(z: DataFrame, cols: Sequence[str], k: int, n: int | None = None) -> DataFrame:
@@ -58,8 +59,8 @@ def connected_min_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     label's label), checkpointed each round; fails if it does not settle.
     """
     und = edges.select("e", "src", "dst").unionByName(edges.select("e", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint(eager=True)
-    labels = nodes.select("e", "node", F.col("node").alias("label")).checkpoint(eager=True)
+    und = und.transform(materialize)
+    labels = nodes.select("e", "node", F.col("node").alias("label")).transform(materialize)
     for _ in range(max_rounds):
         prop = und.join(labels.select("e", F.col("node").alias("src"), F.col("label").alias("lab")), ["e", "src"]).groupBy(
             "e", F.col("dst").alias("node")
@@ -68,7 +69,7 @@ def connected_min_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
         hop = step.alias("a").join(
             step.select("e", F.col("node").alias("label"), F.col("label").alias("l2")), ["e", "label"], "left"
         ).select("e", "node", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        hop = hop.checkpoint(eager=True)
+        hop = hop.transform(materialize)
         changed = hop.join(labels.withColumnRenamed("label", "old"), ["e", "node"]).where(F.col("label") != F.col("old")).count()
         labels = hop
         if changed == 0:
@@ -100,7 +101,7 @@ def dbscan(z: DataFrame, cols: Sequence[str], eps: Sequence[float], min_samples:
     core_cols = [f"core_{e}" for e in range(len(eps))]
     pts = z.join(counts, "seller_id").select(
         "seller_id", *cols, *[(F.col(f"c_{e}") >= min_samples).cast("int").alias(core_cols[e]) for e in range(len(eps))]
-    ).checkpoint(eager=True)
+    ).transform(materialize)
     edges = dist.core_forest(pts, cols, eps, core_cols, n)
     nodes = None
     for e in range(len(eps)):
@@ -118,7 +119,7 @@ def dbscan(z: DataFrame, cols: Sequence[str], eps: Sequence[float], min_samples:
             core_lab.where(F.col("e") == e).select("seller_id", F.col("cluster").alias(f"lab_{e}")), "seller_id", "left"
         )
     lab_cols = [f"lab_{e}" for e in range(len(eps))]
-    wide = wide.select("seller_id", *cols, *[F.coalesce(F.col(c), F.lit(-1)).cast("bigint").alias(c) for c in lab_cols]).checkpoint(eager=True)
+    wide = wide.select("seller_id", *cols, *[F.coalesce(F.col(c), F.lit(-1)).cast("bigint").alias(c) for c in lab_cols]).transform(materialize)
     top = F.greatest(*[F.col(c) for c in lab_cols]) if len(lab_cols) > 1 else F.col(lab_cols[0])
     any_core = wide.where(top >= 0)
     border = dist.nearest_core_label(pts.select("seller_id", *cols), any_core, cols, eps, lab_cols, n)
@@ -133,7 +134,7 @@ def dbscan(z: DataFrame, cols: Sequence[str], eps: Sequence[float], min_samples:
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)
-    return out.checkpoint(eager=True)
+    return out.transform(materialize)
 
 
 def density_analysis(z: DataFrame, cols: Sequence[str], settings: Settings = DEFAULTS, multipliers: Sequence[float] | None = None) -> DensityResult:
@@ -154,7 +155,7 @@ def density_summary(res: DensityResult, cols: Sequence[str]) -> DataFrame:
     for e in range(len(res.eps)):
         wide = wide.join(res.labels.where(F.col("e") == e).select("seller_id", F.col("label").alias(f"lab_{e}")), "seller_id")
     lab_cols = [f"lab_{e}" for e in range(len(res.eps))]
-    wide = wide.checkpoint(eager=True)
+    wide = wide.transform(materialize)
     stats = {}
     for e, c in enumerate(lab_cols):
         r = wide.agg(F.count_distinct(F.when(F.col(c) >= 0, F.col(c))).alias("k"), F.count_if(F.col(c) == -1).alias("noise")).first()

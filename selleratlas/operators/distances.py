@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from selleratlas.session import materialize
 
 BLOCK_SIZE = 2048
 _CHUNK = 256
@@ -105,7 +106,7 @@ def cluster_distance_sums(points: DataFrame, cols: Sequence[str], label_cols: Se
     Returns ``seller_id`` and one column ``s_<l>_<c>`` per labelling l and cluster c.
     """
     nb = n_blocks(n, block_size)
-    blocks = block_table(points, cols, label_cols, nb).checkpoint(eager=True)
+    blocks = block_table(points, cols, label_cols, nb).transform(materialize)
     pairs = block_pairs(blocks, blocks, nb)
     d, L = len(cols), len(label_cols)
     names = [f"s_{li}_{c}" for li in range(L) for c in range(kmax)]
@@ -133,7 +134,7 @@ def cluster_distance_sums(points: DataFrame, cols: Sequence[str], label_cols: Se
 def k_smallest_distances(points: DataFrame, cols: Sequence[str], m: int, n: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(seller_id, d)``: distance to the m-th nearest point, the point itself counted first."""
     nb = n_blocks(n, block_size)
-    blocks = block_table(points, cols, [], nb).checkpoint(eager=True)
+    blocks = block_table(points, cols, [], nb).transform(materialize)
     pairs = block_pairs(blocks, blocks, nb)
 
     def kernel(ids_a, xa, _pa, ids_b, xb, _pb):
@@ -152,7 +153,7 @@ def k_smallest_distances(points: DataFrame, cols: Sequence[str], m: int, n: int,
 def neighbour_counts(points: DataFrame, cols: Sequence[str], eps: Sequence[float], n: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(seller_id, c_<e>)``: points within distance ``<= eps[e]``, the point itself included."""
     nb = n_blocks(n, block_size)
-    blocks = block_table(points, cols, [], nb).checkpoint(eager=True)
+    blocks = block_table(points, cols, [], nb).transform(materialize)
     pairs = block_pairs(blocks, blocks, nb)
     names = [f"c_{e}" for e in range(len(eps))]
 
@@ -197,7 +198,7 @@ def core_forest(points: DataFrame, cols: Sequence[str], eps: Sequence[float], co
     block pair.
     """
     nb = n_blocks(n, block_size)
-    blocks = block_table(points, cols, list(core_cols), nb).checkpoint(eager=True)
+    blocks = block_table(points, cols, list(core_cols), nb).transform(materialize)
     pairs = block_pairs(blocks, blocks, nb)
 
     def kernel(ids_a, xa, pa_, ids_b, xb, pb_):
@@ -235,8 +236,8 @@ def nearest_core_label(points: DataFrame, cores: DataFrame, cols: Sequence[str],
                        n: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(e, seller_id, label)``: the lowest cluster label among core points within eps of each point."""
     nb = n_blocks(n, block_size)
-    blocks_a = block_table(points, cols, [], nb).checkpoint(eager=True)
-    blocks_b = block_table(cores, cols, list(label_cols), nb).checkpoint(eager=True)
+    blocks_a = block_table(points, cols, [], nb).transform(materialize)
+    blocks_b = block_table(cores, cols, list(label_cols), nb).transform(materialize)
     pairs = block_pairs(blocks_a, blocks_b, nb)
 
     def kernel(ids_a, xa, _pa, ids_b, xb, pb_):

@@ -16,6 +16,7 @@ from selleratlas.functions.columns import floor_days, safe_ratio
 from selleratlas.functions.quantiles import median_columns
 from selleratlas.operators.quality import latest_review_per_order
 from selleratlas.settings import DEFAULTS, Settings
+from selleratlas.session import materialize
 
 ORDER_FACTS = [
     "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date",
@@ -183,7 +184,7 @@ def seller_features(pairs: DataFrame, orders: DataFrame, sellers: DataFrame | No
         floor_days(F.col("last_order_date"), as_of).alias("recency_days"),
     )
     if checkpoint:
-        m = m.checkpoint(eager=True)
+        m = m.transform(materialize)
     f = impute_medians(m)
     if sellers is not None:
         loc = sellers.select("seller_id", "seller_state", "seller_city").where(F.col("seller_id").isNotNull())

@@ -29,6 +29,7 @@ from selleratlas.session import ensure_checkpoint_dir
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
+DIRECT_REDUCE_PARTITIONS = 16  # up to this many partitions, partial sums are merged on the driver
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -157,16 +158,20 @@ def _lloyd_pass(prepared: DataFrame, cols, runs: list[Run], centers: np.ndarray,
         yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
 
     parts = prepared.mapInArrow(step, schema)
-    reduced = parts.groupBy("run", "cluster").agg(
-        F.sum("cnt").alias("cnt"), F.sum("sse").alias("sse"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]
-    ).collect()
+    n_parts = prepared.rdd.getNumPartitions()
+    if n_parts > DIRECT_REDUCE_PARTITIONS:
+        # Many partitions: reduce the partial sums on the executors first.
+        parts = parts.groupBy("run", "cluster").agg(
+            F.sum("cnt").alias("cnt"), F.sum("sse").alias("sse"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]
+        )
+    # Either way at most n_parts x runs x kmax rows reach the driver.
     out = {j: (np.zeros(kmax, dtype=np.int64), np.zeros((kmax, d)), np.zeros(kmax)) for j in active}
-    for r in reduced:
+    for r in parts.collect():
         cnt, sums, sse = out[r["run"]]
         c = r["cluster"]
-        cnt[c] = r["cnt"]
-        sse[c] = r["sse"]
-        sums[c] = [r[f"s{i}"] for i in range(d)]
+        cnt[c] += r["cnt"]
+        sse[c] += r["sse"]
+        sums[c] += [r[f"s{i}"] for i in range(d)]
     return out
 
 

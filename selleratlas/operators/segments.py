@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from selleratlas.functions.columns import round_half_up, safe_ratio
 from selleratlas.functions.quantiles import median_columns
+from selleratlas.session import materialize
 
 # Segment dimension: key, display name, action tag.
 SEGMENTS = [
@@ -95,7 +96,11 @@ def group_profile(scored: DataFrame, group_col: str, all_sellers: DataFrame) ->
 
 def cluster_profiles(clustered: DataFrame, all_sellers: DataFrame) -> DataFrame:
     """One row per cluster, ranked 1.. by median health (ties to the lower cluster id)."""
-    prof = group_profile(clustered, "cluster", all_sellers).checkpoint(eager=True)
+    return rank_profiles(group_profile(clustered, "cluster", all_sellers).transform(materialize))
+
+
+def rank_profiles(prof: DataFrame) -> DataFrame:
+    """Add ``rank`` (1 = highest median health) to per-cluster profiles."""
     # One row per cluster: a global window over k rows.
     w = Window.orderBy(F.col("median_health").desc_nulls_last(), F.col("cluster"))
     return prof.withColumn("rank", F.row_number().over(w).cast("int")).select(
@@ -143,7 +148,8 @@ def segment_impacts(profiles: DataFrame, names: DataFrame) -> DataFrame:
     atrisk: revenue share against seller share.
     """
     p = profiles.join(names, "cluster")
-    pop_neg = median_columns(profiles, ["median_neg_review_rate"]).select(F.col("median_median_neg_review_rate")).scalar()
+    # A median over the k cluster rows: bounded by the number of clusters.
+    pop_neg = profiles.agg(F.median("median_neg_review_rate")).scalar()
     key = F.col("segment_key")
     metric = (
         F.when(key == "premium", safe_ratio(F.col("revenue_share_pct"), F.col("seller_share_pct")))
@@ -171,7 +177,12 @@ def impact_text(impacts: DataFrame) -> DataFrame:
 
 def low_data_profile(excluded_scored: DataFrame, all_sellers: DataFrame) -> DataFrame:
     """One row for the low-data bucket, zeros when it is empty, rounded for the report."""
-    prof = group_profile(excluded_scored.withColumn("_g", F.lit(-1)), "_g", all_sellers).checkpoint(eager=True)
+    prof = group_profile(excluded_scored.withColumn("_g", F.lit(-1)), "_g", all_sellers).transform(materialize)
+    return low_data_row(prof, all_sellers)
+
+
+def low_data_row(prof: DataFrame, all_sellers: DataFrame) -> DataFrame:
+    """The low-data report row from its (at most one-row) profile, zeros when there is none."""
     cols = ["n_sellers", "seller_share_pct", "revenue_share_pct"] + [n for _, n in PROFILE_MEDIANS]
     row = all_sellers.agg(F.count(F.lit(1)).alias("_n")).select(
         *[F.coalesce(prof.select(F.col(c).cast("double")).scalar(), F.lit(0.0)).alias(c) for c in cols]

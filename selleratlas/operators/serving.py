@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from selleratlas.functions.columns import clip, minmax_unit, safe_ratio
 from selleratlas.functions.quantiles import exact_quantiles, median_columns
 from selleratlas.functions.positions import with_global_position
+from selleratlas.session import materialize
 
 AXES = ["revenue", "frequency", "recency", "delay", "reviews", "cancels"]
 
@@ -88,7 +89,7 @@ def segment_vs_market(sellers: DataFrame, bounds: dict) -> DataFrame:
     cols = ["log_revenue", "log_frequency", "recency_days", "avg_delay_days", "neg_review_rate", "cancel_rate"]
     el = sellers.where(F.col("cluster") != -1)
     both = el.select(F.col("segment_key").alias("g"), *cols).unionByName(el.select(F.lit(MARKET).alias("g"), *cols))
-    med = median_columns(both, cols, ["g"], prefix="").checkpoint(eager=True)
+    med = median_columns(both, cols, ["g"], prefix="").transform(materialize)
     seg = med.where(F.col("g") != MARKET)
     mk = med.where(F.col("g") == MARKET)
     market_axes = _axes_from({c: mk.select(F.col(c)).scalar() for c in cols}, bounds)
@@ -196,7 +197,7 @@ def seller_card(sellers: DataFrame, dimension: DataFrame, seller: str | None = N
 def seller_vs_segment(sellers: DataFrame, bounds: dict) -> DataFrame:
     """Each seller's six axes beside the axes of its segment's median seller (log of the medians)."""
     raw = ["total_revenue", "frequency", "recency_days", "avg_delay_days", "neg_review_rate", "cancel_rate"]
-    med = median_columns(sellers, raw, ["segment_key"], prefix="m_").checkpoint(eager=True)
+    med = median_columns(sellers, raw, ["segment_key"], prefix="m_").transform(materialize)
     peer_in = {
         "log_revenue": F.log1p(F.col("m_total_revenue")), "log_frequency": F.log1p(F.col("m_frequency")),
         "recency_days": F.col("m_recency_days"), "avg_delay_days": F.col("m_avg_delay_days"),

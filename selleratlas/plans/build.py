@@ -17,6 +17,7 @@ from selleratlas.operators import quality as qa
 from selleratlas.plans.context import SellerBase
 from selleratlas.sources.artifacts import ArtifactStore
 from selleratlas.sources.tables import SCHEMAS, TABLE_NAMES, load_tables
+from selleratlas.session import materialize
 
 ARTIFACTS = ["quality_report", "seller_order_pairs", "seller_features", "sellers_segmented", "segment_report", "model_diagnostics"]
 JSON_ARTIFACTS = {"quality_report", "segment_report", "model_diagnostics"}
@@ -41,14 +42,14 @@ def model_diagnostics(b: SellerBase) -> DataFrame:
     from selleratlas.plans import jobs
 
     s = b.settings
-    sweep = jobs._sweep(b).checkpoint(eager=True)
+    sweep = jobs._sweep(b).transform(materialize)
     seg = cl.fit_segmentation(b.z, [(s.n_clusters, sd) for sd in s.stability_seeds], s)
-    stab = cl.seed_stability(seg, s.n_clusters, list(s.stability_seeds)).checkpoint(eager=True)
+    stab = cl.seed_stability(seg, s.n_clusters, list(s.stability_seeds)).transform(materialize)
     dens = b.density
-    summary = de.density_summary(dens, b.zcols).checkpoint(eager=True)
-    sens = fe.threshold_sensitivity(fe.seller_volume(b.lines), s).checkpoint(eager=True)
-    corr = st.correlation_matrix(b.eligible, list(s.candidate_features)).checkpoint(eager=True)
-    multi = qa.multi_seller_stats(b.lines).checkpoint(eager=True)
+    summary = de.density_summary(dens, b.zcols).transform(materialize)
+    sens = fe.threshold_sensitivity(fe.seller_volume(b.lines), s).transform(materialize)
+    corr = st.correlation_matrix(b.eligible, list(s.candidate_features)).transform(materialize)
+    multi = qa.multi_seller_stats(b.lines).transform(materialize)
     pca = b.pca
     counts = b.features.agg(
         F.count(F.lit(1)).alias("n_sellers_total"),

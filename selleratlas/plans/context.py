@@ -20,6 +20,7 @@ from selleratlas.operators import segments as sg
 from selleratlas.session import ensure_checkpoint_dir
 from selleratlas.settings import DEFAULTS, Settings
 from selleratlas.sources.tables import Tables, load_tables
+from selleratlas.session import materialize
 
 
 class SellerBase:
@@ -72,7 +73,7 @@ class SellerBase:
 
     @cached_property
     def features(self) -> DataFrame:
-        return fe.seller_features(self.pairs, self.orders, self.sellers).checkpoint(eager=True)
+        return fe.seller_features(self.pairs, self.orders, self.sellers)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -85,7 +86,7 @@ class SellerBase:
     # ---- health -------------------------------------------------------
     @cached_property
     def bounds_table(self) -> DataFrame:
-        return he.health_bounds(self.eligible).checkpoint(eager=True)
+        return he.health_bounds(self.eligible)
 
     @cached_property
     def bounds(self) -> dict:
@@ -102,7 +103,7 @@ class SellerBase:
 
     @cached_property
     def z(self) -> DataFrame:
-        return self.scaler.transform(self.eligible).checkpoint(eager=True)
+        return self.scaler.transform(self.eligible)
 
     @cached_property
     def zcols(self) -> list[str]:
@@ -116,7 +117,7 @@ class SellerBase:
     @cached_property
     def labels(self) -> DataFrame:
         s = self.settings
-        return cl.kmeans_labels(self.segmentation, s.n_clusters, s.seed).checkpoint(eager=True)
+        return cl.kmeans_labels(self.segmentation, s.n_clusters, s.seed)
 
     @cached_property
     def pca(self) -> cl.PCAModel:
@@ -132,9 +133,17 @@ class SellerBase:
         """Eligible sellers with health and cluster."""
         return self.scored.join(self.labels.select("seller_id", "cluster"), "seller_id")
 
+    @cached_property
+    def all_profiles(self) -> DataFrame:
+        """Profiles of every cluster and of the low-data bucket (cluster -1) in one pass."""
+        grouped = self.scored.join(self.labels.select("seller_id", "cluster"), "seller_id", "left").withColumn(
+            "cluster", F.coalesce(F.col("cluster"), F.lit(-1))
+        )
+        return sg.group_profile(grouped, "cluster", self.features).transform(materialize)
+
     @cached_property
     def profiles(self) -> DataFrame:
-        return sg.cluster_profiles(self.clustered, self.features).checkpoint(eager=True)
+        return sg.rank_profiles(self.all_profiles.where(F.col("cluster") >= 0))
 
     @cached_property
     def names(self) -> DataFrame:
@@ -142,11 +151,11 @@ class SellerBase:
 
     @cached_property
     def low_data(self) -> DataFrame:
-        return sg.low_data_profile(self.scored.where(F.col("frequency") < self.settings.min_orders), self.features)
+        return sg.low_data_row(self.all_profiles.where(F.col("cluster") == -1), self.features)
 
     @cached_property
     def report(self) -> DataFrame:
-        return sg.segment_report(self.profiles, self.names, self.low_data).checkpoint(eager=True)
+        return sg.segment_report(self.profiles, self.names, self.low_data).transform(materialize)
 
     @cached_property
     def segmented(self) -> DataFrame:
@@ -168,7 +177,7 @@ class SellerBase:
         )
         out = out.join(F.broadcast(dim), "segment_key", "left")
         cols = [c for c in self.scored.columns] + ["cluster", "pc1", "pc2", "dbscan_label", "dbscan_is_noise", "segment_key", "segment_name"]
-        return out.select(*cols).checkpoint(eager=True)
+        return out.select(*cols).transform(materialize)
 
     with_density: bool = True
 

@@ -17,6 +17,7 @@ from selleratlas.operators import health as he
 from selleratlas.operators import quality as qa
 from selleratlas.plans.context import SellerBase
 from selleratlas.sources.tables import load_tables
+from selleratlas.session import materialize
 
 
 def _t(spark: SparkSession, base_dir: str):
@@ -192,8 +193,8 @@ def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     from selleratlas.operators.silhouette import silhouette_values
 
     b = SellerBase(spark, base_dir)
-    pts = b.z.join(b.labels.select("seller_id", "cluster"), "seller_id").checkpoint(eager=True)
-    vals = silhouette_values(pts, b.zcols, ["cluster"], b.segmentation.n).checkpoint(eager=True)
+    pts = b.z.join(b.labels.select("seller_id", "cluster"), "seller_id").transform(materialize)
+    vals = silhouette_values(pts, b.zcols, ["cluster"], b.segmentation.n).transform(materialize)
     mean = vals.agg(F.avg("sil_cluster")).scalar()
     return vals.select("seller_id", F.col("cluster").cast("int").alias("cluster"), F.col("sil_cluster").alias("s"), mean.alias("mean_silhouette"))
 
@@ -208,7 +209,7 @@ def _sweep(b: SellerBase) -> DataFrame:
     pts = seg.prepared.select("seller_id", *b.zcols)
     for k in s.k_candidates:
         pts = pts.withColumn(f"l_{k}", km.assign_column(b.zcols, seg.fits[(k, s.seed)].centers)["cluster"])
-    pts = pts.checkpoint(eager=True)
+    pts = pts.transform(materialize)
     vals = silhouette_values(pts, b.zcols, [f"l_{k}" for k in s.k_candidates], seg.n)
     agg = vals.agg(*[F.avg(f"sil_l_{k}").alias(f"k{k}") for k in s.k_candidates]).first()
     rows = [(int(k), float(seg.fits[(k, s.seed)].inertia), agg[f"k{k}"]) for k in s.k_candidates]
@@ -265,7 +266,7 @@ def knee_eps(spark: SparkSession, base_dir: str) -> DataFrame:
     from selleratlas.operators import density as de
 
     b = SellerBase(spark, base_dir)
-    return de.knee(de.k_distance(b.z, b.zcols, b.settings.dbscan_min_samples).checkpoint(eager=True))
+    return de.knee(de.k_distance(b.z, b.zcols, b.settings.dbscan_min_samples).transform(materialize))
 
 
 def dbscan_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,9 +301,9 @@ def robust_scaled_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     b = SellerBase(spark, base_dir)
     s = b.settings
     scaler = cl.fit_robust_scaler(b.eligible, s.cluster_features)
-    rz = scaler.transform(b.eligible).checkpoint(eager=True)
+    rz = scaler.transform(b.eligible).transform(materialize)
     seg = cl.fit_segmentation(rz, [(s.n_clusters, s.seed)], s)
-    lab = cl.kmeans_labels(seg, s.n_clusters, s.seed).checkpoint(eager=True)
+    lab = cl.kmeans_labels(seg, s.n_clusters, s.seed).transform(materialize)
     both = lab.select("seller_id", F.col("cluster").alias("robust")).join(b.labels.select("seller_id", F.col("cluster").alias("zscore")), "seller_id")
     ari = km.adjusted_rand(both, "robust", "zscore").select("ari").scalar()
     return lab.select("seller_id", "cluster", "sq_dist", ari.alias("ari"))
@@ -312,7 +313,7 @@ def sampled_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     from selleratlas.operators.silhouette import sampled_silhouette as sampled
 
     b = SellerBase(spark, base_dir)
-    pts = b.z.join(b.labels.select("seller_id", "cluster"), "seller_id").checkpoint(eager=True)
+    pts = b.z.join(b.labels.select("seller_id", "cluster"), "seller_id").transform(materialize)
     out, _, _ = sampled(pts, b.zcols, "cluster", b.settings.sample_silhouette_size)
     return out.select("seller_id", F.col("cluster").cast("int").alias("cluster"), "sampled", "estimate")
 

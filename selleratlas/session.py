@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "selleratlas", master: str | None = None, partitions: int | None = None) -> SparkSession:
@@ -64,4 +64,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "shared_work_dir", "local_path", "exists"]
+__all__ = ["build_session", "ensure_checkpoint_dir", "shared_work_dir", "local_path", "exists", "materialize"]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Every intermediate the library reuses goes through this one helper. The
+    checkpoint's second pass reuses the shuffle output of the first, so only
+    the stage after the last shuffle runs twice; the checkpointed partitions
+    keep their layout, which the partition-offset operators rely on.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -71,13 +71,14 @@ def test_histogram_last_bin_closed(spark):
     assert [r["n"] for r in h] == [1, 2]
 
 
-def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
+@pytest.mark.parametrize("limit", [0, 10_000_000], ids=["distributed", "in_task"])
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark, limit):
     rng = np.random.default_rng(7)
     # A hot group holding most rows, small groups, duplicates and nulls.
     rows = [("hot", float(v)) for v in rng.integers(0, 50, 3000)] + [("g1", float(v)) for v in rng.normal(size=7)]
     rows += [("g2", 3.0), ("g2", None), ("g3", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["v"], [0.01, 0.25, 0.5, 0.99], ["g"]).collect()}
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["v"], [0.01, 0.25, 0.5, 0.99], ["g"], in_task_limit=limit).collect()}
     for g in ["hot", "g1", "g2"]:
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         for q in [0.01, 0.25, 0.5, 0.99]:
