@@ -94,15 +94,16 @@ class DensityResult:
         )
 
 
-def dbscan(z: DataFrame, cols: Sequence[str], eps: Sequence[float], min_samples: int, n: int) -> DataFrame:
+def dbscan(z: DataFrame, cols: Sequence[str], eps: Sequence[float], min_samples: int, n: int,
+           block_size: int = dist.BLOCK_SIZE) -> DataFrame:
     """``(e, seller_id, label)`` for every radius ``eps[e]`` at once."""
     eps = [float(r) for r in eps]
-    counts = dist.neighbour_counts(z, cols, eps, n)
+    counts = dist.neighbour_counts(z, cols, eps, n, block_size)
     core_cols = [f"core_{e}" for e in range(len(eps))]
     pts = z.join(counts, "seller_id").select(
         "seller_id", *cols, *[(F.col(f"c_{e}") >= min_samples).cast("int").alias(core_cols[e]) for e in range(len(eps))]
     ).transform(materialize)
-    edges = dist.core_forest(pts, cols, eps, core_cols, n)
+    edges = dist.core_forest(pts, cols, eps, core_cols, n, block_size)
     nodes = None
     for e in range(len(eps)):
         part = pts.where(F.col(core_cols[e]) == 1).select(F.lit(e).alias("e"), F.col("seller_id").alias("node"))
@@ -122,7 +123,7 @@ def dbscan(z: DataFrame, cols: Sequence[str], eps: Sequence[float], min_samples:
     wide = wide.select("seller_id", *cols, *[F.coalesce(F.col(c), F.lit(-1)).cast("bigint").alias(c) for c in lab_cols]).transform(materialize)
     top = F.greatest(*[F.col(c) for c in lab_cols]) if len(lab_cols) > 1 else F.col(lab_cols[0])
     any_core = wide.where(top >= 0)
-    border = dist.nearest_core_label(pts.select("seller_id", *cols), any_core, cols, eps, lab_cols, n)
+    border = dist.nearest_core_label(pts.select("seller_id", *cols), any_core, cols, eps, lab_cols, n, block_size)
     outs = []
     for e in range(len(eps)):
         own = wide.select("seller_id", F.col(lab_cols[e]).alias("core_label"))
