@@ -1,17 +1,20 @@
 """Streaming maintenance of per-seller revenue and of integrity counts.
 
 State lives in Spark's checkpointed state store (no watermark, so late rows
-are never dropped). Each micro-batch's updated keys are merged into a keyed
-table published through an ``ArtifactStore``; replaying an epoch after a
-failure rewrites the same rows with the same values, and a restart from the
-checkpoint resumes without losing or double-counting rows.
+are never dropped). Results are published through an ``ArtifactStore``:
+seller figures as a keyed table whose updated rows replace the old ones, the
+integrity counters as a one-row running total. Replaying an epoch after a
+failure rewrites the same values, and a restart from the checkpoint resumes
+without losing or double-counting rows.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from selleratlas.sources.artifacts import ArtifactMissing, ArtifactStore
 from selleratlas.sources.tables import SCHEMAS, conform
@@ -78,26 +81,48 @@ def seller_revenue_result(store: ArtifactStore) -> DataFrame:
     return f.join(r, "seller_id").select("seller_id", "frequency", "total_revenue", "n_lines")
 
 
+def _order_counter_deltas(key, batches, state):
+    """Per order: fold new order and line rows into the state and emit the change of the four counters."""
+    n_o, n_l = state.get if state.exists else (0, 0)
+    before = (n_o, n_l, n_l if n_o == 0 else 0, n_o if n_l == 0 else 0)
+    for pdf in batches:
+        n_o += int(pdf["o"].sum())
+        n_l += int(pdf["l"].sum())
+    state.update((n_o, n_l))
+    after = (n_o, n_l, n_l if n_o == 0 else 0, n_o if n_l == 0 else 0)
+    yield pd.DataFrame([{name: a - b for name, a, b in zip(COUNTERS, after, before)}])
+
+
+COUNTERS = ["n_orders", "n_order_items", "orphan_items", "orders_without_items"]
+
+
 def integrity_query(orders: DataFrame, lines: DataFrame, store: ArtifactStore, checkpoint_root: str) -> StreamingQuery:
-    """Per-order counts of order rows and line rows from both streams, in any arrival order."""
-    table = KeyedTable(store, "order_counts", ["order_id"])
+    """Integrity counters over both streams, in any arrival order.
+
+    Each order id keeps two counts in the state store (order rows, line rows).
+    When a batch touches an order, the change of its contribution to the four
+    counters is emitted, so a line counted as an orphan stops being one when
+    its order arrives. A single running total sums the changes.
+    """
     events = orders.select("order_id", F.lit(1).alias("o"), F.lit(0).alias("l")).unionByName(
         lines.select("order_id", F.lit(0).alias("o"), F.lit(1).alias("l"))
     )
-    per_order = events.groupBy("order_id").agg(F.sum("o").cast("bigint").alias("n_o"), F.sum("l").cast("bigint").alias("n_l"))
-    return per_order.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint_root}/integrity").foreachBatch(
-        lambda df, _epoch: table.merge(df)
-    ).start()
+    schema = ", ".join(f"{c} long" for c in COUNTERS)
+    deltas = events.groupBy("order_id").applyInPandasWithState(
+        _order_counter_deltas, schema, "n_o long, n_l long", "append", GroupStateTimeout.NoTimeout
+    )
+    totals = deltas.agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
+
+    def publish(df: DataFrame, _epoch: int) -> None:
+        run = store.new_run()
+        store.write(run, "integrity_counts", df)
+        store.commit(run)
+
+    return totals.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint_root}/integrity").foreachBatch(publish).start()
 
 
 def integrity_result(store: ArtifactStore) -> DataFrame:
-    t = KeyedTable(store, "order_counts", ["order_id"]).read()
-    return t.agg(
-        F.sum("n_o").cast("bigint").alias("n_orders"),
-        F.sum("n_l").cast("bigint").alias("n_order_items"),
-        F.coalesce(F.sum(F.when(F.col("n_o") == 0, F.col("n_l"))), F.lit(0)).cast("bigint").alias("orphan_items"),
-        F.coalesce(F.sum(F.when(F.col("n_l") == 0, F.col("n_o"))), F.lit(0)).cast("bigint").alias("orders_without_items"),
-    )
+    return store.read("integrity_counts").select(*COUNTERS)
 
 
 def streaming_seller_revenue(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
