@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from selleratlas.functions.columns import round_half_up
 from selleratlas.functions.positions import with_global_position
@@ -109,10 +108,10 @@ def dbscan(z: DataFrame, cols: Sequence[str], eps: Sequence[float], min_samples:
         part = pts.where(F.col(core_cols[e]) == 1).select(F.lit(e).alias("e"), F.col("seller_id").alias("node"))
         nodes = part if nodes is None else nodes.unionByName(part)
     comps = connected_min_labels(edges, nodes)
-    # Clusters per radius are numbered by their smallest core id; one row per cluster.
-    ids = comps.select("e", "label").distinct().withColumn(
-        "cluster", (F.row_number().over(Window.partitionBy("e").orderBy("label")) - 1).cast("bigint")
-    )
+    # Clusters per radius are numbered by their smallest core id, with distributed positions.
+    ranked = with_global_position(comps.select("e", "label").distinct(), [F.col("e"), F.col("label")], "_p")
+    first = ranked.groupBy("e").agg(F.min("_p").alias("_p0"))
+    ids = ranked.join(F.broadcast(first), "e").select("e", "label", (F.col("_p") - F.col("_p0")).cast("bigint").alias("cluster"))
     core_lab = comps.join(ids, ["e", "label"]).select("e", F.col("node").alias("seller_id"), "cluster")
     wide = pts.select("seller_id", *cols)
     for e in range(len(eps)):
