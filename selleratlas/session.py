@@ -24,6 +24,7 @@ def build_session(app_name: str = "selleratlas", master: str | None = None, part
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
