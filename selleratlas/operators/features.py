@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from selleratlas.functions.columns import floor_days, safe_ratio
+from selleratlas.functions.columns import floor_days, round_half_up, safe_ratio
 from selleratlas.functions.quantiles import median_columns
 from selleratlas.operators.quality import latest_review_per_order
 from selleratlas.settings import DEFAULTS, Settings
@@ -132,8 +132,12 @@ def seller_delivery_metrics(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Mean whole days to delivery and past the promise, over delivered pairs with a date."""
     pairs = lines.select("seller_id", "order_id").distinct()
     facts = orders.select("order_id", *ORDER_FACTS)
-    m = seller_metrics(pairs.join(facts, "order_id", "left").withColumn("seller_revenue", F.lit(0)).withColumn("review_score", F.lit(None).cast("int")))
-    return m.select("seller_id", "n_delivered_orders", "avg_delivery_days", "avg_delay_days")
+    delivered = _delivered_pair()
+    return pairs.join(facts, "order_id", "left").groupBy("seller_id").agg(
+        F.count_if(delivered).cast("bigint").alias("n_delivered_orders"),
+        F.avg(F.when(delivered, floor_days("order_purchase_timestamp", "order_delivered_customer_date"))).alias("avg_delivery_days"),
+        F.avg(F.when(delivered, floor_days("order_estimated_delivery_date", "order_delivered_customer_date"))).alias("avg_delay_days"),
+    )
 
 
 def impute_medians(metrics: DataFrame) -> DataFrame:
@@ -235,8 +239,6 @@ def threshold_sensitivity(volume: DataFrame, settings: Settings = DEFAULTS) -> D
     output row per threshold, so every threshold gets a row even when nobody
     meets it and no join is needed.
     """
-    from selleratlas.functions.columns import round_half_up
-
     rev = F.col("total_revenue").cast("decimal(28,2)")
     ts = [int(t) for t in settings.sensitivity_thresholds]
     aggs = [F.count(F.lit(1)).alias("all_n"), F.sum(rev).alias("all_rev")]
