@@ -191,6 +191,7 @@ def seller_card(sellers: DataFrame, dimension: DataFrame, seller: str | None = N
         pick = sellers.orderBy(F.col("health_score").desc_nulls_last(), F.col("seller_id")).limit(1)
     else:
         pick = sellers.where(F.col("seller_id") == F.lit(seller))
+    # The segment dimension has six rows.
     return pick.join(F.broadcast(dimension.select("segment_key", "action_tag")), "segment_key", "left").select(*CARD_COLUMNS)
 
 

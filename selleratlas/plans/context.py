@@ -161,6 +161,8 @@ class SellerBase:
     def segmented(self) -> DataFrame:
         """Every seller with features, model outputs, health, tier and segment."""
         dim = sg.segment_dimension(self.spark).select("segment_key", "segment_name")
+        # Names and the segment dimension have one row per cluster / segment: bounded broadcasts
+        # that also keep a hot segment from skewing the join.
         named = self.labels.select("seller_id", "cluster").join(F.broadcast(self.names), "cluster")
         model = named.join(self.projection, "seller_id", "left")
         model = model.join(self.density_labels, "seller_id", "left") if self.with_density else model.withColumn(
