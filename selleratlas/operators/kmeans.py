@@ -130,7 +130,7 @@ def _init_pass(prepared: DataFrame, cols, runs: list[Run], centers: np.ndarray,
     return {j: v[2] for j, v in chosen.items()}
 
 
-def _lloyd_pass(prepared: DataFrame, cols, runs: list[Run], centers: np.ndarray, active: list[int]) -> dict[int, tuple]:
+def _lloyd_pass(prepared: DataFrame, cols, runs: list[Run], centers: np.ndarray, active: list[int], n_parts: int) -> dict[int, tuple]:
     """Assign points to every active run's centres; return per-run counts, sums and SSE."""
     d = len(cols)
     kmax = centers.shape[1]
@@ -158,7 +158,6 @@ def _lloyd_pass(prepared: DataFrame, cols, runs: list[Run], centers: np.ndarray,
         yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
 
     parts = prepared.mapInArrow(step, schema)
-    n_parts = prepared.rdd.getNumPartitions()
     if n_parts > DIRECT_REDUCE_PARTITIONS:
         # Many partitions: reduce the partial sums on the executors first.
         parts = parts.groupBy("run", "cluster").agg(
@@ -201,6 +200,7 @@ def fit_many(
             centers[j, step] = x
 
     active = list(range(len(runs)))
+    n_parts = prepared.rdd.getNumPartitions()
     prev_cnt: dict[int, np.ndarray] = {}
     prev_sum: dict[int, np.ndarray] = {}
     inertia = np.full(len(runs), np.inf)
@@ -208,7 +208,7 @@ def fit_many(
     for it in range(max_iter):
         if not active:
             break
-        stats = _lloyd_pass(prepared, cols, runs, centers, active)
+        stats = _lloyd_pass(prepared, cols, runs, centers, active, n_parts)
         still = []
         for j in active:
             cnt, sums, sse = stats[j]
