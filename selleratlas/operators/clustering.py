@@ -94,15 +94,13 @@ def seed_stability(seg: Segmentation, k: int, seeds: Sequence[int]) -> DataFrame
     for s in seeds:
         wide = wide.withColumn(f"l_{s}", km.assign_column(cols, seg.fits[(k, s)].centers)["cluster"])
     wide = wide.select("seller_id", *[f"l_{s}" for s in seeds]).transform(materialize)
-    rows = []
-    for i, a in enumerate(seeds):
-        for b in seeds[i + 1:]:
-            ari = km.adjusted_rand(wide, f"l_{a}", f"l_{b}")
-            rows.append(ari.select(F.lit(int(a)).alias("seed_a"), F.lit(int(b)).alias("seed_b"), "ari"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    out = out.transform(materialize)
+    seed_pairs = [(a, b) for i, a in enumerate(seeds) for b in seeds[i + 1:]]
+    ari = km.adjusted_rand_many(wide, [(f"l_{a}", f"l_{b}") for a, b in seed_pairs])
+    index = wide.sparkSession.createDataFrame(
+        [(i, int(a), int(b)) for i, (a, b) in enumerate(seed_pairs)], "pair int, seed_a int, seed_b int"
+    )
+    # Ten seed pairs: both sides of this join are bounded by the seed list.
+    out = ari.join(F.broadcast(index), "pair").select("seed_a", "seed_b", "ari").transform(materialize)
     mean = out.agg(F.avg("ari")).scalar()
     return out.select("seed_a", "seed_b", "ari", mean.alias("mean_ari"))
 

@@ -253,20 +253,32 @@ def assign(points: DataFrame, cols: Sequence[str], centers: np.ndarray) -> DataF
     ).drop("_a")
 
 
-def adjusted_rand(labels: DataFrame, col_a: str, col_b: str) -> DataFrame:
-    """Adjusted Rand index of two labellings over the same rows, as one row ``ari``.
+def _pairs_of(c: Column) -> Column:
+    return c * (c - F.lit(1.0)) / F.lit(2.0)
+
+
+def adjusted_rand_many(labels: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``(pair, ari)`` for several labelling pairs over the same rows, in one set of aggregations.
 
-    Contingency counts come from one grouped count; the pair sums use doubles
-    so products of large counts never overflow. A zero denominator gives 1.
+    Contingency counts of every pair come from one grouped count over the
+    rows exploded once per pair; the pair sums use doubles so products of
+    large counts never overflow. A zero denominator gives 1.
     """
-    def pairs(c: Column) -> Column:
-        return c * (c - F.lit(1.0)) / F.lit(2.0)
-
-    cells = labels.groupBy(col_a, col_b).agg(F.count(F.lit(1)).cast("double").alias("nij"))
-    a = cells.groupBy(col_a).agg(F.sum("nij").alias("ai")).agg(F.sum(pairs(F.col("ai"))).alias("A"))
-    b = cells.groupBy(col_b).agg(F.sum("nij").alias("bj")).agg(F.sum(pairs(F.col("bj"))).alias("B"))
-    tot = cells.agg(F.sum(pairs(F.col("nij"))).alias("I"), F.sum("nij").alias("N"))
-    row = tot.select("I", "N", a.select("A").scalar().alias("A"), b.select("B").scalar().alias("B"))
-    e = F.col("A") * F.col("B") / pairs(F.col("N"))
+    long = labels.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.col(a).alias("la"), F.col(b).alias("lb")) for i, (a, b) in enumerate(pairs)
+    ])).alias("_p")).select("_p.*")
+    cells = long.groupBy("pair", "la", "lb").agg(F.count(F.lit(1)).cast("double").alias("nij"))
+    rows = cells.groupBy("pair", "la").agg(F.sum("nij").alias("ai")).groupBy("pair").agg(F.sum(_pairs_of(F.col("ai"))).alias("A"))
+    cols = cells.groupBy("pair", "lb").agg(F.sum("nij").alias("bj")).groupBy("pair").agg(F.sum(_pairs_of(F.col("bj"))).alias("B"))
+    tot = cells.groupBy("pair").agg(F.sum(_pairs_of(F.col("nij"))).alias("I"), F.sum("nij").alias("N"))
+    # One row per labelling pair on every side of these joins.
+    j = tot.join(rows, "pair").join(cols, "pair")
+    e = F.col("A") * F.col("B") / _pairs_of(F.col("N"))
     den = (F.col("A") + F.col("B")) / F.lit(2.0) - e
-    return row.select(F.when((den == 0) | den.isNull(), F.lit(1.0)).otherwise((F.col("I") - e) / den).alias("ari"))
+    ari = F.when((den == 0) | den.isNull(), F.lit(1.0)).otherwise((F.col("I") - e) / den)
+    return j.select("pair", ari.alias("ari"))
+
+
+def adjusted_rand(labels: DataFrame, col_a: str, col_b: str) -> DataFrame:
+    """Adjusted Rand index of two labellings over the same rows, as one row ``ari``."""
+    return adjusted_rand_many(labels, [(col_a, col_b)]).select("ari")
