@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from selleratlas.session import materialize
 
 BLOCK_SIZE = 2048
+PARTNER_BLOCK_SIZE = 32768  # larger partner blocks shrink per-point output of all-pairs passes
 _CHUNK = 256
 
 
@@ -40,13 +41,14 @@ def block_table(points: DataFrame, cols: Sequence[str], payload: Sequence[str],
     ).agg(F.collect_list("p").alias("pts"))
 
 
-def block_pairs(blocks_a: DataFrame, blocks_b: DataFrame, n_block: int) -> DataFrame:
-    """Every (a, b) block combination as an equi-join on the generated partner block id."""
+def block_pairs(blocks_a: DataFrame, blocks_b: DataFrame, n_block: int, n_block_a: int | None = None) -> DataFrame:
+    """Every (a, b) block combination as an equi-join on the generated partner block id (b has ``n_block`` blocks)."""
     a = blocks_a.select(
         F.col("_blk").alias("_a"), F.col("pts").alias("pa"), F.explode(F.sequence(F.lit(0), F.lit(n_block - 1))).alias("_b")
     )
     b = blocks_b.select(F.col("_blk").alias("_b"), F.col("pts").alias("pb"))
-    return a.join(b, "_b").repartition(max(1, min(n_block * n_block, 4 * a.sparkSession.sparkContext.defaultParallelism)))
+    n_pairs = n_block * (n_block_a if n_block_a is not None else n_block)
+    return a.join(b, "_b").repartition(max(1, min(n_pairs, 4 * a.sparkSession.sparkContext.defaultParallelism)))
 
 
 GRID_DIMS = 3
@@ -94,9 +96,13 @@ def unpack(col: pa.ListArray, i: int, d: int, payload: Sequence[str]) -> tuple[n
 
 
 def distance_chunks(xa: np.ndarray, xb: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield ``(row offset, distances)`` for chunks of rows of ``xa`` against all of ``xb``."""
-    for s in range(0, len(xa), _CHUNK):
-        diff = xa[s:s + _CHUNK, None, :] - xb[None, :, :]
+    """Yield ``(row offset, distances)`` for chunks of rows of ``xa`` against all of ``xb``.
+
+    Chunks hold about 4 million differences, so memory stays flat for large partner blocks.
+    """
+    step = max(1, min(_CHUNK, (1 << 22) // max(1, len(xb) * xa.shape[1])))
+    for s in range(0, len(xa), step):
+        diff = xa[s:s + step, None, :] - xb[None, :, :]
         yield s, np.sqrt((diff * diff).sum(axis=2))
 
 
@@ -149,14 +155,16 @@ def _radius_pairs(points_a: DataFrame, points_b: DataFrame, cols: Sequence[str],
 
 
 def cluster_distance_sums(points: DataFrame, cols: Sequence[str], label_cols: Sequence[str], kmax: int, n: int,
-                          block_size: int = BLOCK_SIZE) -> DataFrame:
+                          block_size: int = BLOCK_SIZE, partner_block_size: int = PARTNER_BLOCK_SIZE) -> DataFrame:
     """Per point and labelling, the summed distance to the members of each cluster.
 
     Returns ``seller_id`` and one column ``s_<l>_<c>`` per labelling l and cluster c.
     """
-    nb = n_blocks(n, block_size)
-    blocks = block_table(points, cols, label_cols, nb).transform(materialize)
-    pairs = block_pairs(blocks, blocks, nb)
+    nb_a = n_blocks(n, block_size)
+    nb_b = n_blocks(n, max(block_size, partner_block_size))
+    blocks_a = block_table(points, cols, [], nb_a).transform(materialize)
+    blocks_b = block_table(points, cols, label_cols, nb_b).transform(materialize)
+    pairs = block_pairs(blocks_a, blocks_b, nb_b, nb_a)
     d, L = len(cols), len(label_cols)
     names = [f"s_{li}_{c}" for li in range(L) for c in range(kmax)]
 

@@ -43,11 +43,11 @@ def _s_expr(own: Column, sums: dict[int, Column], sizes: dict[int, int]) -> Colu
     return F.when(own < 0, F.lit(None).cast("double")).when(own_size <= 1, F.lit(0.0)).otherwise(s)
 
 
-def silhouette_values(points: DataFrame, cols: Sequence[str], label_cols: Sequence[str], n: int) -> DataFrame:
+def silhouette_values(points: DataFrame, cols: Sequence[str], label_cols: Sequence[str], n: int, **block_sizes) -> DataFrame:
     """``seller_id`` and ``sil_<label col>`` per labelling; null for points labelled -1 (left out)."""
     sizes_all = _cluster_sizes(points, label_cols)
     kmax = max([c for (_, c) in sizes_all] + [0]) + 1
-    sums = cluster_distance_sums(points, cols, label_cols, kmax, n)
+    sums = cluster_distance_sums(points, cols, label_cols, kmax, n, **block_sizes)
     joined = points.select("seller_id", *label_cols).join(sums, "seller_id")
     outs = []
     for li, lc in enumerate(label_cols):

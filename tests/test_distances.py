@@ -54,3 +54,28 @@ def test_dbscan_grid_matches_brute_force(cloud):
                 near = [num[comp[j]] for j in np.nonzero((full[i] <= r) & core)[0]]
                 want = min(near) if near else -1
             assert small[(e, ids[i])] == want
+
+
+def test_blocked_silhouette_matches_brute_force(spark, cloud):
+    from selleratlas.operators.silhouette import silhouette_values
+
+    df, pts = cloud
+    # Two labellings: by the sign of the first coordinate, and a three-way split with a singleton.
+    lab1 = (pts[:, 0] > 1).astype(int)
+    lab2 = np.where(pts[:, 1] > 1.5, 1, 0)
+    lab2[-1] = 2
+    rows = [(f"p{i:04d}", int(lab1[i]), int(lab2[i])) for i in range(len(pts))]
+    labels = spark.createDataFrame(rows, "seller_id string, l1 int, l2 int")
+    got = silhouette_values(df.join(labels, "seller_id"), list("abcd"), ["l1", "l2"], len(pts), block_size=16, partner_block_size=40)
+    got = {r["seller_id"]: (r["sil_l1"], r["sil_l2"]) for r in got.collect()}
+    full = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    for li, lab in enumerate([lab1, lab2]):
+        for i in range(len(pts)):
+            own = lab[i]
+            if (lab == own).sum() == 1:
+                want = 0.0
+            else:
+                a = full[i, lab == own].sum() / ((lab == own).sum() - 1)
+                b = min(full[i, lab == c].mean() for c in set(lab) if c != own)
+                want = (b - a) / max(a, b)
+            assert got[f"p{i:04d}"][li] == pytest.approx(want, abs=1e-12)
