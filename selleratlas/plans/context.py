@@ -26,8 +26,10 @@ from selleratlas.session import materialize
 class SellerBase:
     def __init__(self, spark: SparkSession, base_dir: str | None = None, settings: Settings = DEFAULTS, tables: Tables | None = None,
                  orders: DataFrame | None = None, lines: DataFrame | None = None, reviews: DataFrame | None = None,
-                 sellers: DataFrame | None = None):
+                 sellers: DataFrame | None = None, with_density: bool = True):
         ensure_checkpoint_dir(spark)
+        # Whether the segmented table carries DBSCAN labels (a costlier, diagnostic-only pass).
+        self.with_density = with_density
         self.spark = spark
         self.settings = settings
         self.tables = tables if tables is not None else (load_tables(spark, base_dir) if base_dir else None)
@@ -64,7 +66,8 @@ class SellerBase:
         keys = orders.select("order_id")
         lines = self.lines.join(keys, "order_id", "left_semi")
         reviews = self.reviews.join(keys, "order_id", "left_semi")
-        return SellerBase(self.spark, settings=self.settings, orders=orders, lines=lines, reviews=reviews, sellers=self.sellers)
+        return SellerBase(self.spark, settings=self.settings, orders=orders, lines=lines, reviews=reviews, sellers=self.sellers,
+                          with_density=self.with_density)
 
     # ---- features -----------------------------------------------------
     @cached_property
@@ -181,8 +184,6 @@ class SellerBase:
         cols = [c for c in self.scored.columns] + ["cluster", "pc1", "pc2", "dbscan_label", "dbscan_is_noise", "segment_key", "segment_name"]
         return out.select(*cols).transform(materialize)
 
-    with_density: bool = True
-
     @cached_property
     def density(self):
         from selleratlas.operators import density as de

@@ -413,9 +413,7 @@ def segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- serving -----------------------------------------------------------------
 
 def _segmented(spark: SparkSession, base_dir: str, density: bool = False) -> SellerBase:
-    b = SellerBase(spark, base_dir)
-    b.with_density = density
-    return b
+    return SellerBase(spark, base_dir, with_density=density)
 
 
 def overview_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -581,7 +579,6 @@ def segment_movement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sellers moving between segments from the snapshot 180 days back to now."""
     now = _segmented(spark, base_dir)
     then = now.snapshot(now.settings.snapshot_lag_days)
-    then.with_density = False
     before = then.segmented.select("seller_id", F.col("segment_key").alias("from_segment"))
     after = now.segmented.select("seller_id", F.col("segment_key").alias("to_segment"))
     moved = after.join(before, "seller_id", "left").select(F.coalesce("from_segment", F.lit("absent")).alias("from_segment"), "to_segment")

@@ -48,8 +48,7 @@ def test_naming_needs_five_clusters(golden):
 
 
 def test_segmented_table_properties(spark, data_root):
-    b = SellerBase(spark, os.path.join(data_root, "sf0.01"))
-    b.with_density = False
+    b = SellerBase(spark, os.path.join(data_root, "sf0.01"), with_density=False)
     seg = b.segmented
     n = b.features.count()
     assert seg.count() == n and seg.select("seller_id").distinct().count() == n
