@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from selleratlas.llm.shingle_join import similar_documents
 from selleratlas.llm.storage import table
 from selleratlas.llm.token_blocks import read_token_blocks, write_token_blocks
 from selleratlas.session import shared_work_dir
@@ -15,3 +16,8 @@ def token_blocks(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_work_dir(spark, "token-blocks")
     write_token_blocks(table(spark, folder, "documents"), path)
     return read_token_blocks(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies: three-word shingles that agree to 90 percent."""
+    return similar_documents(table(spark, folder, "documents"), width=3, percent=90)
