@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from selleratlas.llm.chat_snapshots import format_chats
+from selleratlas.llm.license_scan import find_licenses
+from selleratlas.llm.secret_scan import find_secrets
 from selleratlas.llm.shingle_join import similar_documents
 from selleratlas.llm.storage import table
 from selleratlas.llm.token_blocks import read_token_blocks, write_token_blocks
@@ -21,3 +24,23 @@ def token_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies: three-word shingles that agree to 90 percent."""
     return similar_documents(table(spark, folder, "documents"), width=3, percent=90)
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Training texts of the logged conversations that no other continues."""
+    return format_chats(table(spark, folder, "conversations"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many credentials of each kind stand in each document, and where."""
+    found = find_secrets(table(spark, folder, "documents"))
+    of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", of("assign"), of("access"), of("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document's lines or paragraphs state, and where."""
+    found = find_licenses(table(spark, folder, "documents"))
+    return found.select("doc_id", F.size("licenses").alias("n_notices"), F.array_sort(F.array_distinct("licenses.license")).alias("names"), "licenses")

@@ -8,15 +8,23 @@ words, and looking up a known word costs a hundredth of encoding it.
 from __future__ import annotations
 
 import os
+import struct
+import unicodedata
 
 import numpy as np
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-MEMO_WORDS = 700_000
+MEMO_WORDS = 1_200_000
 MEMO_WORD_LENGTH = 48
 #: Python's str.split() also splits at these, which Unicode doesn't class as white space.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 
+#: Marks that a tokenizer splits from the letters before them.
+TRAILING_MARKS = ".,;:!?"
+#: Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on, in order.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
 _encoders: dict[str, "SubwordEncoder"] = {}
 
 
@@ -36,10 +44,27 @@ class SubwordEncoder:
         marks = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip)]
         self.mark, self.mark_id = marks[-1] if marks else ("", -1)
         self.by_word = bool(marks) and self._plain("a b\n c") == b"".join(map(self._plain, "abc"))
+        probes = ["Abc", "caf\u00e9", "Stra\u00dfe,", "cafe\u0301.", "THEN!?"]
+        self.by_letters = self.by_word and all(self._letters(w) == self._plain(w) for w in probes)
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _letters(self, word: str) -> bytes | None:
+        """The ids of letters with marks after them, straight from the merge table; None for any other word."""
+        core = word.rstrip(TRAILING_MARKS)
+        plain = core.lower() if core.isascii() else unicodedata.normalize("NFC", core).lower()
+        if not plain.isalpha() or "\u03a3" in core:  # a last sigma's lower case depends on its place
+            return None
+        if plain not in self.memo:
+            letters = plain if plain.isascii() else plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+            self.memo[plain] = struct.pack(f"<{len(ids)}I", *ids)
+        marks = word[len(core) :]
+        if marks and marks not in self.memo:
+            self.memo[marks] = self._plain(marks)
+        return self.memo[plain] + (self.memo[marks] if marks else b"")
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call, a special token between them."""
         ids = np.array(self.tokenizer.encode(self.mark.join(words), add_special_tokens=False).ids, "<u4")
@@ -60,7 +85,15 @@ class SubwordEncoder:
             if len(self.memo) + len(new) > MEMO_WORDS:
                 self.memo.clear()
                 new = set(words)
-            self._learn(list(new))
+            rest = []
+            for word in new:
+                ids = self._letters(word) if self.by_letters else None
+                if ids is None:
+                    rest.append(word)
+                else:
+                    self.memo[word] = ids
+            if rest:
+                self._learn(rest)
         return b"".join(map(self.memo.__getitem__, words))
 
 
