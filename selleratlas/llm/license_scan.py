@@ -62,7 +62,8 @@ class LicenseMatcher:
         for i, (_, pairs) in enumerate(self.templates):
             for pair in pairs:
                 self.having.setdefault(pair, []).append(i)
-        self.span = self.threshold / (2 - self.threshold)
+        #: Least ratio of the sizes of two similar sets, a little less so that rounding drops none.
+        self.span = self.threshold / (2 - self.threshold) - 1e-9
         self.known = self.having.keys()
 
     def best(self, text: str) -> tuple[float, str] | None:

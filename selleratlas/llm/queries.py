@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from selleratlas.llm.chat_snapshots import format_chats
 from selleratlas.llm.license_scan import find_licenses
+from selleratlas.llm.mixture_raking import mixed_documents
+from selleratlas.llm.projection_dedup import near_copy_vectors
+from selleratlas.llm.quality_trees import quality_scores
 from selleratlas.llm.secret_scan import find_secrets
 from selleratlas.llm.shingle_join import similar_documents
 from selleratlas.llm.storage import table
+from selleratlas.llm.template_leaks import leaked_items
 from selleratlas.llm.token_blocks import read_token_blocks, write_token_blocks
 from selleratlas.session import shared_work_dir
 
@@ -44,3 +48,23 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Which licences each document's lines or paragraphs state, and where."""
     found = find_licenses(table(spark, folder, "documents"))
     return found.select("doc_id", F.size("licenses").alias("n_notices"), F.array_sort(F.array_distinct("licenses.license")).alias("names"), "licenses")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good text."""
+    return quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def sampled_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a training mixture in which no source, language or topic prevails."""
+    return mixed_documents(table(spark, folder, "documents")).select("doc_id", "source", "lang")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold benchmark items, as they are or with other values."""
+    return leaked_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_copy_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-copy vectors, with the one to keep."""
+    return near_copy_vectors(table(spark, folder, "embeddings"))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from selleratlas.session import shared_work_dir
 
 
+BROADCAST_ROWS = 500_000
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -20,3 +24,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = shared_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, to be broadcast in a join if a count finds it small; else Spark shuffles both sides."""
+    return F.broadcast(df) if df.count() <= rows else df
