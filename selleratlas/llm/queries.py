@@ -14,6 +14,7 @@ from selleratlas.llm.secret_scan import find_secrets
 from selleratlas.llm.shingle_join import similar_documents
 from selleratlas.llm.storage import table
 from selleratlas.llm.template_leaks import leaked_items
+from selleratlas.llm.text_scores import text_scores
 from selleratlas.llm.token_blocks import read_token_blocks, write_token_blocks
 from selleratlas.session import shared_work_dir
 
@@ -68,3 +69,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copy vectors, with the one to keep."""
     return near_copy_vectors(table(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is under a model of the corpus, beside its word-frequency score."""
+    return text_scores(table(spark, folder, "documents"))

@@ -37,12 +37,12 @@ BLOCKS = (
 TOKENS = "doc_id long, start long, n_tokens long, token_ids binary"
 
 
-def _pack(ids: bytes) -> bytes:
+def pack(ids: bytes) -> bytes:
     """Ids with their low bytes together and their high bytes together, compressed."""
     return zstandard.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
@@ -56,7 +56,7 @@ def tokenized(docs: DataFrame, end_id: int, tokenizer_path: str | None = None) -
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_ROWS):
                 part = batch.slice(at, BATCH_ROWS)
-                packed = [_pack(subwords.encode(t.as_py() or "") + end) for t in part.column(1)]
+                packed = [pack(subwords.encode(t.as_py() or "") + end) for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["doc_id", "packed"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, PACKED)
@@ -67,7 +67,7 @@ def _frequencies(packed: DataFrame) -> DataFrame:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                seen = np.bincount(_unpack(value.as_py()))
+                seen = np.bincount(unpack(value.as_py()))
                 if len(seen) > len(total):
                     seen, total = total, seen
                 total[: len(seen)] += seen
@@ -94,7 +94,7 @@ def _blocks(packed: DataFrame, table: FrequencyTable) -> DataFrame:
         for batch in batches:
             for doc_id, value in zip(batch.column(0), batch.column(1)):
                 ids.append(doc_id.as_py())
-                tokens.append(_unpack(value.as_py()))
+                tokens.append(unpack(value.as_py()))
                 waiting += len(tokens[-1])
                 if waiting >= BLOCK_TOKENS:
                     yield close()
