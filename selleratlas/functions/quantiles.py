@@ -1,11 +1,10 @@
 """Exact, linearly interpolated quantiles computed across the cluster.
 
-Spark's ``percentile`` buffers every distinct value of a group in one task,
-which does not hold when one group is a large share of the data. Here values
-are range-partitioned and sorted, per-partition counts give each partition's
-rank offset within a group, and only the rows at the two ranks around
-``q * (n - 1)`` are fetched. Work and memory per task stay bounded by the
-partition size whatever the group sizes are.
+Values are counted first, so a value that most rows share is one row with a
+count. The distinct values are range-partitioned and sorted, per-partition sums
+give each partition's rank offset within a group, and only the values at the two
+ranks around ``q * (n - 1)`` are picked. Neither a large group nor a frequent
+value gathers its rows in one task.
 """
 
 from __future__ import annotations
@@ -19,67 +18,31 @@ from pyspark.sql.window import Window
 from selleratlas.functions.positions import sorted_with_local_index
 
 
-# Largest group (values of one feature in one group) summarised by Spark's exact
-# ``percentile`` aggregate, which keeps a count per distinct value in one task.
-IN_TASK_GROUP_LIMIT = 1_000_000
-
-
-def exact_quantiles(
-    df: DataFrame,
-    value_cols: Sequence[str],
-    probs: Sequence[float],
-    group_cols: Sequence[str] = (),
-    in_task_limit: int = IN_TASK_GROUP_LIMIT,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
     """Return ``(group..., feature, q, value, n)``: the q-quantile of each value column per group.
 
     Quantiles are exact with linear interpolation at zero-based position
-    ``q * (n - 1)`` of the ascending non-null values. Groups without values are
-    absent. One aggregate first measures the largest group: up to
-    ``in_task_limit`` values Spark's exact ``percentile`` runs in a single
-    aggregation; beyond it the values are range-sorted across the cluster and
-    only the rows at the needed ranks are fetched.
+    ``q * (n - 1)`` of the ascending values, nulls and NaN left out. Groups
+    without values are absent.
     """
-    group_cols = list(group_cols)
-    long = df.select(
-        *group_cols,
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in value_cols])).alias("_fv"),
-    ).select(*group_cols, "_fv.feature", "_fv.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
-    keys = group_cols + ["feature"]
-    largest = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= in_task_limit:
-        qs = F.array(*[F.lit(float(q)) for q in probs])
-        agg = long.groupBy(*keys).agg(F.percentile(F.col("v"), qs).alias("_vals"), F.count(F.lit(1)).alias("_n"))
-        pairs = F.arrays_zip(qs.alias("q"), F.col("_vals").alias("value"))
-        return agg.select(*keys, F.explode(pairs).alias("_p"), "_n").select(*keys, "_p.q", "_p.value", F.col("_n").alias("n"))
-    return _distributed_quantiles(long, keys, probs)
-
-
-def _distributed_quantiles(long: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
-    tagged = sorted_with_local_index(long, [F.col(k) for k in keys] + [F.col("v")])
-
-    part = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
-    w = Window.partitionBy(*keys).orderBy("_pid")
-    part = part.withColumn("_start", F.sum("_c").over(w) - F.col("_c")).withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
-
-    totals = part.select(*keys, "_n").dropDuplicates(keys)
-    targets = totals.select(
-        *keys, "_n", F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q")
-    ).withColumn("_pos", F.col("q") * (F.col("_n") - 1))
-    targets = targets.withColumn("_lo", F.floor("_pos").cast("bigint")).withColumn("_hi", F.ceil("_pos").cast("bigint"))
-    ranks = targets.select(*keys, F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_rank")).dropDuplicates()
-
-    located = ranks.join(part.drop("_n"), keys).where(
-        (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_c"))
-    ).select(*keys, "_rank", "_pid", (F.col("_first") + F.col("_rank") - F.col("_start")).alias("_idx"))
-
-    picked = tagged.join(located, keys + ["_pid", "_idx"]).select(*keys, "_rank", "v")
-    lo = picked.withColumnRenamed("_rank", "_lo").withColumnRenamed("v", "_vlo")
-    hi = picked.withColumnRenamed("_rank", "_hi").withColumnRenamed("v", "_vhi")
-    out = targets.join(lo, keys + ["_lo"]).join(hi, keys + ["_hi"])
-    value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo"))
-    value = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(value)
-    return out.select(*keys, "q", value.alias("value"), F.col("_n").alias("n"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in value_cols])
+    # Structs are equal also where both hold a null, so a null group stays a group in the join.
+    long = df.select(*group_cols, F.explode(pairs).alias("_fv")).select(F.struct(*group_cols, "_fv.feature").alias("_key"), "_fv.v")
+    counts = long.where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("_key", "v").agg(F.count("*").alias("_c"))
+    counts = sorted_with_local_index(counts, [F.col("_key"), F.col("v")])
+
+    # One row for each group in each partition.
+    parts = counts.groupBy("_key", "_pid").agg(F.sum("_c").alias("_rows"))
+    group = Window.partitionBy("_key")
+    parts = parts.withColumn("_start", F.sum("_rows").over(group.orderBy("_pid")) - F.col("_rows")).withColumn("n", F.sum("_rows").over(group))
+    ranks = parts.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in probs]))).withColumn("_at", F.col("q") * (F.col("n") - 1))
+    ranks = ranks.withColumn("_rank", F.explode(F.array(F.floor("_at") - F.col("_start"), F.ceil("_at") - F.col("_start")))).where("_rank >= 0 AND _rank < _rows")
+
+    running = counts.withColumn("_end", F.sum("_c").over(Window.partitionBy("_key", "_pid").orderBy("v")))
+    met = running.join(ranks, ["_key", "_pid"]).where((F.col("_rank") < F.col("_end")) & (F.col("_rank") >= F.col("_end") - F.col("_c")))
+    found = met.groupBy("_key", "q", "n", "_at").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
+    between = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("_at") - F.floor("_at"))
+    return found.select("_key.*", "q", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(between).alias("value"), "n")
 
 
 def quantile_table(df: DataFrame, value_cols: Sequence[str], probs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:

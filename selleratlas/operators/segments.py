@@ -27,33 +27,6 @@ SEGMENTS = [
 LOW_DATA_KEY = "new_low_data"
 LOW_DATA_NAME = "New / Low Data"
 
-DESCRIPTIONS = {
-    "premium": (
-        "The healthiest cluster: the sellers carrying most of the revenue with recent, steady activity.",
-        "Give priority support and early access to new placements; tie commission tiers to loyalty.",
-    ),
-    "underperforming": (
-        "Modest volume with the weakest quality signal: reviews and delivery lag the rest of the base.",
-        "Run a time-boxed quality plan (delivery promise, review follow-up) and track it each review cycle.",
-    ),
-    "declining": (
-        "Sellers that earned real revenue but have been quiet the longest.",
-        "Reach out with a named contact and a temporary incentive to resume listing.",
-    ),
-    "emerging": (
-        "Lower-volume sellers with a healthy quality profile that have not scaled yet.",
-        "Speed up onboarding and give limited placement support to build order velocity.",
-    ),
-    "atrisk": (
-        "The least healthy remaining cluster: low volume, long gaps and weak quality.",
-        "Send a low-cost reactivation nudge, then deprioritise placement if nothing changes.",
-    ),
-    "new_low_data": (
-        "Sellers below the minimum order count; their rate features are too noisy to cluster.",
-        "Watch early quality signals and re-evaluate once they cross the order threshold.",
-    ),
-}
-
 PROFILE_MEDIANS = [
     ("total_revenue", "median_revenue"),
     ("frequency", "median_frequency"),
@@ -66,8 +39,7 @@ PROFILE_MEDIANS = [
 
 
 def segment_dimension(spark: SparkSession) -> DataFrame:
-    rows = [(k, n, t, DESCRIPTIONS[k][0], DESCRIPTIONS[k][1]) for k, n, t in SEGMENTS]
-    return spark.createDataFrame(rows, "segment_key string, segment_name string, action_tag string, description string, action string")
+    return spark.createDataFrame(SEGMENTS, "segment_key string, segment_name string, action_tag string")
 
 
 def _totals(all_sellers: DataFrame) -> DataFrame:
@@ -162,19 +134,6 @@ def segment_impacts(profiles: DataFrame, names: DataFrame) -> DataFrame:
     return p.select("segment_key", "n_sellers", "seller_share_pct", metric.cast("double").alias("metric"), baseline.cast("double").alias("baseline"))
 
 
-def impact_text(impacts: DataFrame) -> DataFrame:
-    """Human-readable impact sentence per segment, built from the numbers only."""
-    key = F.col("segment_key")
-    txt = (
-        F.when(key == "premium", F.format_string("%.1f%% of sellers hold a revenue concentration of %.1fx their headcount share.", F.col("seller_share_pct"), F.col("metric")))
-        .when(key == "underperforming", F.format_string("%d sellers run a %.1f%% negative-review rate against a %.1f%% median across clusters.", F.col("n_sellers"), F.col("metric") * 100, F.col("baseline") * 100))
-        .when(key == "declining", F.format_string("%d sellers x median revenue = R$ %,.0f win-back opportunity.", F.col("n_sellers"), F.col("metric")))
-        .when(key == "emerging", F.format_string("%d sellers (%.1f%% of the base) already at median health %.0f/100.", F.col("n_sellers"), F.col("seller_share_pct"), F.col("metric")))
-        .when(key == "atrisk", F.format_string("%.1f%% of sellers but %.1f%% of revenue.", F.col("baseline"), F.col("metric")))
-    )
-    return impacts.select("segment_key", txt.alias("impact"))
-
-
 def low_data_profile(excluded_scored: DataFrame, all_sellers: DataFrame) -> DataFrame:
     """One row for the low-data bucket, zeros when it is empty, rounded for the report."""
     prof = group_profile(excluded_scored.withColumn("_g", F.lit(-1)), "_g", all_sellers).transform(materialize)
@@ -208,7 +167,7 @@ def _round_report(df: DataFrame) -> DataFrame:
 
 
 REPORT_COLUMNS = [
-    "cluster", "segment_key", "name", "action_tag", "description", "action", "impact", "n_sellers",
+    "cluster", "segment_key", "name", "action_tag", "n_sellers",
     "seller_share_pct", "revenue_share_pct", "median_revenue", "median_frequency", "median_recency_days",
     "median_avg_delay_days", "median_neg_review_rate", "median_cancel_rate", "median_health",
 ]
@@ -218,20 +177,17 @@ def segment_report(profiles: DataFrame, names: DataFrame, low_data: DataFrame) -
     """Six rows: named clusters by median health (healthiest first), then the low-data bucket."""
     spark = profiles.sparkSession
     dim = segment_dimension(spark)
-    impacts = impact_text(segment_impacts(profiles, names))
     clustered = (
-        profiles.join(names, "cluster").join(dim, "segment_key").join(impacts, "segment_key", "left")
+        profiles.join(names, "cluster").join(dim, "segment_key")
         .select(
             F.col("cluster").cast("int").alias("cluster"), "segment_key", F.col("segment_name").alias("name"), "action_tag",
-            "description", "action", "impact", *[c for c in REPORT_COLUMNS[7:]], F.col("rank").alias("_order"),
+            *REPORT_COLUMNS[4:], F.col("rank").alias("_order"),
         )
     )
     clustered = _round_report(clustered)
     low = low_data.select(
         F.lit(-1).alias("cluster"), F.lit(LOW_DATA_KEY).alias("segment_key"), F.lit(LOW_DATA_NAME).alias("name"),
-        F.lit("MONITOR").alias("action_tag"), F.lit(DESCRIPTIONS[LOW_DATA_KEY][0]).alias("description"),
-        F.lit(DESCRIPTIONS[LOW_DATA_KEY][1]).alias("action"),
-        F.format_string("%d low-data sellers (%.1f%% of the base) hold %.1f%% of revenue.", F.col("n_sellers"), F.col("seller_share_pct"), F.col("revenue_share_pct")).alias("impact"),
-        *[c for c in REPORT_COLUMNS[7:]], F.lit(1_000_000).alias("_order"),
+        F.lit("MONITOR").alias("action_tag"),
+        *REPORT_COLUMNS[4:], F.lit(1_000_000).alias("_order"),
     )
     return clustered.unionByName(low).orderBy("_order").drop("_order").select(*REPORT_COLUMNS)

@@ -128,7 +128,7 @@ QUALITY_REPORT_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in [
 ]])
 SEGMENT_REPORT_SCHEMA = T.StructType(
     [T.StructField("cluster", T.IntegerType())]
-    + [T.StructField(c, T.StringType()) for c in ["segment_key", "name", "action_tag", "description", "action", "impact"]]
+    + [T.StructField(c, T.StringType()) for c in ["segment_key", "name", "action_tag"]]
     + [T.StructField("n_sellers", T.LongType())]
     + [T.StructField(c, T.DoubleType()) for c in [
         "seller_share_pct", "revenue_share_pct", "median_revenue", "median_frequency", "median_recency_days",

@@ -400,14 +400,14 @@ def segment_impacts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def low_data_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SellerBase(spark, base_dir).low_data
+    from selleratlas.operators import segments as sg
 
+    b = SellerBase(spark, base_dir)
+    return sg.low_data_profile(b.scored.where(F.col("frequency") < b.settings.min_orders), b.features)
 
-def segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    from selleratlas.operators import segments as sg
 
-    cols = [c for c in sg.REPORT_COLUMNS if c not in ("description", "action", "impact")]
-    return SellerBase(spark, base_dir).report.select(*cols)
+def segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SellerBase(spark, base_dir).report
 
 
 # ---- serving -----------------------------------------------------------------
@@ -463,7 +463,9 @@ def segment_list(spark: SparkSession, base_dir: str) -> DataFrame:
 def seller_search(spark: SparkSession, base_dir: str, text: str = "aq", segment: str | None = None) -> DataFrame:
     from selleratlas.operators import serving as sv
 
-    out = sv.seller_search(_segmented(spark, base_dir).segmented, text, segment)
+    # Segments need a fitted model; without a segment filter the scored sellers are enough.
+    b = _segmented(spark, base_dir)
+    out = sv.seller_search(b.scored if segment is None else b.segmented, text, segment)
     return out.select("seller_id", "seller_state", "health_score", "n_matches", "is_fallback")
 
 
@@ -489,19 +491,19 @@ def seller_vs_segment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def seller_lookup(spark: SparkSession, base_dir: str, text: str = "aq", segment: str | None = None) -> DataFrame:
-    """The lookup flow: search, top matches by health, then the first match's card against its segment."""
+    """The lookup flow: search, then the top matches by health, each with its card against its segment."""
     from selleratlas.operators import segments as sg
     from selleratlas.operators import serving as sv
 
     b = _segmented(spark, base_dir)
     found = sv.seller_search(b.segmented, text, segment)
     top = sv.top_sellers(b.segmented.join(found.select("seller_id", "n_matches", "is_fallback"), "seller_id"), b.settings.top_n)
-    first = top.where(F.col("rank") == 1).select("seller_id")
-    card = sv.seller_card(b.segmented.join(first, "seller_id", "left_semi"), sg.segment_dimension(spark))
-    axes = sv.seller_vs_segment(b.segmented, b.bounds).join(first, "seller_id", "left_semi")
+    ranked = F.broadcast(top.select("seller_id", "rank"))  # top_n rows at most
+    card = sv.seller_card(b.segmented.join(ranked, "seller_id", "left_semi"), sg.segment_dimension(spark))
+    axes = sv.seller_vs_segment(b.segmented, b.bounds).join(ranked, "seller_id")
     meta = found.select("seller_id", "n_matches", "is_fallback")
-    return card.join(axes, "seller_id").join(meta, "seller_id").select(
-        "seller_id", "segment_key", "action_tag", "health_score", "health_tier", "axis", "value", "peer", "n_matches", "is_fallback"
+    return card.join(axes, "seller_id", "left").join(meta, "seller_id").select(
+        "rank", "seller_id", "segment_key", "action_tag", "health_score", "health_tier", "axis", "value", "peer", "n_matches", "is_fallback"
     )
 
 

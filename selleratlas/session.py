@@ -2,13 +2,12 @@
 
 Iterative jobs (K-Means, connected components, exact quantiles) cut their
 lineage with reliable checkpoints in the folder the cluster names in
-``spark.checkpoint.dir``; a local default is set only when nothing is
-configured, as in tests and single-machine runs.
+``spark.checkpoint.dir``; when nothing is configured, a folder on Hadoop's
+default file system is used.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,17 @@ def build_session(app_name: str = "selleratlas", master: str | None = None, part
     return spark
 
 
+def default_checkpoint_dir(spark: SparkSession) -> str:
+    """A fresh folder on Hadoop's default file system, which all executors can reach."""
+    jvm, sc = spark.sparkContext._jvm, spark.sparkContext
+    root = jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(sc._jsc.hadoopConfiguration()).toString().rstrip("/")
+    if root.startswith("file:"):
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = "file://"
+    return f"{root}/tmp/selleratlas-checkpoints-{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, configuring one only if unset."""
     sc = spark.sparkContext
@@ -41,7 +51,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="selleratlas-ckpt-")
+        configured = default_checkpoint_dir(spark)
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -21,11 +21,11 @@ from selleratlas.sources.tables import SCHEMAS, conform
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one table from ``folder`` (new files are picked up as they land)."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream one table from ``folder``, kept as files or as folders of part files; new ones are picked up as they land."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return conform(reader.parquet(folder), SCHEMAS[table])
+    return conform(reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet"), SCHEMAS[table])
 
 
 class KeyedTable:

@@ -71,16 +71,33 @@ def test_histogram_last_bin_closed(spark):
     assert [r["n"] for r in h] == [1, 2]
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000], ids=["distributed", "in_task"])
-def test_exact_quantiles_match_numpy_with_a_hot_group(spark, limit):
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
     rng = np.random.default_rng(7)
     # A hot group holding most rows, small groups, duplicates and nulls.
     rows = [("hot", float(v)) for v in rng.integers(0, 50, 3000)] + [("g1", float(v)) for v in rng.normal(size=7)]
     rows += [("g2", 3.0), ("g2", None), ("g3", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["v"], [0.01, 0.25, 0.5, 0.99], ["g"], in_task_limit=limit).collect()}
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["v"], [0.01, 0.25, 0.5, 0.99], ["g"]).collect()}
     for g in ["hot", "g1", "g2"]:
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         for q in [0.01, 0.25, 0.5, 0.99]:
             assert got[(g, q)] == pytest.approx(float(np.quantile(vals, q)))
     assert not any(g == "g3" for g, _ in got)
+
+
+def test_a_frequent_value_is_sorted_as_one_row(spark, monkeypatch):
+    from selleratlas.functions import quantiles
+
+    sorted_rows = []
+
+    def spy(df, order):
+        sorted_rows.append(df.count())
+        return quantiles_sorted(df, order)
+
+    quantiles_sorted = quantiles.sorted_with_local_index
+    monkeypatch.setattr(quantiles, "sorted_with_local_index", spy)
+    values = [0.0] * 9000 + [float(v) for v in range(1, 1001)]
+    df = spark.createDataFrame([(None, v) for v in values], "g string, v double").repartition(4)
+    got = {r["q"]: (r["g"], r["value"], r["n"]) for r in exact_quantiles(df, ["v"], [0.5, 0.95], ["g"]).collect()}
+    assert sorted_rows == [1001]
+    assert got == {0.5: (None, 0.0, 10_000), 0.95: (None, pytest.approx(np.quantile(values, 0.95)), 10_000)}

@@ -41,11 +41,10 @@ def test_ari_matches_pair_counting_and_ignores_relabelling(spark, a, perm, data)
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(values=st.lists(st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=60),
-       limit=st.sampled_from([0, 1_000_000]))
-def test_quantiles_match_numpy(spark, values, limit):
+@given(values=st.lists(st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=60))
+def test_quantiles_match_numpy(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(3)
-    got = {r["q"]: r["value"] for r in exact_quantiles(df, ["v"], [0.0, 0.01, 0.5, 0.75, 1.0], in_task_limit=limit).collect()}
+    got = {r["q"]: r["value"] for r in exact_quantiles(df, ["v"], [0.0, 0.01, 0.5, 0.75, 1.0]).collect()}
     present = np.array([v for v in values if v is not None])
     if len(present) == 0:
         assert got == {}
