@@ -185,14 +185,19 @@ CARD_COLUMNS = [
 ]
 
 
+def seller_cards(sellers: DataFrame, dimension: DataFrame) -> DataFrame:
+    """A card for every given seller."""
+    # The segment dimension has six rows.
+    return sellers.join(F.broadcast(dimension.select("segment_key", "action_tag")), "segment_key", "left").select(*CARD_COLUMNS)
+
+
 def seller_card(sellers: DataFrame, dimension: DataFrame, seller: str | None = None) -> DataFrame:
     """One seller's card; by default the healthiest seller. No row when the seller is unknown."""
     if seller is None:
         pick = sellers.orderBy(F.col("health_score").desc_nulls_last(), F.col("seller_id")).limit(1)
     else:
         pick = sellers.where(F.col("seller_id") == F.lit(seller))
-    # The segment dimension has six rows.
-    return pick.join(F.broadcast(dimension.select("segment_key", "action_tag")), "segment_key", "left").select(*CARD_COLUMNS)
+    return seller_cards(pick, dimension)
 
 
 def seller_vs_segment(sellers: DataFrame, bounds: dict) -> DataFrame:

@@ -499,7 +499,7 @@ def seller_lookup(spark: SparkSession, base_dir: str, text: str = "aq", segment:
     found = sv.seller_search(b.segmented, text, segment)
     top = sv.top_sellers(b.segmented.join(found.select("seller_id", "n_matches", "is_fallback"), "seller_id"), b.settings.top_n)
     ranked = F.broadcast(top.select("seller_id", "rank"))  # top_n rows at most
-    card = sv.seller_card(b.segmented.join(ranked, "seller_id", "left_semi"), sg.segment_dimension(spark))
+    card = sv.seller_cards(b.segmented.join(ranked, "seller_id", "left_semi"), sg.segment_dimension(spark))
     axes = sv.seller_vs_segment(b.segmented, b.bounds).join(ranked, "seller_id")
     meta = found.select("seller_id", "n_matches", "is_fallback")
     return card.join(axes, "seller_id", "left").join(meta, "seller_id").select(
