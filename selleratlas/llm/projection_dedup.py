@@ -26,7 +26,7 @@ from selleratlas.llm.components import connected_components
 from selleratlas.llm.storage import stored
 
 SIGNS = 60
-BLOCK = 1024
+BLOCK = 256
 
 
 def _unit_rows(column: pa.Array) -> np.ndarray:
