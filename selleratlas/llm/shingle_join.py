@@ -3,8 +3,9 @@
 Equal sets are first merged into classes. Each class then lists its shingles
 rare first, by a corpus-wide frequency sketch; two sets that are similar enough
 must share a shingle within short prefixes of those lists, so classes meet by
-joining prefixes only. Length, positional and suffix bounds drop most meetings,
-and each remaining pair is verified once on the whole sets.
+joining prefixes only. Length and positional bounds drop most meetings. The
+suffix bound then compares how many shingles two sets have in each of 64 hash
+ranges, and only pairs that pass it are verified on the whole sets.
 
 A crowd of near copies shares its prefixes. Every class therefore first meets
 one central member of each of its prefixes' groups; afterwards only members of
@@ -26,11 +27,10 @@ from pyspark.sql import functions as F
 
 from selleratlas.llm.components import connected_components
 from selleratlas.llm.shingles import mixed, shingle_set
-from selleratlas.llm.storage import stored
+from selleratlas.llm.storage import if_small, stored
 
 SKETCH_BITS = 18
-SUFFIX_PARTS = 16
-BROADCAST_IDS = 500_000
+SUFFIX_BITS = 6
 BATCH_ROWS = 512
 
 
@@ -50,22 +50,27 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, np.int64))
 
 
+def _outline(shingles: np.ndarray) -> np.ndarray:
+    """How many of the shingles are in each of equal hash ranges."""
+    return np.bincount((shingles >> np.uint64(64 - SUFFIX_BITS)).astype(np.int64), minlength=1 << SUFFIX_BITS)
+
+
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """A row per document with its set's size and 128-bit key, and each task's share of the frequency sketch."""
+    """A row per document with its set's size, 128-bit key and outline, and each task's share of the frequency sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "key_1", "key_2", "slot", "seen"]
+        names = ["doc_id", "n_shingles", "key_1", "key_2", "outline", "slot", "seen"]
         sketch = np.zeros(1 << SKETCH_BITS, np.int64)
         for ids, sets in _texts(batches, width):
             sketch += np.bincount(_slots(np.concatenate(sets)), minlength=len(sketch))
             keys = [np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64), np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64)]
-            none = pa.nulls(len(sets), pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), *(pa.array(k.view(np.int64)) for k in keys), none, none], names)
+            none, outlines = pa.nulls(len(sets), pa.int64()), pa.array([_outline(s) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), *(pa.array(k.view(np.int64)) for k in keys), outlines, none, none], names)
         slots = np.flatnonzero(sketch)
         none = pa.nulls(len(slots), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(slots), pa.array(sketch[slots])], names)
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(len(slots), pa.list_(pa.int64())), pa.array(slots), pa.array(sketch[slots])], names)
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, key_1 long, key_2 long, slot long, seen long")
+    return docs.mapInArrow(sign, "doc_id long, n_shingles long, key_1 long, key_2 long, outline array<long>, slot long, seen long")
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, sketch: np.ndarray) -> DataFrame:
@@ -78,14 +83,11 @@ def _prefixes(docs: DataFrame, width: int, percent: int, sketch: np.ndarray) ->
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """Whole sets with the number of shingles in equal hash ranges, for the suffix bound."""
-
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _texts(batches, width):
-            parts = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=SUFFIX_PARTS).view(np.uint64) for s in sets]
-            yield pa.RecordBatch.from_arrays([ids, _lists(parts), _lists(sets)], ["id", "parts", "shingles"])
+            yield pa.RecordBatch.from_arrays([ids, _lists(sets)], ["id", "shingles"])
 
-    return docs.mapInArrow(whole, "id long, parts array<long>, shingles array<long>")
+    return docs.mapInArrow(whole, "id long, shingles array<long>")
 
 
 def _needed(n: Column, m: Column, percent: int) -> Column:
@@ -99,18 +101,29 @@ def _may_link(n: Column, pos: Column, m: Column, other: Column, percent: int) ->
     return lengths & (F.least(n - pos, m - other) >= _needed(n, m, percent))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that link; only texts in some pair are read again."""
+def _members(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in some pair."""
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "pair-members")
+    return rows.join(if_small(ids), key, "left_semi")
+
+
+def _met(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
+    """Pairs (``a``, ``b``) with the ``value`` of both sides, from ``rows`` (``id``, ``value``)."""
+    side = lambda name: rows.select(F.col("id").alias(name), F.col(value).alias(f"{name}_{value}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _verified(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that link; only texts in some pair that passes the suffix bound are read again."""
     pairs = stored(pairs.distinct(), "pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-members")
-    few = ids.count() <= BROADCAST_IDS
-    sets = stored(_sets(docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi"), width), "shingle-sets")
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("parts").alias(f"{name}_parts"), F.col("shingles").alias(f"{name}_set"))
-    met = pairs.join(side("a"), "a").join(side("b"), "b")
-    total = F.size("a_set") + F.size("b_set")
-    apart = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda x, y: x + y)
-    common = F.when((total - apart) / 2 >= _needed(F.size("a_set"), F.size("b_set"), percent), F.size(F.array_intersect("a_set", "b_set"))).otherwise(0)
-    return met.where(common * 100 >= (total - common) * percent).select("a", "b")
+    common = F.aggregate(F.zip_with("a_outline", "b_outline", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda x, y: x + y)
+    total = F.aggregate(F.concat("a_outline", "b_outline"), F.lit(0).cast("long"), lambda x, y: x + y)
+    near = _met(pairs, _members(pairs, outlines, "id"), "outline").where(common * (100 + percent) >= total * percent)
+    near = stored(near.select("a", "b").distinct(), "near-pairs")
+
+    sets = stored(_sets(_members(near, docs, "doc_id"), width), "shingle-sets")
+    total, common = F.size("a_shingles") + F.size("b_shingles"), F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return _met(near, sets, "shingles").where(common * (100 + percent) >= total * percent).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -122,6 +135,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stored(_signatures(docs, width), "signatures")
     rows = signed.where("slot IS NULL").select("doc_id", "n_shingles", "key_1", "key_2")
+    outlines = signed.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "outline")
     seen = signed.where("slot IS NOT NULL").groupBy("slot").agg(F.sum("seen").alias("seen")).toPandas()
     sketch = np.zeros(1 << SKETCH_BITS, np.int64)
     sketch[seen["slot"].to_numpy(np.int64)] = seen["seen"].to_numpy(np.int64)
@@ -130,18 +144,19 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     listed = _prefixes(docs, width, percent, sketch).where("n > 0").join(classes.select(F.col("class_id").alias("id")), "id", "left_semi")
     index = stored(listed.select("id", "n", F.posexplode("prefix").alias("pos", "shingle")), "prefixes")
+    # Most shingles have one owner, so counts alone find the others with little to shuffle.
+    shared = stored(index.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
+    index = stored(index.join(if_small(shared), "shingle"), "shared-prefixes")
     # The member with the fewest rarer shingles before this one is closest to what the group shares.
-    centre = F.min(F.struct("pos", "id", "n")).alias("centre")
-    shared = stored(index.groupBy("shingle").agg(centre, F.count("*").alias("size")).where("size > 1").drop("size"), "shared-shingles")
-    index = stored(index.join(shared, "shingle"), "shared-prefixes")
+    centres = index.groupBy("shingle").agg(F.min(F.struct("pos", "id", "n")).alias("centre"))
 
     pair = [F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")]
-    central = index.where(_may_link(F.col("n"), F.col("pos"), F.col("centre.n"), F.col("centre.pos"), percent))
+    central = index.join(centres, "shingle").where(_may_link(F.col("n"), F.col("pos"), F.col("centre.n"), F.col("centre.pos"), percent))
     central = central.withColumn("other", F.col("centre.id")).where("id <> other").select(pair)
-    links = stored(_verified(central, docs, width, percent), "central-links")
+    links = stored(_verified(central, outlines, docs, width, percent), "central-links")
 
     found = connected_components(links)
-    index = index.drop("centre").join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
+    index = index.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
     index = stored(index, "prefix-components")
     sizes = index.groupBy("shingle", "part").agg(F.count("*").alias("size"))
     mixed_groups = sizes.groupBy("shingle").agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
@@ -151,7 +166,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     bounds = _may_link(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"), percent)
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & once & bounds)
     rest = rest.select(F.col("x.id").alias("id"), F.col("y.id").alias("other")).select(pair)
-    links = links.union(_verified(rest, docs, width, percent))
+    links = links.union(_verified(rest, outlines, docs, width, percent))
 
     found = connected_components(links)
     classes = classes.join(found, F.col("class_id") == F.col("node"), "left").select(*keys, F.coalesce("component_id", "class_id").alias("component_id"))
