@@ -82,12 +82,19 @@ def _prefixes(docs: DataFrame, width: int, percent: int, sketch: np.ndarray) ->
     return docs.mapInArrow(cut, "id long, n long, prefix array<long>")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _texts(batches, width):
-            yield pa.RecordBatch.from_arrays([ids, _lists(sets)], ["id", "shingles"])
+def _linked(met: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``, ``a_text``, ``b_text``) whose whole sets are similar enough."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = shingle_set(x.as_py(), width), shingle_set(y.as_py(), width)
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(common > 0 and common * (100 + percent) >= (len(x) + len(y)) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return docs.mapInArrow(whole, "id long, shingles array<long>")
+    return met.select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long")
 
 
 def _needed(n: Column, m: Column, percent: int) -> Column:
@@ -101,10 +108,10 @@ def _may_link(n: Column, pos: Column, m: Column, other: Column, percent: int) ->
     return lengths & (F.least(n - pos, m - other) >= _needed(n, m, percent))
 
 
-def _members(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is in some pair."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "pair-members")
-    return rows.join(if_small(ids), key, "left_semi")
+def _members(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is in some pair."""
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-members")
+    return rows.join(if_small(ids), "id", "left_semi")
 
 
 def _met(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
@@ -118,12 +125,11 @@ def _verified(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, width: int
     pairs = stored(pairs.distinct(), "pairs")
     common = F.aggregate(F.zip_with("a_outline", "b_outline", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda x, y: x + y)
     total = F.aggregate(F.concat("a_outline", "b_outline"), F.lit(0).cast("long"), lambda x, y: x + y)
-    near = _met(pairs, _members(pairs, outlines, "id"), "outline").where(common * (100 + percent) >= total * percent)
+    near = _met(pairs, _members(pairs, outlines), "outline").where(common * (100 + percent) >= total * percent)
     near = stored(near.select("a", "b").distinct(), "near-pairs")
 
-    sets = stored(_sets(_members(near, docs, "doc_id"), width), "shingle-sets")
-    total, common = F.size("a_shingles") + F.size("b_shingles"), F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return _met(near, sets, "shingles").where(common * (100 + percent) >= total * percent).select("a", "b")
+    # Texts take half the space of their sets, and few are in a pair that is left.
+    return _linked(_met(near, _members(near, docs.withColumnRenamed("doc_id", "id")), "text"), width, percent)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -166,7 +172,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     bounds = _may_link(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"), percent)
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & once & bounds)
     rest = rest.select(F.col("x.id").alias("id"), F.col("y.id").alias("other")).select(pair)
-    links = links.union(_verified(rest, outlines, docs, width, percent))
+    links = links.union(stored(_verified(rest, outlines, docs, width, percent), "other-links"))
 
     found = connected_components(links)
     classes = classes.join(found, F.col("class_id") == F.col("node"), "left").select(*keys, F.coalesce("component_id", "class_id").alias("component_id"))

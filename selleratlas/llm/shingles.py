@@ -6,7 +6,7 @@ import zlib
 
 import numpy as np
 
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 600_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
