@@ -3,7 +3,7 @@ import random
 import re
 
 from selleratlas.llm.components import connected_components
-from selleratlas.llm.shingle_join import similar_documents
+from selleratlas.llm.shingle_join import _linked, similar_documents
 
 
 def brute_force(rows, width, percent):
@@ -58,3 +58,12 @@ def test_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(7, 7), (3, 90)]
     found = {r.node: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 5 for i in range(5, 40)}, 3: 3, 90: 3}
+
+
+def test_verification_links_equal_sets_but_never_empty_ones(spark):
+    words = " ".join(f"w{i}" for i in range(20))
+    met = spark.createDataFrame(
+        [(1, 2, None, None), (1, 3, "", " \n"), (4, 5, words, words.upper()), (4, 6, words, words + " " + words[::-1])],
+        "a long, b long, a_text string, b_text string",
+    )
+    assert [tuple(r) for r in _linked(met, 3, 90).collect()] == [(4, 5)]
