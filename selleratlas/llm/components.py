@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selleratlas.llm.storage import stored
@@ -11,23 +11,28 @@ from selleratlas.llm.storage import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component_id`` (its smallest reachable node) for every node in ``links`` (``a``, ``b``).
 
-    Each round maps a node to its neighbour (or itself) of least hashed
-    priority and replaces links by links between those, until none is left.
-    Fresh priorities shrink chains as fast as stars, and a node with many
-    links costs a partial minimum, never a collected list.
+    Each round gives nodes a hashed rank. A node looks at its neighbour of least
+    rank and at that one's own such neighbour, and merges into the lower of the
+    two. A star or a clique is one node after a single round, a chain shrinks by
+    a constant factor, and a node with many links costs a partial minimum, never
+    a collected list.
     """
     links = stored(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").distinct(), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    owner = ends.select("node", F.col("node").alias("at"))
-    turn = 0
+    owner, turn = ends.select("node", F.col("node").alias("at")), 0
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.col(node), F.lit(turn)).alias("rank"), F.col(node).alias("node"))
+
     while not links.isEmpty():
         both = links.select("a", "b").union(links.select("b", "a"))
-        rank = lambda name: F.struct(F.xxhash64(F.col(name), F.lit(turn)).alias("rank"), F.col(name).alias("node"))
-        best = both.groupBy("a").agg(F.min(rank("b")).alias("best"))
-        best = stored(best.select(F.col("a").alias("old"), F.least("best", rank("a"))["node"].alias("new")), "contraction")
-        owner = stored(owner.join(best, owner["at"] == best["old"], "left").select("node", F.coalesce("new", "at").alias("at")), "owners")
-        links = links.join(best.select(F.col("old").alias("a"), F.col("new").alias("x")), "a").join(best.select(F.col("old").alias("b"), F.col("new").alias("y")), "b")
-        links = stored(links.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+        lowest = stored(both.groupBy("a").agg(F.min(ranked("b"))["node"].alias("b")), "lowest-neighbours")
+        second = lowest.select(F.col("a").alias("b"), F.col("b").alias("c"))
+        merged = stored(lowest.join(second, "b").select(F.col("a").alias("old"), F.least(ranked("b"), ranked("c"))["node"].alias("new")), "contraction")
+        owner = owner.join(merged, owner["at"] == merged["old"], "left").select("node", F.coalesce("new", "at").alias("at"))
+        links = links.join(merged.toDF("a", "x"), "a").join(merged.toDF("b", "y"), "b").where("x <> y")
+        links = stored(links.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
         turn += 1
+    owner = stored(owner, "owners")
     least = owner.groupBy("at").agg(F.min("node").alias("component_id"))
     return owner.join(least, "at").select("node", "component_id")

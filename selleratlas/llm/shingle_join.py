@@ -161,7 +161,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     central = central.withColumn("other", F.col("centre.id")).where("id <> other").select(pair)
     links = stored(_verified(central, outlines, docs, width, percent), "central-links")
 
-    found = connected_components(links)
+    found = stored(connected_components(links), "central-components")
     index = index.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
     index = stored(index, "prefix-components")
     sizes = index.groupBy("shingle", "part").agg(F.count("*").alias("size"))
@@ -172,8 +172,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     bounds = _may_link(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"), percent)
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & once & bounds)
     rest = rest.select(F.col("x.id").alias("id"), F.col("y.id").alias("other")).select(pair)
-    links = links.union(stored(_verified(rest, outlines, docs, width, percent), "other-links"))
-
-    found = connected_components(links)
-    classes = classes.join(found, F.col("class_id") == F.col("node"), "left").select(*keys, F.coalesce("component_id", "class_id").alias("component_id"))
+    links = stored(_verified(rest, outlines, docs, width, percent), "other-links")
+
+    # Only the components found so far take part in the second search, each as its smallest id.
+    part = lambda end: found.select(F.col("node").alias(end), F.col("component_id").alias(f"{end}_part"))
+    between = links.join(part("a"), "a", "left").join(part("b"), "b", "left").select(F.coalesce("a_part", "a").alias("a"), F.coalesce("b_part", "b").alias("b"))
+    joined = connected_components(between).select(F.col("node").alias("part"), F.col("component_id").alias("whole"))
+    classes = classes.join(found, F.col("class_id") == F.col("node"), "left").withColumn("part", F.coalesce("component_id", "class_id"))
+    classes = classes.join(joined, "part", "left").select(*keys, F.coalesce("whole", "part").alias("component_id"))
     return rows.join(classes, keys, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
