@@ -29,7 +29,6 @@ from selleratlas.session import ensure_checkpoint_dir
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
-DIRECT_REDUCE_PARTITIONS = 16  # up to this many partitions, partial sums are merged on the driver
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -120,17 +119,13 @@ def _init_pass(prepared: DataFrame, cols, runs: list[Run], centers: np.ndarray,
                 [("run", pa.int32()), ("key", pa.float64()), ("u", pa.float64())] + [(f"x{i}", pa.float64()) for i in range(d)]
             ))
 
-    got = prepared.mapInArrow(draw, schema).collect()
-    chosen: dict[int, tuple] = {}
-    for row in got:
-        j = row["run"]
-        cand = (row["key"], row["u"], np.array([row[f"x{i}"] for i in range(d)]))
-        if j not in chosen or cand[:2] > chosen[j][:2]:
-            chosen[j] = cand
-    return {j: v[2] for j, v in chosen.items()}
+    # One row for each run reaches the driver, however many tasks drew.
+    point = F.array(*[f"x{i}" for i in range(d)])
+    drawn = prepared.mapInArrow(draw, schema).groupBy("run").agg(F.max_by(point, F.struct("key", "u", point)).alias("point"))
+    return {row["run"]: np.array(row["point"]) for row in drawn.collect()}
 
 
-def _lloyd_pass(prepared: DataFrame, cols, runs: list[Run], centers: np.ndarray, active: list[int], n_parts: int) -> dict[int, tuple]:
+def _lloyd_pass(prepared: DataFrame, cols, runs: list[Run], centers: np.ndarray, active: list[int]) -> dict[int, tuple]:
     """Assign points to every active run's centres; return per-run counts, sums and SSE."""
     d = len(cols)
     kmax = centers.shape[1]
@@ -157,13 +152,9 @@ def _lloyd_pass(prepared: DataFrame, cols, runs: list[Run], centers: np.ndarray,
         arrays += [pa.array(acc_sum[:, :, f].ravel()) for f in range(d)]
         yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
 
-    parts = prepared.mapInArrow(step, schema)
-    if n_parts > DIRECT_REDUCE_PARTITIONS:
-        # Many partitions: reduce the partial sums on the executors first.
-        parts = parts.groupBy("run", "cluster").agg(
-            F.sum("cnt").alias("cnt"), F.sum("sse").alias("sse"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]
-        )
-    # Either way at most n_parts x runs x kmax rows reach the driver.
+    parts = prepared.mapInArrow(step, schema).groupBy("run", "cluster").agg(
+        F.sum("cnt").alias("cnt"), F.sum("sse").alias("sse"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]
+    )
     out = {j: (np.zeros(kmax, dtype=np.int64), np.zeros((kmax, d)), np.zeros(kmax)) for j in active}
     for r in parts.collect():
         cnt, sums, sse = out[r["run"]]
@@ -200,7 +191,6 @@ def fit_many(
             centers[j, step] = x
 
     active = list(range(len(runs)))
-    n_parts = prepared.rdd.getNumPartitions()
     prev_cnt: dict[int, np.ndarray] = {}
     prev_sum: dict[int, np.ndarray] = {}
     inertia = np.full(len(runs), np.inf)
@@ -208,7 +198,7 @@ def fit_many(
     for it in range(max_iter):
         if not active:
             break
-        stats = _lloyd_pass(prepared, cols, runs, centers, active, n_parts)
+        stats = _lloyd_pass(prepared, cols, runs, centers, active)
         still = []
         for j in active:
             cnt, sums, sse = stats[j]

@@ -152,12 +152,12 @@ SEGMENTED_SCHEMA = T.StructType([
 
 
 def readback(store: ArtifactStore) -> DataFrame:
-    """Read the serving artifacts with declared schemas: ``(artifact, n_rows, n_columns)``."""
+    """Rows read with declared schemas and columns as stored: ``(artifact, n_rows, n_columns)``."""
     parts = []
     for name, schema in [("sellers_segmented", SEGMENTED_SCHEMA), ("segment_report", SEGMENT_REPORT_SCHEMA), ("quality_report", QUALITY_REPORT_SCHEMA)]:
         df = store.read(name, schema)
         parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
-            F.lit(name).alias("artifact"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns")
+            F.lit(name).alias("artifact"), "n_rows", F.lit(len(store.read(name).columns)).cast("int").alias("n_columns")
         ))
     out = parts[0]
     for p in parts[1:]:

@@ -19,6 +19,7 @@ from selleratlas.operators import health as he
 from selleratlas.operators import segments as sg
 from selleratlas.session import ensure_checkpoint_dir
 from selleratlas.settings import DEFAULTS, Settings
+from selleratlas.sources.artifacts import ArtifactStore
 from selleratlas.sources.tables import Tables, load_tables
 from selleratlas.session import materialize
 
@@ -38,6 +39,13 @@ class SellerBase:
         self._reviews = reviews
         self._sellers = sellers
 
+    @classmethod
+    def published(cls, store: ArtifactStore, settings: Settings = DEFAULTS) -> "SellerBase":
+        """The sellers of the latest published build: nothing is fitted again."""
+        base = cls(store.spark, settings=settings)
+        base.segmented = base.scored = base.features = store.read("sellers_segmented")
+        return base
+
     # ---- inputs -------------------------------------------------------
     @property
     def orders(self) -> DataFrame:

@@ -413,13 +413,19 @@ def segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- serving -----------------------------------------------------------------
 
 def _segmented(spark: SparkSession, base_dir: str, density: bool = False) -> SellerBase:
+    """The sellers of a published build if ``base_dir`` is one, else of the raw tables there."""
+    from selleratlas.session import exists
+    from selleratlas.sources.artifacts import ArtifactStore
+
+    if exists(spark, f"{base_dir.rstrip('/')}/commits"):
+        return SellerBase.published(ArtifactStore(spark, base_dir))
     return SellerBase(spark, base_dir, with_density=density)
 
 
 def overview_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     from selleratlas.operators import serving as sv
 
-    return sv.overview_kpis(SellerBase(spark, base_dir).scored)
+    return sv.overview_kpis(_segmented(spark, base_dir).scored)
 
 
 def segment_shares(spark: SparkSession, base_dir: str) -> DataFrame:

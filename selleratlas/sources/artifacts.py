@@ -48,7 +48,7 @@ class ArtifactStore:
 
     def write(self, run_id: str, name: str, df: DataFrame, fmt: str = "parquet") -> None:
         """Write one artifact of an uncommitted run (fails if it already exists)."""
-        df.write.mode("errorifexists").format(fmt).save(self.path(run_id, name))
+        df.write.mode("errorifexists").option("ignoreNullFields", "false").format(fmt).save(self.path(run_id, name))
         self._formats.setdefault(run_id, {})[name] = fmt
 
     def commit(self, run_id: str) -> None:

@@ -1,24 +1,25 @@
 """Streaming maintenance of per-seller revenue and of integrity counts.
 
 State lives in Spark's checkpointed state store (no watermark, so late rows
-are never dropped). Results are published through an ``ArtifactStore``:
-seller figures as a keyed table whose updated rows replace the old ones, the
-integrity counters as a one-row running total. Replaying an epoch after a
-failure rewrites the same values, and a restart from the checkpoint resumes
-without losing or double-counting rows.
+are never dropped). Each batch appends the running totals of the keys that it
+touched, and readers take each key's largest: totals only grow, so a batch that
+is repeated after a failure changes nothing, and no batch rewrites what others
+wrote. A restart from the checkpoint resumes without losing or double-counting
+rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from selleratlas.sources.artifacts import ArtifactMissing, ArtifactStore
 from selleratlas.sources.tables import SCHEMAS, conform
 
+FREQUENCY = "seller_id string, frequency long"
+REVENUE = "seller_id string, total_revenue decimal(28,2), n_lines long"
+ORDER_COUNTS = "order_id string, n_orders long, n_lines long"
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream one table from ``folder``, kept as files or as folders of part files; new ones are picked up as they land."""
@@ -28,27 +29,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger:
     return conform(reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet"), SCHEMAS[table])
 
 
-class KeyedTable:
-    """A table keyed by ``keys`` whose rows are replaced by newer versions of the same key."""
-
-    def __init__(self, store: ArtifactStore, name: str, keys: list[str]):
-        # Each keyed table publishes through its own store so versions never interleave.
-        self.store = ArtifactStore(store.spark, f"{store.root}/{name}")
-        self.name, self.keys = name, keys
-
-    def read(self) -> DataFrame:
-        return self.store.read(self.name)
-
-    def merge(self, updates: DataFrame) -> None:
-        try:
-            cur = self.read()
-            kept = cur.join(updates.select(*self.keys), self.keys, "left_anti")
-            new = kept.unionByName(updates)
-        except ArtifactMissing:
-            new = updates
-        run = self.store.new_run()
-        self.store.write(run, self.name, new)
-        self.store.commit(run)
+def _append_changes(totals: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Start a query that appends the changed rows of ``totals`` to ``folder``."""
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(lambda changed, _epoch: changed.write.mode("append").parquet(folder)).start()
 
 
 def _run(query: StreamingQuery) -> None:
@@ -56,73 +40,43 @@ def _run(query: StreamingQuery) -> None:
     query.stop()
 
 
-def seller_revenue_queries(lines: DataFrame, store: ArtifactStore, checkpoint_root: str) -> list[StreamingQuery]:
+def seller_revenue_queries(lines: DataFrame, folder: str, checkpoint_root: str) -> list[StreamingQuery]:
     """Start the two stateful queries: distinct orders per seller, and revenue and line count per seller."""
-    freq_table = KeyedTable(store, "seller_frequency", ["seller_id"])
-    rev_table = KeyedTable(store, "seller_revenue", ["seller_id"])
-    freq = lines.select("seller_id", "order_id").dropDuplicates(["seller_id", "order_id"]).groupBy("seller_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("frequency")
-    )
-    rev = lines.groupBy("seller_id").agg(
-        F.sum("price").cast("decimal(28,2)").alias("total_revenue"), F.count(F.lit(1)).cast("bigint").alias("n_lines")
-    )
-    q1 = freq.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint_root}/frequency").foreachBatch(
-        lambda df, _epoch: freq_table.merge(df)
-    ).start()
-    q2 = rev.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint_root}/revenue").foreachBatch(
-        lambda df, _epoch: rev_table.merge(df)
-    ).start()
-    return [q1, q2]
-
-
-def seller_revenue_result(store: ArtifactStore) -> DataFrame:
-    f = KeyedTable(store, "seller_frequency", ["seller_id"]).read()
-    r = KeyedTable(store, "seller_revenue", ["seller_id"]).read()
-    return f.join(r, "seller_id").select("seller_id", "frequency", "total_revenue", "n_lines")
+    orders = lines.select("seller_id", "order_id").dropDuplicates(["seller_id", "order_id"])
+    frequency = orders.groupBy("seller_id").agg(F.count("*").alias("frequency"))
+    revenue = lines.groupBy("seller_id").agg(F.sum("price").cast("decimal(28,2)").alias("total_revenue"), F.count("*").alias("n_lines"))
+    return [
+        _append_changes(frequency, f"{folder}/seller_frequency", f"{checkpoint_root}/frequency"),
+        _append_changes(revenue, f"{folder}/seller_revenue", f"{checkpoint_root}/revenue"),
+    ]
 
 
-def _order_counter_deltas(key, batches, state):
-    """Per order: fold new order and line rows into the state and emit the change of the four counters."""
-    n_o, n_l = state.get if state.exists else (0, 0)
-    before = (n_o, n_l, n_l if n_o == 0 else 0, n_o if n_l == 0 else 0)
-    for pdf in batches:
-        n_o += int(pdf["o"].sum())
-        n_l += int(pdf["l"].sum())
-    state.update((n_o, n_l))
-    after = (n_o, n_l, n_l if n_o == 0 else 0, n_o if n_l == 0 else 0)
-    yield pd.DataFrame([{name: a - b for name, a, b in zip(COUNTERS, after, before)}])
+def seller_revenue_result(spark: SparkSession, folder: str) -> DataFrame:
+    frequency = spark.read.schema(FREQUENCY).parquet(f"{folder}/seller_frequency").groupBy("seller_id").agg(F.max("frequency").alias("frequency"))
+    # Every change adds lines, so the row with most of them is the latest.
+    revenue = spark.read.schema(REVENUE).parquet(f"{folder}/seller_revenue").groupBy("seller_id")
+    revenue = revenue.agg(F.max_by("total_revenue", "n_lines").alias("total_revenue"), F.max("n_lines").alias("n_lines"))
+    return frequency.join(revenue, "seller_id").select("seller_id", "frequency", "total_revenue", "n_lines")
 
 
-COUNTERS = ["n_orders", "n_order_items", "orphan_items", "orders_without_items"]
-
-
-def integrity_query(orders: DataFrame, lines: DataFrame, store: ArtifactStore, checkpoint_root: str) -> StreamingQuery:
-    """Integrity counters over both streams, in any arrival order.
-
-    Each order id keeps two counts in the state store (order rows, line rows).
-    When a batch touches an order, the change of its contribution to the four
-    counters is emitted, so a line counted as an orphan stops being one when
-    its order arrives. A single running total sums the changes.
-    """
+def integrity_query(orders: DataFrame, lines: DataFrame, folder: str, checkpoint_root: str) -> StreamingQuery:
+    """Count order rows and line rows of every order id, in any arrival order."""
     events = orders.select("order_id", F.lit(1).alias("o"), F.lit(0).alias("l")).unionByName(
         lines.select("order_id", F.lit(0).alias("o"), F.lit(1).alias("l"))
     )
-    schema = ", ".join(f"{c} long" for c in COUNTERS)
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        _order_counter_deltas, schema, "n_o long, n_l long", "append", GroupStateTimeout.NoTimeout
+    counts = events.groupBy("order_id").agg(F.sum("o").alias("n_orders"), F.sum("l").alias("n_lines"))
+    return _append_changes(counts, f"{folder}/order_counts", f"{checkpoint_root}/integrity")
+
+
+def integrity_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The four counters; a line stops being an orphan when its order arrives."""
+    latest = spark.read.schema(ORDER_COUNTS).parquet(f"{folder}/order_counts").groupBy("order_id")
+    latest = latest.agg(F.max("n_orders").alias("o"), F.max("n_lines").alias("l"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    return latest.agg(
+        total(F.col("o")).alias("n_orders"), total(F.col("l")).alias("n_order_items"),
+        total(F.when(F.col("o") == 0, F.col("l"))).alias("orphan_items"), total(F.when(F.col("l") == 0, F.col("o"))).alias("orders_without_items"),
     )
-    totals = deltas.agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
-
-    def publish(df: DataFrame, _epoch: int) -> None:
-        run = store.new_run()
-        store.write(run, "integrity_counts", df)
-        store.commit(run)
-
-    return totals.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint_root}/integrity").foreachBatch(publish).start()
-
-
-def integrity_result(store: ArtifactStore) -> DataFrame:
-    return store.read("integrity_counts").select(*COUNTERS)
 
 
 def streaming_seller_revenue(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,11 +84,10 @@ def streaming_seller_revenue(spark: SparkSession, base_dir: str, out_dir: str |
     from selleratlas.session import shared_work_dir
 
     root = out_dir or shared_work_dir(spark, "stream-revenue")
-    store = ArtifactStore(spark, f"{root}/tables")
     for _ in range(2):  # the second start resumes from the checkpoint and must change nothing
-        for q in seller_revenue_queries(read_stream(spark, base_dir, "order_lines"), store, f"{root}/checkpoints"):
+        for q in seller_revenue_queries(read_stream(spark, base_dir, "order_lines"), f"{root}/tables", f"{root}/checkpoints"):
             _run(q)
-    return seller_revenue_result(store)
+    return seller_revenue_result(spark, f"{root}/tables")
 
 
 def streaming_integrity_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -142,11 +95,10 @@ def streaming_integrity_counts(spark: SparkSession, base_dir: str, out_dir: str
     from selleratlas.session import shared_work_dir
 
     root = out_dir or shared_work_dir(spark, "stream-integrity")
-    store = ArtifactStore(spark, f"{root}/tables")
     for _ in range(2):
-        q = integrity_query(read_stream(spark, base_dir, "shop_orders"), read_stream(spark, base_dir, "order_lines"), store, f"{root}/checkpoints")
+        q = integrity_query(read_stream(spark, base_dir, "shop_orders"), read_stream(spark, base_dir, "order_lines"), f"{root}/tables", f"{root}/checkpoints")
         _run(q)
-    return integrity_result(store)
+    return integrity_result(spark, f"{root}/tables")
 
 
 # Reference SQL (DuckDB): the batch results the streams must converge to.

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from selleratlas.operators import serving as sv
 from selleratlas.operators.silhouette import sampled_silhouette, silhouette_values
+from selleratlas.plans import jobs
 from selleratlas.plans.context import SellerBase
+from selleratlas.sources.artifacts import ArtifactStore
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +53,23 @@ def test_sampled_silhouette_equals_exact_on_full_sample(spark, data_root):
     exact = silhouette_values(pts, b.zcols, ["cluster"], n).agg(F.avg("sil_cluster")).first()[0]
     assert m == n and estimate == pytest.approx(exact, abs=1e-12)
     assert out.where("sampled").count() == n
+
+
+def test_serving_answers_from_a_published_build_without_fitting(spark, data_root, tmp_path, monkeypatch):
+    raw = os.path.join(data_root, "sf0.01")
+    base = SellerBase(spark, raw, with_density=False)
+    store = ArtifactStore(spark, str(tmp_path / "build"))
+    run = store.new_run()
+    store.write(run, "sellers_segmented", base.segmented)
+    store.commit(run)
+    expected = {row["axis"]: row["value"] for row in sv.seller_vs_segment(base.segmented, base.bounds).groupBy("axis").agg(F.sum("value").alias("value")).collect()}
+
+    def refuse(*_args, **_kwargs):
+        raise AssertionError("a model was fitted")
+
+    monkeypatch.setattr("selleratlas.operators.clustering.fit_segmentation", refuse)
+    found = jobs.seller_vs_segment(spark, store.root).groupBy("axis").agg(F.sum("value").alias("value")).collect()
+    assert {row["axis"]: row["value"] for row in found} == pytest.approx(expected)
+    for job in (jobs.overview_kpis, jobs.segment_shares, jobs.segment_projection, jobs.segment_vs_market, jobs.segment_health_spread,
+                jobs.low_health_tail, jobs.segment_list, jobs.seller_search, jobs.top_sellers, jobs.seller_card, jobs.seller_lookup):
+        assert job(spark, store.root).count() > 0, job.__name__
