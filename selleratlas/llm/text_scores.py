@@ -1,9 +1,9 @@
 """Log probabilities of whole texts under a language model of the same corpus.
 
 The model (see ``attention``) learns from all documents that aren't held out:
-its bigram prior counts all their tokens, and its attention trains on a hashed
-share of them, each task on its own documents. Vectors of the tasks are averaged
-by how often each met a token, so only vocabulary-sized tables reach the driver.
+its bigram prior counts all their tokens, and its attention trains on all of
+them, each task on its own documents. Vectors of the tasks are averaged by how
+often each met a token, so only vocabulary-sized tables reach the driver.
 
 A smoothed word-frequency score stands beside it for comparison. The most
 frequent words are looked up in memory and all others by a join.
@@ -123,7 +123,7 @@ def word_scores(docs: DataFrame, smoothing: float = 0.1, words_in_memory: int =
     )
 
 
-def _learned(tokens: DataFrame, size: int, end_id: int, pairs_in_memory: int, share: float) -> tuple[Prior, Attention]:
+def _learned(tokens: DataFrame, size: int, end_id: int, pairs_in_memory: int) -> tuple[Prior, Attention]:
     """The model of ``tokens`` (``text_key``, ``packed``) with ids below ``size``."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +150,7 @@ def _learned(tokens: DataFrame, size: int, end_id: int, pairs_in_memory: int, sh
             values = np.concatenate([model.now[rows], model.before[rows], model.none[rows, None]], axis=1) * met[rows, None]
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(met[rows]), pa.array(list(values), pa.list_(pa.float64()))], ["token", "met", "v"])
 
-    chosen = F.pmod(F.xxhash64("text_key"), F.lit(1_000_000)) < share * 1_000_000
-    trained = tokens.where(chosen).select("packed").mapInArrow(train, "token long, met double, v array<double>")
+    trained = tokens.select("packed").mapInArrow(train, "token long, met double, v array<double>")
     width = 2 * fresh.now.shape[1] + 1
     mean = [(F.sum(F.col("v")[i]) / F.sum("met")).alias(f"v{i}") for i in range(width)]
     means = trained.groupBy("token").agg(*mean).toArrow()
@@ -160,7 +159,7 @@ def _learned(tokens: DataFrame, size: int, end_id: int, pairs_in_memory: int, sh
     return prior, fresh
 
 
-def text_scores(docs: DataFrame, end_id: int = 1, tokenizer_path: str | None = None, pairs_in_memory: int = 2_000_000, share: float = 0.05) -> DataFrame:
+def text_scores(docs: DataFrame, end_id: int = 1, tokenizer_path: str | None = None, pairs_in_memory: int = 2_000_000) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Scores are log10 probabilities. Pairs beyond the ``pairs_in_memory`` most
@@ -176,7 +175,7 @@ def text_scores(docs: DataFrame, end_id: int = 1, tokenizer_path: str | None = N
 
     tokens = stored(docs.select("text_key", "held_out", "text").mapInArrow(encode, "text_key long, held_out boolean, packed binary"), "token-ids")
     size = max(end_id + 1, encoder(tokenizer_path).tokenizer.get_vocab_size())
-    learned = docs.sparkSession.sparkContext.broadcast(_learned(tokens.where("NOT held_out"), size, end_id, pairs_in_memory, share))
+    learned = docs.sparkSession.sparkContext.broadcast(_learned(tokens.where("NOT held_out"), size, end_id, pairs_in_memory))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prior, model = learned.value

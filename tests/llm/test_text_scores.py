@@ -6,7 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from selleratlas.llm import text_scores as module
 from selleratlas.llm.attention import BLOCK, Attention, Prior
+from selleratlas.llm.subwords import encoder
 from selleratlas.llm.text_scores import text_scores
 
 TOKENS = 30
@@ -71,3 +73,13 @@ def test_rare_words_are_joined(spark):
     docs = spark.createDataFrame([(i, i, f"a b{i % 5} c{i}", i % 4 == 0) for i in range(40)], "doc_id long, text_key long, text string, held_out boolean")
     whole, few = (word_scores(docs, words_in_memory=n).select("doc_id", "n_known", F.round("base_score", 6).alias("s")) for n in (1000, 2))
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, few.collect()))
+
+
+def test_attention_learns_from_every_text_that_is_not_held_out(spark, tokenizer_file, monkeypatch):
+    words = "river stone cloud paper music green winter summer garden window bread horse silver island market doctor".split()
+    learned, learn = [], module._learned
+    monkeypatch.setattr(module, "_learned", lambda *args: learned.append(learn(*args)) or learned[-1])
+    found = text_scores(spark.createDataFrame([(i, f"{w} " * 8) for i, w in enumerate(words)], "doc_id long, text string"), tokenizer_path=tokenizer_file).collect()
+    changed = learned[0][1].none != Attention.fresh(len(learned[0][1].none)).none
+    ids = {i: np.frombuffer(encoder(tokenizer_file).encode(w), "<u4") for i, w in enumerate(words)}
+    assert {r.doc_id: bool(changed[ids[r.doc_id]].all()) for r in found} == {r.doc_id: not r.held_out for r in found}
