@@ -12,7 +12,7 @@ and to all of the block before it: windows overlap, and each token is scored onc
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -23,29 +23,39 @@ DISCOUNT = 0.7
 
 @dataclass
 class Prior:
-    """Bigram probabilities with absolute discounting; pairs that aren't listed share the rest by token frequency."""
+    """Bigram probabilities with absolute discounting; what the discount leaves goes to all tokens by their frequency."""
 
-    pairs: np.ndarray  # sorted: first token * 2**32 + second token
-    chance: np.ndarray
+    listed: tuple[tuple[np.ndarray, np.ndarray], ...]  # sorted pairs (first token * 2**32 + second token) and their chances
+    begins: np.ndarray  # by first token: how many pairs it begins
     rest: np.ndarray  # by first token
     single: np.ndarray  # by token
 
     @classmethod
-    def from_counts(cls, pairs: np.ndarray, counts: np.ndarray, singles: np.ndarray) -> "Prior":
-        """``singles``: how often each token occurs, which is also how often it begins a pair."""
-        order = np.argsort(pairs)
-        pairs, counts, begins = pairs[order], counts[order], np.maximum(singles, 1)
-        first = pairs >> 32
-        chance = (counts - DISCOUNT) / begins[first]
-        rest = 1 - np.bincount(first, chance, len(singles))
-        return cls(pairs, chance.astype(np.float32), rest, (singles + 0.1) / (singles.sum() + 0.1 * len(singles)))
+    def from_counts(cls, pairs: np.ndarray, counts: np.ndarray, singles: np.ndarray, followers: np.ndarray | None = None) -> "Prior":
+        """``singles``: how often each token occurs, which is also how often it begins a pair.
+
+        ``followers``: how many distinct tokens follow each one, needed if ``pairs`` are not all there are.
+        """
+        if followers is None:
+            followers = np.bincount(pairs >> 32, minlength=len(singles))
+        begins = np.maximum(singles, 1)
+        rest = np.where(singles > 0, DISCOUNT * followers / begins, 1)
+        return cls((), begins, rest, (singles + 0.1) / (singles.sum() + 0.1 * len(singles))).also(pairs, counts)
+
+    def also(self, pairs: np.ndarray, counts: np.ndarray) -> "Prior":
+        """This prior with more pairs listed, none of them listed before."""
+        if not len(pairs):
+            return self
+        pairs, at = np.unique(pairs, return_index=True)
+        chance = (counts[at] - DISCOUNT) / self.begins[pairs >> 32]
+        return replace(self, listed=(*self.listed, (pairs, chance.astype(np.float32))))
 
     def __call__(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         found = self.rest[x] * self.single[y]
-        if len(self.pairs):
-            pair = x.astype(np.int64) << 32 | y
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            found += np.where(self.pairs[at] == pair, self.chance[at], 0)
+        pair = x.astype(np.int64) << 32 | y
+        for pairs, chance in self.listed:
+            at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+            found += np.where(pairs[at] == pair, chance[at], 0)
         return found
 
 

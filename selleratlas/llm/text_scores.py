@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ BATCH_ROWS = 256
 #: Counts are sent on once a task has gathered this many tokens.
 COUNTED_AT_ONCE = 1 << 21
 END_WORD = np.uint64(1)
+RARE = "array<struct<key: bigint, n: bigint>>"
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -123,47 +124,78 @@ def word_scores(docs: DataFrame, smoothing: float = 0.1, words_in_memory: int =
     )
 
 
-def _learned(tokens: DataFrame, size: int, end_id: int, pairs_in_memory: int) -> tuple[Prior, Attention]:
-    """The model of ``tokens`` (``text_key``, ``packed``) with ids below ``size``."""
+def _bigrams(tokens: DataFrame, size: int, end_id: int, pairs_in_memory: int) -> tuple[Prior, DataFrame]:
+    """The prior of all ``tokens`` (``text_key``, ``held_out``, ``packed``) that aren't held out, with ids below ``size``.
+
+    It lists the most frequent pairs. ``tokens`` come back with a column ``rare``,
+    the counts of each text's other pairs.
+    """
+
+    def of(packed: pa.Scalar) -> np.ndarray:
+        ids = unpack(packed.as_py())
+        return np.append(end_id, ids[:-1]).astype(np.int64) << 32 | ids
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def of(ids: np.ndarray) -> np.ndarray:
-            return np.append(end_id, ids[:-1]).astype(np.int64) << 32 | ids
+        return _counted(of(p) for batch in batches for p in batch.column(0))
+
+    counts = _total(tokens.where("NOT held_out").select("packed").mapInArrow(pairs, "key long, n long"), "token-pairs")
+    least, keys, seen = _frequent(counts, pairs_in_memory)
+    begins = counts.groupBy(F.shiftright("key", 32).alias("token")).agg(F.sum("n").alias("n"), F.count("*").alias("followers")).toArrow()
+    singles, followers = np.zeros((2, size))
+    singles[begins["token"].to_numpy()], followers[begins["token"].to_numpy()] = begins["n"].to_numpy(), begins["followers"].to_numpy()
+    prior = Prior.from_counts(keys, seen, singles, followers)
+    if len(keys) == followers.sum():
+        return prior, tokens.withColumn("rare", F.lit(None).cast(RARE))
+    listed = tokens.sparkSession.sparkContext.broadcast(keys)
+
+    def unlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = listed.value
+        for part in _parts(batches):
+            each = [np.unique(of(p)) for p in part.column(1)]
+            owner, wanted = np.repeat(np.arange(len(each)), [len(e) for e in each]), np.concatenate(each)
+            rest = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] != wanted if len(keys) else np.ones(len(wanted), bool)
+            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner[rest])), pa.array(wanted[rest])], ["text_key", "key"])
+
+    # Equal rows share a text_key; one list of pairs serves them all.
+    rare = tokens.select("text_key", "packed").mapInArrow(unlisted, "text_key long, key long").distinct()
+    rare = rare.join(counts.where(F.col("n") < least), "key").groupBy("text_key").agg(F.collect_list(F.struct("key", "n")).alias("rare"))
+    return prior, stored(tokens.join(rare, "text_key", "left"), "token-ids-with-pairs")
+
+
+def _with_rare(prior: Prior, rare: pa.ListArray) -> Prior:
+    pairs = rare.flatten()
+    return prior.also(pairs.field("key").to_numpy(), pairs.field("n").to_numpy())
 
-        return _counted(of(unpack(p.as_py())) for batch in batches for p in batch.column(0))
 
-    counts = _total(tokens.select("packed").mapInArrow(pairs, "key long, n long"), "token-pairs")
-    _, keys, seen = _frequent(counts, pairs_in_memory)
-    ends = counts.groupBy(F.col("key").bitwiseAND(0xFFFFFFFF).alias("token")).agg(F.sum("n").alias("n")).toArrow()
-    singles = np.zeros(size)
-    singles[ends["token"].to_numpy()] = ends["n"].to_numpy()
-    prior, fresh = Prior.from_counts(keys, seen, singles), Attention.fresh(len(singles))
-    shared = tokens.sparkSession.sparkContext.broadcast((prior, fresh))
+def _learned(tokens: DataFrame, prior: Broadcast[Prior], end_id: int) -> Attention:
+    """Attention trained on all ``tokens`` (``packed``, ``rare``)."""
+    fresh = Attention.fresh(len(prior.value.single))
+    shared = tokens.sparkSession.sparkContext.broadcast(fresh)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (prior, start), met = shared.value, 0
+        start, met = shared.value, 0
         model = Attention(start.now.copy(), start.before.copy(), start.none.copy(), start.distance)
         for part in _parts(batches):
-            met = met + model.train([unpack(p.as_py()) for p in part.column(0)], end_id, prior)
+            met = met + model.train([unpack(p.as_py()) for p in part.column(0)], end_id, _with_rare(prior.value, part.column(1)))
         rows = np.flatnonzero(met)
         if len(rows):
             values = np.concatenate([model.now[rows], model.before[rows], model.none[rows, None]], axis=1) * met[rows, None]
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(met[rows]), pa.array(list(values), pa.list_(pa.float64()))], ["token", "met", "v"])
 
-    trained = tokens.select("packed").mapInArrow(train, "token long, met double, v array<double>")
+    trained = tokens.select("packed", "rare").mapInArrow(train, "token long, met double, v array<double>")
     width = 2 * fresh.now.shape[1] + 1
     mean = [(F.sum(F.col("v")[i]) / F.sum("met")).alias(f"v{i}") for i in range(width)]
     means = trained.groupBy("token").agg(*mean).toArrow()
     rows, values = means["token"].to_numpy(), np.stack([means[f"v{i}"].to_numpy() for i in range(width)], axis=1)
     fresh.now[rows], fresh.before[rows], fresh.none[rows] = values[:, : width // 2], values[:, width // 2 : -1], values[:, -1]
-    return prior, fresh
+    return fresh
 
 
 def text_scores(docs: DataFrame, end_id: int = 1, tokenizer_path: str | None = None, pairs_in_memory: int = 2_000_000) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    Scores are log10 probabilities. Pairs beyond the ``pairs_in_memory`` most
-    frequent get their share of the prior by token frequency.
+    Scores are log10 probabilities. Counts of token pairs beyond the
+    ``pairs_in_memory`` most frequent are joined to the texts that hold them.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumns({"text_key": F.xxhash64("text", "doc_id"), "held_out": is_held_out(F.col("doc_id"))})
@@ -175,14 +207,16 @@ def text_scores(docs: DataFrame, end_id: int = 1, tokenizer_path: str | None = N
 
     tokens = stored(docs.select("text_key", "held_out", "text").mapInArrow(encode, "text_key long, held_out boolean, packed binary"), "token-ids")
     size = max(end_id + 1, encoder(tokenizer_path).tokenizer.get_vocab_size())
-    learned = docs.sparkSession.sparkContext.broadcast(_learned(tokens.where("NOT held_out"), size, end_id, pairs_in_memory))
+    found, tokens = _bigrams(tokens, size, end_id, pairs_in_memory)
+    prior = docs.sparkSession.sparkContext.broadcast(found)
+    learned = docs.sparkSession.sparkContext.broadcast(_learned(tokens.where("NOT held_out"), prior, end_id))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prior, model = learned.value
         for part in _parts(batches):
             texts = [unpack(p.as_py()) for p in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.scores(texts, end_id, prior))], ["text_key", "score"])
+            scores = learned.value.scores(texts, end_id, _with_rare(prior.value, part.column(2)))
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores)], ["text_key", "score"])
 
     # Equal rows have equal scores, so one of them is enough.
-    scores = tokens.select("text_key", "packed").mapInArrow(score, "text_key long, score double").groupBy("text_key").agg(F.min("score").alias("score"))
+    scores = tokens.select("text_key", "packed", "rare").mapInArrow(score, "text_key long, score double").groupBy("text_key").agg(F.min("score").alias("score"))
     return word_scores(docs).join(scores, "text_key").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -80,6 +80,24 @@ def test_attention_learns_from_every_text_that_is_not_held_out(spark, tokenizer_
     learned, learn = [], module._learned
     monkeypatch.setattr(module, "_learned", lambda *args: learned.append(learn(*args)) or learned[-1])
     found = text_scores(spark.createDataFrame([(i, f"{w} " * 8) for i, w in enumerate(words)], "doc_id long, text string"), tokenizer_path=tokenizer_file).collect()
-    changed = learned[0][1].none != Attention.fresh(len(learned[0][1].none)).none
+    changed = learned[0].none != Attention.fresh(len(learned[0].none)).none
     ids = {i: np.frombuffer(encoder(tokenizer_file).encode(w), "<u4") for i, w in enumerate(words)}
     assert {r.doc_id: bool(changed[ids[r.doc_id]].all()) for r in found} == {r.doc_id: not r.held_out for r in found}
+
+
+def test_prior_is_the_same_with_pairs_listed_later():
+    texts, whole, _ = model()
+    pairs, counts = np.unique(np.concatenate([np.append(1, t[:-1]).astype(np.int64) << 32 | t for t in texts]), return_counts=True)
+    singles, followers = (np.bincount(p, w, TOKENS) for p, w in ((pairs >> 32, counts), (pairs >> 32, None)))
+    x, y = np.divmod(np.arange(TOKENS * TOKENS), TOKENS)
+    some = np.arange(len(pairs)) % 3 == 0
+    assert Prior.from_counts(pairs[some], counts[some], singles, followers).also(pairs[~some], counts[~some])(x, y) == pytest.approx(whole(x, y))
+
+
+def test_rare_pairs_are_joined(spark, tokenizer_file):
+    words = "river stone cloud paper music green winter summer garden window".split()
+    rows = [(i, " ".join(words[(i + k) % 10] for k in range(10))) for i in range(60)] + [(None, "river stone"), (None, "river stone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    whole, few = (sorted((r.doc_id or -1, r.score) for r in text_scores(docs, tokenizer_path=tokenizer_file, pairs_in_memory=n).collect()) for n in (1000, 3))
+    # Training depends a little on the order of texts; without the pairs' counts scores would be lower by several units.
+    assert [s for _, s in few] == pytest.approx([s for _, s in whole], abs=0.3)
