@@ -14,12 +14,13 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Published licence notices and texts, by SPDX identifier.
+#: Published licence notices, by SPDX identifier.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -42,9 +43,33 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
 )
+#: Licences that share most of their text with another one, and what they add to it.
+ADDED = (
+    ("AGPL-3.0", "GPL-3.0", "GNU Affero General Public License. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network (if your version supports such interaction) an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a network server at no charge, through some standard or customary means of facilitating copying of software."),
+    ("CC-BY-NC-4.0", "CC-BY-4.0", "Attribution-NonCommercial 4.0 International. NonCommercial means not primarily intended for or directed towards commercial advantage or monetary compensation."),
+    ("CC-BY-ND-4.0", "CC-BY-4.0", "Attribution-NoDerivatives 4.0 International. Creative Commons Attribution-NoDerivatives 4.0 International Public License."),
+)
+
+
+def _whole_texts() -> tuple[tuple[str, str], ...]:
+    """The files of ``license_texts``, also from a zipped package; what follows ``_`` in a name tells versions apart."""
+    files = sorted((f for f in resources.files("selleratlas.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    texts = [(f.name.removesuffix(".txt").partition("_")[0], f.read_text(encoding="utf-8")) for f in files]
+    return (*texts, *((name, f"{dict(texts)[base]}\n{more}") for name, base, more in ADDED))
+
+
+TEXTS = _whole_texts()
 WORD = re.compile(r"[^\W_]+")
-PARAGRAPH = re.compile(r"\n[^\S\n]*\n")
+#: A line without words, such as an empty one of a comment, ends a paragraph.
+PARAGRAPH = re.compile(r"\n(?:[^\w\n]|_)*\n")
 MATCHES = "doc_id long, licenses array<struct<license: string, dice: double, start: long, end: long>>"
 
 
@@ -54,7 +79,7 @@ def word_pairs(text: str) -> set[tuple[str, str]]:
 
 
 class LicenseMatcher:
-    def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.8):
+    def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES + TEXTS, threshold: float = 0.8):
         self.threshold = threshold
         self.templates = sorted(((name, pairs) for name, text in templates if (pairs := word_pairs(text))), key=lambda t: len(t[1]))
         self.sizes = [len(pairs) for _, pairs in self.templates]
@@ -97,7 +122,7 @@ class LicenseMatcher:
         return sorted(found, key=lambda m: (m[2], m[3]))
 
 
-def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES + TEXTS, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``licenses`` (license, dice, start, end) for every row of ``docs`` (``doc_id``, ``text``)."""
     matches = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
 

@@ -1,6 +1,6 @@
 import pytest
 
-from selleratlas.llm.license_scan import TEMPLATES, LicenseMatcher, find_licenses, word_pairs
+from selleratlas.llm.license_scan import TEMPLATES, TEXTS, LicenseMatcher, find_licenses, word_pairs
 
 
 def brute_force(text):
@@ -30,3 +30,20 @@ def test_odd_rows(spark):
     rows = [(1, None, 1), (None, "", 1), (2, "w " * 50_000, 1), (2, "Licensed under CC BY-NC 4.0.", 1)]
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string, licenses int")).collect()
     assert sorted((r.doc_id or 0, [m.license for m in r.licenses]) for r in found) == [(0, []), (1, []), (2, []), (2, ["CC-BY-NC-4.0"])]
+
+
+@pytest.mark.parametrize("name, text", TEXTS)
+def test_whole_texts_without_paragraphs(name, text):
+    assert [m[0] for m in LicenseMatcher().scan(" ".join(text.split()))] == [name]
+
+
+def test_whole_text_in_a_comment():
+    text = dict(TEXTS)["MIT"].strip()
+    comment = "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.split("\n")) + " */\nint main;"
+    assert {m[0] for m in LicenseMatcher().scan(comment)} == {"MIT"}
+
+
+@pytest.mark.parametrize("name, kind", [("GPL-3.0", "GNU"), ("AGPL-3.0", "GNU Affero"), ("LGPL-3.0", "GNU Lesser")])
+def test_notices_of_related_licences_are_told_apart(name, kind):
+    notices = [text.replace("GNU", kind) for other, text in TEMPLATES if other == "GPL-3.0"]
+    assert [LicenseMatcher().best(text) for text in notices] == [(1, name)] * 2
