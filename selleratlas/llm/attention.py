@@ -16,8 +16,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-BLOCK = 32
-CHUNK = 256
+BLOCK = 128
+CHUNK = 64
 DISCOUNT = 0.7
 
 

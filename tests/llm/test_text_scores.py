@@ -101,3 +101,12 @@ def test_rare_pairs_are_joined(spark, tokenizer_file):
     whole, few = (sorted((r.doc_id or -1, r.score) for r in text_scores(docs, tokenizer_path=tokenizer_file, pairs_in_memory=n).collect()) for n in (1000, 3))
     # Training depends a little on the order of texts; without the pairs' counts scores would be lower by several units.
     assert [s for _, s in few] == pytest.approx([s for _, s in whole], abs=0.3)
+
+
+def test_passages_repeated_far_back_are_copied():
+    tokens = np.random.default_rng(8).permutation(np.arange(2, 1000, dtype=np.uint32))
+    passage, between, other = tokens[:20], tokens[20:120], tokens[120:140]
+    none = np.zeros(0, np.int64)
+    texts = [np.concatenate([start, between, passage, [1]]).astype(np.uint32) for start in (passage, other)]
+    repeated, fresh = Attention.fresh(1000).scores(texts, 1, Prior.from_counts(none, none, np.zeros(1000)))
+    assert repeated > fresh + 10
