@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selleratlas.llm.chat_snapshots import format_chats
+from selleratlas.llm.lexical_search import best_documents
 from selleratlas.llm.license_scan import find_licenses
 from selleratlas.llm.mixture_raking import mixed_documents
+from selleratlas.llm.page_text import main_texts
 from selleratlas.llm.projection_dedup import near_copy_vectors
 from selleratlas.llm.quality_trees import quality_scores
 from selleratlas.llm.secret_scan import find_secrets
@@ -16,6 +18,7 @@ from selleratlas.llm.storage import table
 from selleratlas.llm.template_leaks import leaked_items
 from selleratlas.llm.text_scores import text_scores
 from selleratlas.llm.token_blocks import read_token_blocks, write_token_blocks
+from selleratlas.llm.whitening import whitened_vectors
 from selleratlas.session import shared_work_dir
 
 
@@ -74,3 +77,18 @@ def near_copy_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each text is under a model of the corpus, beside its word-frequency score."""
     return text_scores(table(spark, folder, "documents"))
+
+
+def searched_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item, best first."""
+    return best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates on the main components, each of unit variance."""
+    return whitened_vectors(table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what its site puts around it."""
+    return main_texts(table(spark, folder, "pages"))
