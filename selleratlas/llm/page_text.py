@@ -161,15 +161,16 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """``host`` and ``node`` of the style tree's text nodes whose importance is low. Takes parsed pages."""
-    seen = pages.dropDuplicates(["host", "content"])
+    texts = F.array_distinct(F.transform("blocks", lambda b: F.struct(b["node"].alias("node"), b["parent"].alias("parent"), F.xxhash64(b["text"]).alias("text"))))
+    # Hashes alone are shuffled, not the texts.
+    seen = pages.select("host", "content", "shapes", texts.alias("texts")).dropDuplicates(["host", "content"])
     taken = seen.select("host", F.explode("shapes").alias("s")).groupBy("host", "s.node", "s.shape").agg(F.count("*").alias("n"))
     nodes = taken.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("shared"))
     # An entropy to the base of the number of pages: 0 if all look alike, 1 if no two do.
     spread = F.when(F.col("pages") > 1, 1 - F.col("shared") / (F.col("pages") * F.ln("pages"))).otherwise(1.0)
     nodes = stored(nodes.select("host", "node", "pages", spread.alias("presentation")), "style-nodes")
 
-    texts = F.array_distinct(F.transform("blocks", lambda b: F.struct(b["node"].alias("node"), b["parent"].alias("parent"), F.xxhash64(b["text"]).alias("text"))))
-    used = seen.select("host", F.explode(texts).alias("t")).groupBy("host", "t.node", "t.parent", "t.text").agg(F.count("*").alias("n"))
+    used = seen.select("host", F.explode("texts").alias("t")).groupBy("host", "t.node", "t.parent", "t.text").agg(F.count("*").alias("n"))
     leaves = used.groupBy("host", "node", "parent").agg(F.avg(F.ln("n")).alias("repeated"))
     leaves = leaves.join(nodes.select("host", "node", "pages"), ["host", "node"]).where(F.col("pages") >= FEWEST_PAGES)
     above = nodes.select("host", F.col("node").alias("parent"), "presentation")
