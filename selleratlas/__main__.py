@@ -10,11 +10,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from selleratlas.plans import jobs
+from selleratlas.plans import jobs, monitoring
 from selleratlas.streaming import jobs as streaming
 
 # Query name -> job taking (spark, folder).
-QUERY_MODULES = (jobs, streaming)
+QUERY_MODULES = (jobs, monitoring, streaming)
 
 
 def _job(name: str):

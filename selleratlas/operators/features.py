@@ -51,13 +51,13 @@ def seller_order_pairs(lines: DataFrame, orders: DataFrame, reviews: DataFrame)
     )
 
 
-def _delivered_pair() -> Column:
+def delivered_pair() -> Column:
     return (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
 
 
 def seller_metrics(pairs: DataFrame) -> DataFrame:
     """All per-seller aggregates in one pass over the pairs, before imputation."""
-    delivered = _delivered_pair()
+    delivered = delivered_pair()
     delivery = floor_days("order_purchase_timestamp", "order_delivered_customer_date")
     delay = floor_days("order_estimated_delivery_date", "order_delivered_customer_date")
     return pairs.groupBy("seller_id").agg(
@@ -132,7 +132,7 @@ def seller_delivery_metrics(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Mean whole days to delivery and past the promise, over delivered pairs with a date."""
     pairs = lines.select("seller_id", "order_id").distinct()
     facts = orders.select("order_id", *ORDER_FACTS)
-    delivered = _delivered_pair()
+    delivered = delivered_pair()
     return pairs.join(facts, "order_id", "left").groupBy("seller_id").agg(
         F.count_if(delivered).cast("bigint").alias("n_delivered_orders"),
         F.avg(F.when(delivered, floor_days("order_purchase_timestamp", "order_delivered_customer_date"))).alias("avg_delivery_days"),
@@ -140,24 +140,34 @@ def seller_delivery_metrics(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def impute_medians(metrics: DataFrame) -> DataFrame:
-    """Fill missing delivery, delay and review-rate values with the median over all sellers.
+IMPUTED = ("avg_delivery_days", "avg_delay_days", "neg_review_rate")
+
+
+def feature_medians(metrics: DataFrame) -> dict[str, float | None]:
+    """Exact interpolated median of each feature that can be missing, over all sellers given."""
+    med = median_columns(metrics, IMPUTED).collect()
+    return {c: (med[0][f"median_{c}"] if med else None) for c in IMPUTED}
+
+
+def fill_missing(metrics: DataFrame, medians: dict[str, float | None]) -> DataFrame:
+    """Fill missing delivery, delay and review-rate values, and flag the sellers.
 
-    Medians are exact and interpolated, computed before any eligibility split.
     The delivery flag tests only ``avg_delivery_days``, so a missing delay is
     filled without being flagged.
     """
-    cols = ["avg_delivery_days", "avg_delay_days", "neg_review_rate"]
-    med = median_columns(metrics, cols).collect()
-    values = {c: (med[0][f"median_{c}"] if med else None) for c in cols}
     out = metrics.withColumn("delivery_data_imputed", F.col("avg_delivery_days").isNull()).withColumn(
         "review_data_imputed", F.col("neg_review_rate").isNull()
     )
-    for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(values[c]).cast("double")))
+    for c in IMPUTED:
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(medians[c]).cast("double")))
     return out
 
 
+def impute_medians(metrics: DataFrame) -> DataFrame:
+    """Fill missing values with the median over all sellers, taken before any eligibility split."""
+    return fill_missing(metrics, feature_medians(metrics))
+
+
 def add_log_features(df: DataFrame) -> DataFrame:
     """log(1 + x) of revenue and order count, taming their long right tails."""
     return df.withColumn("log_revenue", F.log1p(F.col("total_revenue").cast("double"))).withColumn(

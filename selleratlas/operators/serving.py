@@ -7,6 +7,9 @@ DataFrame operators, so they run on the full table where it lives.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -158,13 +161,18 @@ def short_id(col: Column) -> Column:
     return F.when(F.length(col) > 15, F.concat(F.substring(col, 1, 10), F.lit("…"), F.substring(col, -4, 4))).otherwise(col)
 
 
-def revenue_label(col: Column) -> Column:
-    v = col.cast("double")
-    return (
-        F.when(F.abs(v) >= 1e6, F.format_string("R$ %.1fM", v / 1e6))
-        .when(F.abs(v) >= 1e3, F.format_string("R$ %.1fK", v / 1e3))
-        .otherwise(F.format_string("R$ %.0f", v))
-    )
+def compact_revenue(value: float) -> str:
+    """Thousands and millions with one decimal place, smaller amounts whole."""
+    if abs(value) >= 1e6:
+        return f"R$ {value / 1e6:.1f}M"
+    return f"R$ {value / 1e3:.1f}K" if abs(value) >= 1e3 else f"R$ {value:.0f}"
+
+
+def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        rows["revenue_label"] = [None if pd.isna(v) else compact_revenue(v) for v in rows["revenue_label"]]
+        rows["health"] = [None if pd.isna(v) else round(v) for v in rows["health"]]
+        yield rows.astype({"revenue_label": object, "health": "Int32"})
 
 
 def top_sellers(sellers: DataFrame, n: int = 150) -> DataFrame:
@@ -172,11 +180,13 @@ def top_sellers(sellers: DataFrame, n: int = 150) -> DataFrame:
     top = sellers.orderBy(F.col("health_score").desc_nulls_last(), F.col("seller_id")).limit(n)
     # At most n rows after the top-k: numbering them in one window is bounded.
     w = Window.orderBy(F.col("health_score").desc_nulls_last(), F.col("seller_id"))
-    return top.select(
+    top = top.select(
         F.row_number().over(w).cast("int").alias("rank"), "seller_id", short_id(F.col("seller_id")).alias("short_id"),
         "seller_state", "segment_name", F.col("frequency").cast("bigint").alias("orders"),
-        revenue_label(F.col("total_revenue")).alias("revenue_label"), F.round("health_score", 0).cast("int").alias("health"),
+        F.col("total_revenue").cast("double").alias("revenue_label"), F.col("health_score").alias("health"),
     )
+    # Spark's own functions round a double's decimal text; Python rounds its exact value, halves to even.
+    return top.mapInPandas(_labelled, "rank int, seller_id string, short_id string, seller_state string, segment_name string, orders bigint, revenue_label string, health int")
 
 
 CARD_COLUMNS = [

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from selleratlas.operators import quality as qa
 from selleratlas.plans.context import SellerBase
 from selleratlas.sources.artifacts import ArtifactStore
-from selleratlas.sources.tables import SCHEMAS, TABLE_NAMES, load_tables
+from selleratlas.sources.tables import SCHEMAS, TABLE_NAMES, PublishedTables, Tables, load_tables
 from selleratlas.session import materialize
 
 ARTIFACTS = ["quality_report", "seller_order_pairs", "seller_features", "sellers_segmented", "segment_report", "model_diagnostics"]
@@ -87,13 +87,14 @@ def model_diagnostics(b: SellerBase) -> DataFrame:
     )
 
 
-def run_build(spark: SparkSession, base_dir: str, store: ArtifactStore, stop_after: int | None = None) -> str:
+def run_build(spark: SparkSession, base_dir: str | None, store: ArtifactStore, stop_after: int | None = None, tables: Tables | None = None) -> str:
     """Build every artifact under a fresh run and publish it; returns the run id.
 
+    Reads ``tables`` if given, else those in ``base_dir``.
     ``stop_after`` stops the build (raising ``BuildStopped``) after that many
     artifacts, leaving an unpublished run, as an operator would after a crash.
     """
-    b = SellerBase(spark, base_dir)
+    b = SellerBase(spark, base_dir, tables=tables)
     run = store.new_run()
     steps = [
         ("quality_report", lambda: qa.integrity_report(b.orders, b.lines, b.reviews)),
@@ -180,3 +181,10 @@ def ingest(spark: SparkSession, base_dir: str, store: ArtifactStore, fmt: str =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def build_from_csv(spark: SparkSession, csv_dir: str, store: ArtifactStore) -> DataFrame:
+    """From nine CSV files to the segmented sellers: publish typed tables, then build from those alone."""
+    ingest(spark, csv_dir, store, "csv")
+    run = run_build(spark, None, store, tables=PublishedTables(store))
+    return store.read("sellers_segmented", SEGMENTED_SCHEMA, run)

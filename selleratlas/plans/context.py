@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from selleratlas.operators import clustering as cl
 from selleratlas.operators import features as fe
@@ -40,10 +41,10 @@ class SellerBase:
         self._sellers = sellers
 
     @classmethod
-    def published(cls, store: ArtifactStore, settings: Settings = DEFAULTS) -> "SellerBase":
-        """The sellers of the latest published build: nothing is fitted again."""
-        base = cls(store.spark, settings=settings)
-        base.segmented = base.scored = base.features = store.read("sellers_segmented")
+    def of_features(cls, features: DataFrame, settings: Settings = DEFAULTS) -> "SellerBase":
+        """Models over a given feature table."""
+        base = cls(features.sparkSession, settings=settings)
+        base.features = features
         return base
 
     # ---- inputs -------------------------------------------------------
@@ -192,6 +193,14 @@ class SellerBase:
         cols = [c for c in self.scored.columns] + ["cluster", "pc1", "pc2", "dbscan_label", "dbscan_is_noise", "segment_key", "segment_name"]
         return out.select(*cols).transform(materialize)
 
+    @cached_property
+    def segment_keys(self) -> DataFrame:
+        """``seller_id`` and ``segment_key`` of every seller."""
+        named = self.labels.select("seller_id", "cluster").join(F.broadcast(self.names), "cluster").select("seller_id", "segment_key")  # five names
+        return self.features.select("seller_id").join(named, "seller_id", "left").select(
+            "seller_id", F.coalesce("segment_key", F.lit(sg.LOW_DATA_KEY)).alias("segment_key")
+        )
+
     @cached_property
     def density(self):
         from selleratlas.operators import density as de
@@ -201,3 +210,23 @@ class SellerBase:
     @cached_property
     def density_labels(self) -> DataFrame:
         return self.density.labels_at(1.0).select("seller_id", F.col("label").alias("dbscan_label"))
+
+
+BOUNDS_SCHEMA = "health_score_bounds array<struct<feature: string, lo: double, hi: double>>"
+
+
+class PublishedSellers(SellerBase):
+    """The sellers of one published build. Nothing is fitted again: what the build didn't store is an error."""
+
+    def __init__(self, store: ArtifactStore, settings: Settings = DEFAULTS, run_id: str | None = None):
+        super().__init__(store.spark, settings=settings)
+        self.store, self.run_id = store, run_id or store.latest_run(with_artifact="sellers_segmented")
+        self.segmented = self.scored = self.features = store.read("sellers_segmented", run_id=self.run_id)
+
+    @cached_property
+    def bounds(self) -> dict:
+        stored = self.store.read("model_diagnostics", T._parse_datatype_string(BOUNDS_SCHEMA), self.run_id)
+        return he.collect_bounds(stored.select(F.inline("health_score_bounds")))
+
+    def snapshot(self, days_back: int) -> SellerBase:
+        raise ValueError("a published build holds one snapshot; earlier ones need the raw tables")

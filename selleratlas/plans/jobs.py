@@ -15,7 +15,8 @@ from selleratlas.functions.positions import with_global_position
 from selleratlas.operators import features as fe
 from selleratlas.operators import health as he
 from selleratlas.operators import quality as qa
-from selleratlas.plans.context import SellerBase
+from selleratlas.plans import views
+from selleratlas.plans.context import PublishedSellers, SellerBase
 from selleratlas.sources.tables import load_tables
 from selleratlas.session import materialize
 
@@ -414,103 +415,61 @@ def segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _segmented(spark: SparkSession, base_dir: str, density: bool = False) -> SellerBase:
     """The sellers of a published build if ``base_dir`` is one, else of the raw tables there."""
-    from selleratlas.session import exists
     from selleratlas.sources.artifacts import ArtifactStore
 
-    if exists(spark, f"{base_dir.rstrip('/')}/commits"):
-        return SellerBase.published(ArtifactStore(spark, base_dir))
+    store = ArtifactStore(spark, base_dir)
+    if store.is_published() and store.holds("sellers_segmented"):
+        return PublishedSellers(store)
     return SellerBase(spark, base_dir, with_density=density)
 
 
 def overview_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    from selleratlas.operators import serving as sv
-
-    return sv.overview_kpis(_segmented(spark, base_dir).scored)
+    return views.overview_kpis(_segmented(spark, base_dir))
 
 
 def segment_shares(spark: SparkSession, base_dir: str) -> DataFrame:
-    from selleratlas.operators import serving as sv
-
-    return sv.segment_shares(_segmented(spark, base_dir).segmented)
+    return views.segment_shares(_segmented(spark, base_dir))
 
 
 def segment_projection(spark: SparkSession, base_dir: str) -> DataFrame:
-    from selleratlas.operators import serving as sv
-
-    return sv.segment_projection(_segmented(spark, base_dir).segmented)
+    return views.segment_projection(_segmented(spark, base_dir))
 
 
 def segment_vs_market(spark: SparkSession, base_dir: str) -> DataFrame:
-    from selleratlas.operators import serving as sv
-
-    b = _segmented(spark, base_dir)
-    return sv.segment_vs_market(b.segmented, b.bounds)
+    return views.segment_vs_market(_segmented(spark, base_dir))
 
 
 def segment_health_spread(spark: SparkSession, base_dir: str) -> DataFrame:
-    from selleratlas.operators import serving as sv
-
-    return sv.segment_health_spread(_segmented(spark, base_dir).segmented)
+    return views.segment_health_spread(_segmented(spark, base_dir))
 
 
 def low_health_tail(spark: SparkSession, base_dir: str) -> DataFrame:
-    from selleratlas.operators import serving as sv
-
-    b = _segmented(spark, base_dir)
-    return sv.low_health_tail(b.segmented, b.settings.low_health_cutoff)
+    return views.low_health_tail(_segmented(spark, base_dir))
 
 
 def segment_list(spark: SparkSession, base_dir: str) -> DataFrame:
-    from selleratlas.operators import serving as sv
-
-    return sv.segment_list(_segmented(spark, base_dir).segmented)
+    return views.segment_list(_segmented(spark, base_dir))
 
 
-def seller_search(spark: SparkSession, base_dir: str, text: str = "aq", segment: str | None = None) -> DataFrame:
-    from selleratlas.operators import serving as sv
-
-    # Segments need a fitted model; without a segment filter the scored sellers are enough.
-    b = _segmented(spark, base_dir)
-    out = sv.seller_search(b.scored if segment is None else b.segmented, text, segment)
-    return out.select("seller_id", "seller_state", "health_score", "n_matches", "is_fallback")
+def seller_search(spark: SparkSession, base_dir: str, text: str = views.SEARCH, segment: str | None = None) -> DataFrame:
+    return views.seller_search(_segmented(spark, base_dir), text, segment)
 
 
 def top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
-    from selleratlas.operators import serving as sv
-
-    b = _segmented(spark, base_dir)
-    return sv.top_sellers(b.segmented, b.settings.top_n)
+    return views.top_sellers(_segmented(spark, base_dir))
 
 
 def seller_card(spark: SparkSession, base_dir: str, seller: str | None = None) -> DataFrame:
-    from selleratlas.operators import segments as sg
-    from selleratlas.operators import serving as sv
-
-    return sv.seller_card(_segmented(spark, base_dir).segmented, sg.segment_dimension(spark), seller)
+    return views.seller_card(_segmented(spark, base_dir), seller)
 
 
 def seller_vs_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    from selleratlas.operators import serving as sv
+    return views.seller_vs_segment(_segmented(spark, base_dir))
 
-    b = _segmented(spark, base_dir)
-    return sv.seller_vs_segment(b.segmented, b.bounds)
 
-
-def seller_lookup(spark: SparkSession, base_dir: str, text: str = "aq", segment: str | None = None) -> DataFrame:
+def seller_lookup(spark: SparkSession, base_dir: str, text: str = views.SEARCH, segment: str | None = None) -> DataFrame:
     """The lookup flow: search, then the top matches by health, each with its card against its segment."""
-    from selleratlas.operators import segments as sg
-    from selleratlas.operators import serving as sv
-
-    b = _segmented(spark, base_dir)
-    found = sv.seller_search(b.segmented, text, segment)
-    top = sv.top_sellers(b.segmented.join(found.select("seller_id", "n_matches", "is_fallback"), "seller_id"), b.settings.top_n)
-    ranked = F.broadcast(top.select("seller_id", "rank"))  # top_n rows at most
-    card = sv.seller_cards(b.segmented.join(ranked, "seller_id", "left_semi"), sg.segment_dimension(spark))
-    axes = sv.seller_vs_segment(b.segmented, b.bounds).join(ranked, "seller_id")
-    meta = found.select("seller_id", "n_matches", "is_fallback")
-    return card.join(axes, "seller_id", "left").join(meta, "seller_id").select(
-        "rank", "seller_id", "segment_key", "action_tag", "health_score", "health_tier", "axis", "value", "peer", "n_matches", "is_fallback"
-    )
+    return views.seller_lookup(_segmented(spark, base_dir), text, segment)
 
 
 def dbscan_outlier_queue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -543,6 +502,15 @@ def raw_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     return bd.ingest(spark, base_dir, _store(spark, "ingest", out_dir))
 
 
+def serve_published_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build once, then write every dashboard view from the published artifacts alone."""
+    from selleratlas.plans import build as bd
+
+    store = _store(spark, "build", out_dir)
+    run = bd.run_build(spark, base_dir, store)
+    return views.write_views(store, run)
+
+
 def artifact_readback(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     from selleratlas.plans import build as bd
 

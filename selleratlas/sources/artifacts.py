@@ -63,10 +63,21 @@ class ArtifactStore:
             raise ArtifactMissing(f"no committed run under {self.root}")
         return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/*")
 
-    def latest_run(self) -> str:
-        row = self.commits().agg(F.max("run_id").alias("r")).first()
+    def is_published(self) -> bool:
+        return exists(self.spark, f"{self.root}/commits")
+
+    def holds(self, name: str) -> bool:
+        """Whether any committed run has the artifact."""
+        return not self.commits().where(F.exists("artifacts", lambda a: a["name"] == name)).isEmpty()
+
+    def latest_run(self, with_artifact: str | None = None) -> str:
+        """The latest committed run, or the latest that holds a given artifact."""
+        runs = self.commits()
+        if with_artifact is not None:
+            runs = runs.where(F.exists("artifacts", lambda a: a["name"] == with_artifact))
+        row = runs.agg(F.max("run_id").alias("r")).first()
         if row is None or row["r"] is None:
-            raise ArtifactMissing(f"no committed run under {self.root}")
+            raise ArtifactMissing(f"no committed run{f' with {with_artifact!r}' if with_artifact else ''} under {self.root}")
         return row["r"]
 
     def read(self, name: str, schema: T.StructType | None = None, run_id: str | None = None) -> DataFrame:

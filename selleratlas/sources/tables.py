@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from selleratlas.sources.artifacts import ArtifactStore
+
 S, I, TS, D, M = T.StringType(), T.IntegerType(), T.TimestampNTZType(), T.DoubleType(), T.DecimalType(18, 2)
 
 
@@ -55,6 +57,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+#: Tables of ids and numbers, whose CSV fields hold no line breaks: their files can be split between tasks.
+ONE_LINE_TABLES = frozenset(("shop_orders", "order_lines", "order_payments"))
+#: Stands for a quoted empty text while CSV is read, so that it differs from a missing one.
+EMPTY_TEXT = "\x00empty"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -80,8 +86,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        # Free-text review comments may hold quoted line breaks.
-        raw = spark.read.csv(path, header=True, escape='"', multiLine=(name == "order_reviews"), inferSchema=False)
+        raw = spark.read.csv(path, header=True, escape='"', emptyValue=EMPTY_TEXT, multiLine=name not in ONE_LINE_TABLES, inferSchema=False)
+        raw = raw.select(*[F.when(F.col(f"`{c}`") != EMPTY_TEXT, F.col(f"`{c}`")).when(F.col(f"`{c}`") == EMPTY_TEXT, F.lit("")).alias(c) for c in raw.columns])
     elif fmt == "json":
         raw = spark.read.schema(schema).json(path)
     else:
@@ -122,5 +128,20 @@ class Tables:
         return self["geolocation"]
 
 
+class PublishedTables(Tables):
+    """The typed tables that an ingest published in an artifact store."""
+
+    def __init__(self, store: ArtifactStore):
+        super().__init__(store.spark, store.root)
+        self.store, self.run = store, store.latest_run(with_artifact="raw_shop_orders")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = self.store.read(f"raw_{name}", SCHEMAS[name], self.run)
+        return self._cache[name]
+
+
 def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Tables:
-    return Tables(spark, base_dir, fmt)
+    """The tables in a folder of raw files, or those that an ingest published there."""
+    store = ArtifactStore(spark, base_dir)
+    return PublishedTables(store) if store.is_published() else Tables(spark, base_dir, fmt)
