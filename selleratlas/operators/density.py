@@ -2,39 +2,60 @@
 
 DBSCAN is a stress test of the K-Means segments, not the delivered model. A
 point is core when at least ``min_samples`` points (itself included) lie
-within ``eps``; core points closer than eps are connected, each connected
-group is a cluster numbered by its smallest core seller id, and a non-core
-point within eps of a core point joins the lowest such cluster. Everything
-else is noise (-1).
-
-Neighbour counts, a spanning forest of close core pairs and border labels
-come from block-pair passes; clusters come from distributed min-label
-propagation over the forest, checkpointed every round.
+within ``eps``, that is, when its k-distance is at most eps. Core points closer
+than eps are connected, each connected group is a cluster numbered by its
+smallest core seller id, and a non-core point within eps of a core point joins
+the lowest such cluster. Everything else is noise (-1).
+
+A crowd has far more close pairs than points. So core points are first merged
+into cells whose members all lie within eps of each other, cells are linked
+through one member each, and only where different groups still come near each
+other are single points compared. Non-core points have few neighbours by
+definition and are compared one by one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from selleratlas.functions.columns import round_half_up
 from selleratlas.functions.positions import with_global_position
-from selleratlas.operators import distances as dist
+from selleratlas.operators.distances import components_of, distance_chunks
+from selleratlas.operators.neighbours import NeighbourSearch, Points, no_name
 from selleratlas.settings import DEFAULTS, Settings
 from selleratlas.session import materialize
 
 
-def k_distance(z: DataFrame, cols: Sequence[str], k: int, n: int | None = None) -> DataFrame:
-    """``(position, distance, seller_id)``: sorted distance to the k-th nearest point, self first."""
-    n = z.count() if n is None else n
+def seller_distances(search: NeighbourSearch, spots: DataFrame, value: str) -> DataFrame:
+    """``seller_id`` with the ``value`` of its spot."""
+    return search.points.join(spots.select("x", value), "x").select("seller_id", value)
+
+
+def distance_curve(distances: DataFrame) -> DataFrame:
+    """``(position, distance, seller_id)`` from ``seller_id`` and ``d``, ascending."""
+    ranked = with_global_position(distances, [F.col("d"), F.col("seller_id")], "position")
+    return ranked.select("position", F.col("d").alias("distance"), "seller_id")
+
+
+def _k_distances(z: DataFrame, cols: Sequence[str], k: int, **search_options) -> tuple[NeighbourSearch, DataFrame, DataFrame]:
+    """The search, its spots with their k-distance, and the curve over all sellers."""
+    n = z.count()
     if n < k:
         raise ValueError(f"k-distance needs at least {k} points, got {n}")
-    kd = dist.k_smallest_distances(z, cols, k, n)
-    ranked = with_global_position(kd, [F.col("d"), F.col("seller_id")], "position")
-    return ranked.select("position", F.col("d").alias("distance"), "seller_id")
+    search = NeighbourSearch(z, cols, **search_options)
+    spots = search.k_distances(k)
+    return search, spots, distance_curve(seller_distances(search, spots, "d"))
+
+
+def k_distance(z: DataFrame, cols: Sequence[str], k: int, **search_options) -> DataFrame:
+    """``(position, distance, seller_id)``: sorted distance to the k-th nearest point, self first."""
+    return _k_distances(z, cols, k, **search_options)[2]
 
 
 def knee(curve: DataFrame) -> DataFrame:
@@ -52,30 +73,108 @@ def knee(curve: DataFrame) -> DataFrame:
 
 
 def connected_min_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(e, node, label)``: the smallest node id in each node's component, per graph ``e``.
+    """``(node, label)``: the smallest node id in each node's component.
 
     Min-label propagation along edges plus pointer jumping (a node adopts its
     label's label), checkpointed each round; fails if it does not settle.
     """
-    und = edges.select("e", "src", "dst").unionByName(edges.select("e", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.transform(materialize)
-    labels = nodes.select("e", "node", F.col("node").alias("label")).transform(materialize)
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().transform(materialize)
+    labels = nodes.select("node", F.col("node").alias("label"))
+    if both.isEmpty():
+        return labels
+    labels = labels.transform(materialize)
     for _ in range(max_rounds):
-        prop = und.join(labels.select("e", F.col("node").alias("src"), F.col("label").alias("lab")), ["e", "src"]).groupBy(
-            "e", F.col("dst").alias("node")
-        ).agg(F.min("lab").alias("lab"))
-        step = labels.join(prop, ["e", "node"], "left").select("e", "node", F.least("label", F.coalesce("lab", "label")).alias("label"))
-        hop = step.alias("a").join(
-            step.select("e", F.col("node").alias("label"), F.col("label").alias("l2")), ["e", "label"], "left"
-        ).select("e", "node", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        hop = hop.transform(materialize)
-        changed = hop.join(labels.withColumnRenamed("label", "old"), ["e", "node"]).where(F.col("label") != F.col("old")).count()
-        labels = hop
-        if changed == 0:
+        offered = both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("lab")), "src").groupBy(F.col("dst").alias("node")).agg(F.min("lab").alias("lab"))
+        step = labels.join(offered, "node", "left").select("node", F.col("label").alias("old"), F.least("label", F.coalesce("lab", "label")).alias("label"))
+        hop = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left")
+        hop = hop.select("node", "old", F.least("label", F.coalesce("l2", "label")).alias("label")).transform(materialize)
+        labels = hop.drop("old")
+        if hop.where(F.col("label") != F.col("old")).isEmpty():
             return labels
     raise RuntimeError("connected components did not converge")
 
 
+def _near_pairs(a: Points, b: Points, eps: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs within the radius of their layer."""
+    radius = eps[a.layer[0]]
+    found = [(i + at, j) for at, d in distance_chunks(a.x, b.x) for i, j in [np.nonzero(d <= radius)]]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _core_groups(search: NeighbourSearch, core: DataFrame, eps: Sequence[float]) -> DataFrame:
+    """``core`` spots with ``name``, the smallest id that links within eps reach."""
+    # All points of a cell are within eps; at radius 0 each spot is its own cell.
+    side = F.col("eps") / math.sqrt(len(search.cols)) * (1 - 1e-9)
+    core = core.withColumn("cell", F.transform("x", lambda v: F.when(F.col("eps") > 0, F.floor(F.try_divide(v, side)).cast("double")).otherwise(v)))
+    cells = core.groupBy("layer", "eps", "cell").agg(F.min(F.struct("id", "x", "leaf")).alias("first"))
+    cells = cells.select("layer", "eps", "cell", "first.*", F.lit(1).cast("bigint").alias("number"), no_name()).transform(materialize)
+
+    def stars(residents: Points, visitors: Points) -> dict:
+        """Links from each group of near cells to one of them."""
+        i, j = _near_pairs(visitors, residents, eps)
+        ids = np.concatenate([visitors.id, residents.id])
+        roots = components_of(len(ids), i, j + len(visitors.id))
+        far = ids != ids[roots]
+        return {"src": ids[far], "dst": ids[roots][far]}
+
+    links = search.meet(cells, search.visits(cells, F.col("eps")), stars, "src string, dst string")
+    groups = connected_min_labels(links, cells.select(F.col("id").alias("node")))
+    named = cells.select("layer", "cell", F.col("id").alias("node")).join(groups, "node").select("layer", "cell", F.col("label").alias("name"))
+    core = core.drop("name").join(named, ["layer", "cell"]).drop("cell").transform(materialize)
+
+    def unions(residents: Points, visitors: Points) -> dict:
+        i, j = _near_pairs(visitors, residents, eps)
+        pairs = {(a, b) for a, b in zip(visitors.name[i], residents.name[j]) if a != b}
+        return {"src": [a for a, _ in pairs], "dst": [b for _, b in pairs]}
+
+    # Leaves that hold one group only aren't visited by it: inside a large cluster nothing is compared again.
+    links = search.meet(core, search.visits(core, F.col("eps"), _names_by_leaf(core)), unions, "src string, dst string").distinct().transform(materialize)
+    ends = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    joined = connected_min_labels(links, ends).withColumnRenamed("node", "name")
+    return core.join(joined, "name", "left").withColumn("name", F.coalesce("label", "name")).drop("label")
+
+
+def _names_by_leaf(core: DataFrame) -> dict[tuple[int, int], str]:
+    """The one group of each leaf with core points, or an empty text if there are several."""
+    names = core.groupBy("layer", "leaf").agg(F.when(F.min("name") == F.max("name"), F.min("name")).otherwise("").alias("name"))
+    return {(r["layer"], r["leaf"]): r["name"] for r in names.collect()}
+
+
+def spot_labels(search: NeighbourSearch, spots: DataFrame, eps: Sequence[float]) -> DataFrame:
+    """``e``, ``x`` and ``label`` of each of the ``spots`` (with ``d``, their k-distance) at every radius ``eps[e]``."""
+    eps = [float(radius) for radius in eps]
+    radii = F.explode(F.array(*[F.struct(F.lit(e).alias("layer"), F.lit(radius).alias("eps")) for e, radius in enumerate(eps)])).alias("at")
+    # A layer for each radius; its number before the id keeps their groups apart.
+    spots = spots.drop("layer").select("*", radii).select("at.*", "leaf", "x", "number", "name", "d", F.format_string("%04d %s", "at.layer", "id").alias("id"))
+    core = _core_groups(search, spots.where(F.col("d") <= F.col("eps")), eps)
+    order = with_global_position(core.select("layer", "name").distinct(), [F.col("name")], "place").transform(materialize)
+    first = order.groupBy("layer").agg(F.min("place").alias("first"))
+    order = order.join(F.broadcast(first), "layer").select("name", (F.col("place") - F.col("first")).alias("cluster"))  # a row per radius
+    core = core.drop("number").join(order, "name").withColumn("number", F.col("cluster")).transform(materialize)
+
+    def lowest(residents: Points, visitors: Points) -> dict:
+        i, j = _near_pairs(visitors, residents, eps)
+        best = np.full(len(visitors.id), np.iinfo(np.int64).max)
+        np.minimum.at(best, i, residents.number[j])
+        hit = best < np.iinfo(np.int64).max
+        return {"id": visitors.id[hit], "label": best[hit]}
+
+    rest = spots.where(F.col("d") > F.col("eps"))
+    met = search.meet(core, search.visits(rest, F.col("eps"), _names_by_leaf(core)), lowest, "id string, label bigint")
+    border = rest.join(met.groupBy("id").agg(F.min("label").alias("label")), "id", "left").select("layer", "x", F.coalesce("label", F.lit(-1)).alias("label"))
+    return core.select("layer", "x", F.col("cluster").alias("label")).unionByName(border).withColumnRenamed("layer", "e").transform(materialize)
+
+
+def density_check(z: DataFrame, cols: Sequence[str], k: int, **search_options) -> DataFrame:
+    """``k_distance``, the knee radius ``eps``, ``is_core`` and ``label`` of every seller."""
+    search, spots, curve = _k_distances(z, cols, k, **search_options)
+    eps = knee(curve).first()["eps"]
+    both = spots.select("x", "d").join(spot_labels(search, spots, [eps]), "x").select("x", F.struct("d", "label").alias("found"))
+    return seller_distances(search, both, "found").select(
+        "seller_id", F.col("found.d").alias("k_distance"), F.lit(eps).alias("eps"), (F.col("found.d") <= eps).alias("is_core"), F.col("found.label").cast("int").alias("label")
+    )
+
+
 @dataclass
 class DensityResult:
     z: DataFrame
@@ -93,58 +192,24 @@ class DensityResult:
         )
 
 
-def dbscan(z: DataFrame, cols: Sequence[str], eps: Sequence[float], min_samples: int, n: int,
-           block_size: int = dist.BLOCK_SIZE) -> DataFrame:
-    """``(e, seller_id, label)`` for every radius ``eps[e]`` at once."""
-    eps = [float(r) for r in eps]
-    counts = dist.neighbour_counts(z, cols, eps, n, block_size)
-    core_cols = [f"core_{e}" for e in range(len(eps))]
-    pts = z.join(counts, "seller_id").select(
-        "seller_id", *cols, *[(F.col(f"c_{e}") >= min_samples).cast("int").alias(core_cols[e]) for e in range(len(eps))]
-    ).transform(materialize)
-    edges = dist.core_forest(pts, cols, eps, core_cols, n, block_size)
-    nodes = None
-    for e in range(len(eps)):
-        part = pts.where(F.col(core_cols[e]) == 1).select(F.lit(e).alias("e"), F.col("seller_id").alias("node"))
-        nodes = part if nodes is None else nodes.unionByName(part)
-    comps = connected_min_labels(edges, nodes)
-    # Clusters per radius are numbered by their smallest core id, with distributed positions.
-    ranked = with_global_position(comps.select("e", "label").distinct(), [F.col("e"), F.col("label")], "_p")
-    first = ranked.groupBy("e").agg(F.min("_p").alias("_p0"))
-    ids = ranked.join(F.broadcast(first), "e").select("e", "label", (F.col("_p") - F.col("_p0")).cast("bigint").alias("cluster"))
-    core_lab = comps.join(ids, ["e", "label"]).select("e", F.col("node").alias("seller_id"), "cluster")
-    wide = pts.select("seller_id", *cols)
-    for e in range(len(eps)):
-        wide = wide.join(
-            core_lab.where(F.col("e") == e).select("seller_id", F.col("cluster").alias(f"lab_{e}")), "seller_id", "left"
-        )
-    lab_cols = [f"lab_{e}" for e in range(len(eps))]
-    wide = wide.select("seller_id", *cols, *[F.coalesce(F.col(c), F.lit(-1)).cast("bigint").alias(c) for c in lab_cols]).transform(materialize)
-    top = F.greatest(*[F.col(c) for c in lab_cols]) if len(lab_cols) > 1 else F.col(lab_cols[0])
-    any_core = wide.where(top >= 0)
-    border = dist.nearest_core_label(pts.select("seller_id", *cols), any_core, cols, eps, lab_cols, n, block_size)
-    outs = []
-    for e in range(len(eps)):
-        own = wide.select("seller_id", F.col(lab_cols[e]).alias("core_label"))
-        b = border.where(F.col("e") == e).select("seller_id", F.col("label").alias("border_label"))
-        outs.append(own.join(b, "seller_id", "left").select(
-            F.lit(e).alias("e"), "seller_id",
-            F.when(F.col("core_label") >= 0, F.col("core_label")).otherwise(F.coalesce("border_label", F.lit(-1))).alias("label"),
-        ))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out.transform(materialize)
-
-
-def density_analysis(z: DataFrame, cols: Sequence[str], settings: Settings = DEFAULTS, multipliers: Sequence[float] | None = None) -> DensityResult:
-    n = z.count()
-    curve = k_distance(z, cols, settings.dbscan_min_samples, n)
-    kn = knee(curve).first()
-    mults = list(multipliers or settings.eps_multipliers)
-    eps = [m * kn["eps"] for m in mults]
-    labels = dbscan(z, cols, eps, settings.dbscan_min_samples, n)
-    return DensityResult(z, eps, mults, labels, settings.dbscan_min_samples, kn["eps"], n)
+def _labels_at(search: NeighbourSearch, spots: DataFrame, eps: Sequence[float]) -> DataFrame:
+    return search.points.join(spot_labels(search, spots, eps), "x").select("e", "seller_id", "label").transform(materialize)
+
+
+def dbscan(z: DataFrame, cols: Sequence[str], eps: Sequence[float], min_samples: int, **search_options) -> DataFrame:
+    """``(e, seller_id, label)`` for every radius ``eps[e]``."""
+    search = NeighbourSearch(z, cols, **search_options)
+    return _labels_at(search, search.k_distances(min_samples), eps)
+
+
+def density_analysis(z: DataFrame, cols: Sequence[str], settings: Settings = DEFAULTS, multipliers: Sequence[float] | None = None, **search_options) -> DensityResult:
+    """Labels at several multiples of the knee radius; all share one neighbour search."""
+    search, spots, curve = _k_distances(z, cols, settings.dbscan_min_samples, **search_options)
+    curve = curve.transform(materialize)
+    knee_eps, n = knee(curve).first()["eps"], curve.count()
+    multipliers = list(multipliers or settings.eps_multipliers)
+    eps = [m * knee_eps for m in multipliers]
+    return DensityResult(z, eps, multipliers, _labels_at(search, spots, eps), settings.dbscan_min_samples, knee_eps, n)
 
 
 def density_summary(res: DensityResult, cols: Sequence[str]) -> DataFrame:

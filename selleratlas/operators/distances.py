@@ -1,12 +1,10 @@
 """Exact pairwise-distance passes over blocks of points.
 
-Silhouette, k-nearest distances and density neighbourhoods all need every
-point's distances to every other point. Points are hashed into blocks of
-bounded size; each task takes one (block, block) pair, computes the distance
-sub-matrix in NumPy and emits only per-point summaries (sums per cluster,
-the m smallest distances, neighbour counts, a spanning forest of close core
-points). No row per point pair is ever materialised, and memory per task is
-bounded by the block size whatever the number of points.
+The exact silhouette needs every point's distances to every other point.
+Points are hashed into blocks of bounded size; each task takes one (block,
+block) pair, computes the distance sub-matrix in NumPy and emits only summed
+distances per point and cluster. No row per point pair is ever materialised,
+and memory per task is bounded by the block size whatever the number of points.
 
 Distances are always ``sqrt(sum((x - y) ** 2))`` evaluated the same way, so
 a radius taken from one pass compares exactly with distances of another.
@@ -51,40 +49,6 @@ def block_pairs(blocks_a: DataFrame, blocks_b: DataFrame, n_block: int, n_block_
     return a.join(b, "_b").repartition(max(1, min(n_pairs, 4 * a.sparkSession.sparkContext.defaultParallelism)))
 
 
-GRID_DIMS = 3
-
-
-def grid_table(points: DataFrame, cols: Sequence[str], payload: Sequence[str], cell: float, block_size: int = BLOCK_SIZE,
-               id_col: str = "seller_id") -> DataFrame:
-    """``(_c0.._cg, _sub, pts)``: points bucketed into grid cells of side ``cell`` on the first dimensions.
-
-    A crowded cell is split into hash sub-blocks of at most about
-    ``block_size`` points, so no block grows with the data.
-    """
-    g = min(GRID_DIMS, len(cols))
-    cells = [F.floor(F.col(c).cast("double") / F.lit(float(cell))).cast("bigint").alias(f"_c{i}") for i, c in enumerate(cols[:g])]
-    keyed = points.select(*cells, F.col(id_col), *[F.col(c) for c in cols], *[F.col(p) for p in payload])
-    ckeys = [f"_c{i}" for i in range(g)]
-    sizes = keyed.groupBy(*ckeys).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = keyed.join(sizes, ckeys).withColumn(
-        "_sub", F.pmod(F.xxhash64(id_col), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
-    )
-    fields = [F.col(id_col).alias("id")] + [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)]
-    fields += [F.col(p).alias(p) for p in payload]
-    return keyed.groupBy(*ckeys, "_sub").agg(F.collect_list(F.struct(*fields)).alias("pts"))
-
-
-def grid_pairs(blocks_a: DataFrame, blocks_b: DataFrame, g: int) -> DataFrame:
-    """Pair every block with every block of the same or an adjacent cell (offsets -1, 0, 1 per gridded dimension)."""
-    ckeys = [f"_c{i}" for i in range(g)]
-    offsets = F.explode(F.array(*[F.lit(o) for o in range(3 ** g)])).alias("_o")
-    a = blocks_a.select(*ckeys, F.col("pts").alias("pa"), offsets)
-    a = a.select(*[(F.col(k) + (F.floor(F.col("_o") / F.lit(3 ** i)) % 3) - 1).cast("bigint").alias(k) for i, k in enumerate(ckeys)], "pa")
-    b = blocks_b.select(*ckeys, F.col("pts").alias("pb"))
-    pairs = a.join(b, ckeys)
-    return pairs.repartition(4 * pairs.sparkSession.sparkContext.defaultParallelism)
-
-
 def unpack(col: pa.ListArray, i: int, d: int, payload: Sequence[str]) -> tuple[np.ndarray, np.ndarray, dict]:
     """Ids, coordinate matrix and payload arrays of row ``i`` of a list<struct> column."""
     start, end = col.offsets[i].as_py(), col.offsets[i + 1].as_py()
@@ -108,7 +72,7 @@ def distance_chunks(xa: np.ndarray, xb: np.ndarray) -> Iterator[tuple[int, np.nd
 
 def run_pairs(pairs: DataFrame, d: int, payload_a: Sequence[str], payload_b: Sequence[str], kernel: Callable, schema: str) -> DataFrame:
     """Apply ``kernel(ids_a, xa, pay_a, ids_b, xb, pay_b) -> dict of columns`` to every block pair."""
-    fields = _arrow_fields(schema)
+    fields = arrow_fields(schema)
 
     def fn(batches):
         for batch in batches:
@@ -128,8 +92,8 @@ def run_pairs(pairs: DataFrame, d: int, payload_a: Sequence[str], payload_b: Seq
     return pairs.mapInArrow(fn, schema)
 
 
-def _arrow_fields(schema: str) -> list[tuple[str, pa.DataType]]:
-    types = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64(), "int": pa.int32(), "array<double>": pa.list_(pa.float64())}
+def arrow_fields(schema: str) -> list[tuple[str, pa.DataType]]:
+    types = {"string": pa.string(), "double": pa.float64(), "boolean": pa.bool_(), "bigint": pa.int64(), "int": pa.int32(), "array<double>": pa.list_(pa.float64())}
     out = []
     for part in schema.split(","):
         name, typ = part.strip().split(" ", 1)
@@ -139,21 +103,6 @@ def _arrow_fields(schema: str) -> list[tuple[str, pa.DataType]]:
 
 # ---- kernels ---------------------------------------------------------------
 
-def _radius_pairs(points_a: DataFrame, points_b: DataFrame, cols: Sequence[str], payload_a: Sequence[str], payload_b: Sequence[str],
-                  radius: float, n: int, block_size: int) -> DataFrame:
-    """Block pairs that can hold two points within ``radius``: grid neighbours, or all pairs when radius is 0."""
-    if n > block_size and radius > 0 and math.isfinite(radius):
-        g = min(GRID_DIMS, len(cols))
-        cell = radius * (1 + 1e-9)  # a hair wider so rounding never splits a pair at exactly the radius
-        ga = grid_table(points_a, cols, payload_a, cell, block_size).transform(materialize)
-        gb = ga if points_b is points_a and list(payload_a) == list(payload_b) else grid_table(points_b, cols, payload_b, cell, block_size).transform(materialize)
-        return grid_pairs(ga, gb, g)
-    nb = n_blocks(n, block_size)
-    ba = block_table(points_a, cols, payload_a, nb).transform(materialize)
-    bb = ba if points_b is points_a and list(payload_a) == list(payload_b) else block_table(points_b, cols, payload_b, nb).transform(materialize)
-    return block_pairs(ba, bb, nb)
-
-
 def cluster_distance_sums(points: DataFrame, cols: Sequence[str], label_cols: Sequence[str], kmax: int, n: int,
                           block_size: int = BLOCK_SIZE, partner_block_size: int = PARTNER_BLOCK_SIZE) -> DataFrame:
     """Per point and labelling, the summed distance to the members of each cluster.
@@ -188,85 +137,7 @@ def cluster_distance_sums(points: DataFrame, cols: Sequence[str], label_cols: Se
     return partial.groupBy("seller_id").agg(*[F.sum(c).alias(c) for c in names])
 
 
-def _k_smallest_pass(pairs: DataFrame, d: int, m: int) -> DataFrame:
-    """Per point: its m smallest distances among the paired blocks, and how many points it was compared with."""
-
-    def kernel(ids_a, xa, _pa, ids_b, xb, _pb):
-        keep = min(m, len(ids_b))
-        best = []
-        for _, dist in distance_chunks(xa, xb):
-            part = np.partition(dist, keep - 1, axis=1)[:, :keep]
-            best.extend(np.sort(part, axis=1).tolist())
-        return {"seller_id": ids_a.tolist(), "ds": best, "cnt": [len(ids_b)] * len(ids_a)}
-
-    partial = run_pairs(pairs, d, [], [], kernel, "seller_id string, ds array<double>, cnt bigint")
-    merged = partial.groupBy("seller_id").agg(
-        F.slice(F.array_sort(F.flatten(F.collect_list("ds"))), 1, m).alias("ds"), F.sum("cnt").alias("cnt")
-    )
-    return merged.select("seller_id", F.when(F.size("ds") >= m, F.element_at("ds", m)).alias("d"), "cnt")
-
-
-def k_smallest_distances(points: DataFrame, cols: Sequence[str], m: int, n: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(seller_id, d)``: distance to the m-th nearest point, the point itself counted first.
-
-    Up to one block of points, one block pair does it. Beyond that points are
-    gridded on the first dimensions with a cell side that starts near the
-    typical m-neighbour radius and doubles: a point is finished once its m-th
-    candidate distance is within the cell side (then every closer point lies
-    in an adjacent cell) or it has been compared with every point.
-    """
-    d = len(cols)
-    if n <= block_size:
-        nb = n_blocks(n, block_size)
-        blocks = block_table(points, cols, [], nb).transform(materialize)
-        return _k_smallest_pass(block_pairs(blocks, blocks, nb), d, m).select("seller_id", "d")
-    g = min(GRID_DIMS, d)
-    span = points.agg(*[(F.max(c) - F.min(c)).alias(f"r{i}") for i, c in enumerate(cols[:g])]).first()
-    width = max([float(span[f"r{i}"] or 0.0) for i in range(g)] + [1e-12])
-    side = width / max(1.0, (n / (2.0 * m)) ** (1.0 / g))
-    base = points.select("seller_id", *cols)
-    grid_b = None
-    todo = base
-    done = []
-    while True:
-        cell = side * (1 + 1e-9)
-        grid_b = grid_table(base, cols, [], cell, block_size).transform(materialize)
-        grid_a = grid_table(todo, cols, [], cell, block_size).transform(materialize)
-        res = _k_smallest_pass(grid_pairs(grid_a, grid_b, g), d, m).transform(materialize)
-        ok = (F.col("cnt") >= n) | (F.col("d").isNotNull() & (F.col("d") <= F.lit(side)))
-        done.append(res.where(ok).select("seller_id", "d"))
-        left = res.where(~ok).select("seller_id")
-        if left.count() == 0:
-            break
-        todo = base.join(left, "seller_id", "left_semi").transform(materialize)
-        side *= 2.0
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def neighbour_counts(points: DataFrame, cols: Sequence[str], eps: Sequence[float], n: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(seller_id, c_<e>)``: points within distance ``<= eps[e]``, the point itself included."""
-    pairs = _radius_pairs(points, points, cols, [], [], max(eps), n, block_size)
-    names = [f"c_{e}" for e in range(len(eps))]
-
-    def kernel(ids_a, xa, _pa, ids_b, xb, _pb):
-        counts = np.zeros((len(ids_a), len(eps)), dtype=np.int64)
-        for s, dist in distance_chunks(xa, xb):
-            for e, r in enumerate(eps):
-                counts[s:s + len(dist), e] = (dist <= r).sum(axis=1)
-        out = {"seller_id": ids_a.tolist()}
-        for e, name in enumerate(names):
-            out[name] = counts[:, e]
-        return out
-
-    schema = "seller_id string, " + ", ".join(f"{c} bigint" for c in names)
-    partial = run_pairs(pairs, len(cols), [], [], kernel, schema)
-    return partial.groupBy("seller_id").agg(*[F.sum(c).alias(c) for c in names])
-
-
-def _components(n_nodes: int, ii: np.ndarray, jj: np.ndarray) -> np.ndarray:
+def components_of(n_nodes: int, ii: np.ndarray, jj: np.ndarray) -> np.ndarray:
     """Connected-component roots (smallest member index) by min-label propagation with jumping."""
     lab = np.arange(n_nodes)
     if len(ii) == 0:
@@ -280,68 +151,3 @@ def _components(n_nodes: int, ii: np.ndarray, jj: np.ndarray) -> np.ndarray:
         if np.array_equal(new, lab):
             return lab
         lab = new
-
-
-def core_forest(points: DataFrame, cols: Sequence[str], eps: Sequence[float], core_cols: Sequence[str], n: int,
-                block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(e, src, dst)``: a spanning forest of the core-point graph for each radius.
-
-    Within each block pair the core points closer than eps are joined into
-    local components and only star edges to each component's smallest id are
-    emitted, so connectivity is preserved with at most one edge per point per
-    block pair.
-    """
-    pairs = _radius_pairs(points, points, cols, list(core_cols), list(core_cols), max(eps), n, block_size)
-
-    def kernel(ids_a, xa, pa_, ids_b, xb, pb_):
-        es, src, dst = [], [], []
-        dists = np.vstack([dist for _, dist in distance_chunks(xa, xb)])
-        na = len(ids_a)
-        ids_all = np.concatenate([ids_a, ids_b])
-        for e, r in enumerate(eps):
-            ca = pa_[core_cols[e]].astype(bool)
-            cb = pb_[core_cols[e]].astype(bool)
-            adj = (dists <= r) & ca[:, None] & cb[None, :]
-            ii, jj = np.nonzero(adj)
-            if len(ii) == 0:
-                continue
-            roots = _components(na + len(ids_b), ii, jj + na)
-            touched = np.unique(np.concatenate([ii, jj + na]))
-            # The smallest id of each local component becomes its star centre.
-            centre = {}
-            for t in touched:
-                r_ = roots[t]
-                if r_ not in centre or ids_all[t] < centre[r_]:
-                    centre[r_] = ids_all[t]
-            for t in touched:
-                c = centre[roots[t]]
-                if ids_all[t] != c:
-                    es.append(e)
-                    src.append(ids_all[t])
-                    dst.append(c)
-        return {"e": es, "src": src, "dst": dst}
-
-    return run_pairs(pairs, len(cols), list(core_cols), list(core_cols), kernel, "e int, src string, dst string")
-
-
-def nearest_core_label(points: DataFrame, cores: DataFrame, cols: Sequence[str], eps: Sequence[float], label_cols: Sequence[str],
-                       n: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(e, seller_id, label)``: the lowest cluster label among core points within eps of each point."""
-    pairs = _radius_pairs(points, cores, cols, [], list(label_cols), max(eps), n, block_size)
-
-    def kernel(ids_a, xa, _pa, ids_b, xb, pb_):
-        es, sid, lab = [], [], []
-        dists = np.vstack([dist for _, dist in distance_chunks(xa, xb)])
-        for e, r in enumerate(eps):
-            lb = pb_[label_cols[e]].astype(np.int64)
-            ok = (dists <= r) & (lb >= 0)[None, :]
-            big = np.iinfo(np.int64).max
-            best = np.where(ok, lb[None, :], big).min(axis=1)
-            hit = best < big
-            es.extend([e] * int(hit.sum()))
-            sid.extend(ids_a[hit].tolist())
-            lab.extend(best[hit].tolist())
-        return {"e": es, "seller_id": sid, "label": lab}
-
-    part = run_pairs(pairs, len(cols), [], list(label_cols), kernel, "e int, seller_id string, label bigint")
-    return part.groupBy("e", "seller_id").agg(F.min("label").alias("label"))

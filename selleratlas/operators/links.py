@@ -39,3 +39,11 @@ def count_broken(rows: DataFrame, link: Link) -> DataFrame:
     """``n_rows`` for each missing value."""
     named = [F.lit(text).alias(name) for name, text in (("from_table", link.table), ("from_column", link.column), ("to_table", link.target))]
     return rows.groupBy(F.col(link.column).cast("string").alias("value")).agg(F.count("*").alias("n_rows")).select(*named, "value", "n_rows")
+
+
+# Reference SQL (DuckDB), over views named like the tables.
+BROKEN_LINKS_SQL = " UNION ALL ".join(
+    f"SELECT '{k.table}' AS from_table, '{k.column}' AS from_column, '{k.target}' AS to_table, {k.column}::VARCHAR AS value, count(*) AS n_rows FROM {k.table} "
+    f"WHERE {k.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {k.target} t WHERE t.{k.target_column} = {k.table}.{k.column}) GROUP BY {k.column}"
+    for k in LINKS
+)

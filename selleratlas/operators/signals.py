@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from selleratlas.functions.columns import floor_days, safe_ratio
-from selleratlas.operators.features import as_of_column, delivered_pair
+from selleratlas.operators.features import PAIRS_CTE, as_of_column, delivered_pair
 from selleratlas.operators.quality import geo_centroids
 
 SECONDS_PER_DAY = 86_400
@@ -123,3 +123,45 @@ def complaint_words(lines: DataFrame, reviews: DataFrame, top: int = 10) -> Data
     order = Window.partitionBy("seller_id").orderBy(F.desc("excess"), "word")
     ranked = met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("seller_id", "rank", "word", "n_complaints", (F.col("product").cast("double") / n_all).alias("expected"))
+
+
+# Reference SQL (DuckDB) for these signals, over views named like the tables.
+EARLY_SIGNALS_SQL = "WITH " + PAIRS_CTE + """,
+firsts AS (SELECT seller_id, order_id, review_score FROM (
+    SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY order_purchase_timestamp, order_id) AS rn FROM pairs WHERE order_purchase_timestamp IS NOT NULL) WHERE rn = 1),
+delivered AS (SELECT seller_id, delay FROM (
+    SELECT seller_id, floor((epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date)) / 86400000000.0)::BIGINT AS delay,
+           row_number() OVER (PARTITION BY seller_id ORDER BY order_delivered_customer_date, order_id) AS rn
+    FROM pairs WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL) WHERE rn = 1),
+counts AS (SELECT seller_id, count(*) AS frequency FROM pairs GROUP BY 1)
+SELECT c.seller_id, c.frequency, (5 - c.frequency)::BIGINT AS orders_to_go, f.order_id AS first_order_id, f.review_score AS first_review_score, d.delay AS first_delay_days
+FROM counts c LEFT JOIN firsts f USING (seller_id) LEFT JOIN delivered d USING (seller_id) WHERE c.frequency < 5
+"""
+
+DELIVERY_AGAINST_DISTANCE_SQL = """
+WITH places AS (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng FROM geolocation GROUP BY 1),
+p AS (
+  SELECT l.seller_id, floor((epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) / 86400000000.0) AS days,
+         2 * 6371 * asin(least(1, sqrt(pow(sin(radians(a.lat - b.lat) / 2), 2) + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lng - b.lng) / 2), 2)))) AS km
+  FROM (SELECT DISTINCT seller_id, order_id FROM order_lines) l JOIN shop_orders o USING (order_id)
+  JOIN sellers s USING (seller_id) JOIN buyers c USING (customer_id)
+  JOIN places a ON a.zip = s.seller_zip_code_prefix JOIN places b ON b.zip = c.customer_zip_code_prefix
+  WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL),
+line AS (SELECT avg(days) AS days, avg(km) AS km, coalesce(covar_pop(days, km) / nullif(var_pop(km), 0), 0) AS b FROM p)
+SELECT seller_id, count(*) AS n_deliveries, avg(p.km) AS avg_km, avg(p.days) AS avg_delivery_days, avg(line.days + b * (p.km - line.km)) AS expected_days FROM p, line GROUP BY 1
+"""
+
+COMPLAINT_WORDS_SQL = r"""
+WITH said AS (
+  SELECT DISTINCT order_id, unnest(regexp_extract_all(lower(review_comment_message), '\p{L}[\p{L}\p{M}]*')) AS word
+  FROM order_reviews WHERE review_score <= 2 AND order_id IN (SELECT order_id FROM order_lines)),
+sold AS (SELECT DISTINCT order_id, seller_id FROM order_lines WHERE order_id IN (SELECT order_id FROM said)),
+n AS (SELECT count(DISTINCT order_id) AS n_all FROM said),
+w AS (SELECT word, count(*) AS n_word FROM said GROUP BY 1),
+s AS (SELECT seller_id, count(*) AS n_seller FROM sold GROUP BY 1),
+c AS (SELECT seller_id, word, count(*) AS n_complaints FROM said JOIN sold USING (order_id) GROUP BY 1, 2),
+r AS (SELECT seller_id, word, n_complaints, n_seller * n_word / n_all::DOUBLE AS expected,
+             row_number() OVER (PARTITION BY seller_id ORDER BY n_complaints * n_all - n_seller * n_word DESC, word) AS rank
+      FROM c JOIN w USING (word) JOIN s USING (seller_id), n WHERE n_complaints * n_all > n_seller * n_word)
+SELECT seller_id, rank::INT AS rank, word, n_complaints, expected FROM r WHERE rank <= 10
+"""

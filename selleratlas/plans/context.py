@@ -167,7 +167,7 @@ class SellerBase:
 
     @cached_property
     def report(self) -> DataFrame:
-        return sg.segment_report(self.profiles, self.names, self.low_data).transform(materialize)
+        return sg.segment_report(self.profiles, self.names, self.low_data).coalesce(1).transform(materialize)  # one file keeps the order
 
     @cached_property
     def segmented(self) -> DataFrame:

@@ -278,6 +278,14 @@ def dbscan_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return res.labels_at(1.0)
 
 
+def dbscan_grid_pruning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbour distance, knee radius and density cluster of every eligible seller, without comparing far-apart ones."""
+    from selleratlas.operators import density as de
+
+    b = SellerBase(spark, base_dir)
+    return de.density_check(b.z, b.zcols, b.settings.dbscan_min_samples)
+
+
 def dbscan_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from selleratlas.operators import density as de
 

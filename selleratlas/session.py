@@ -1,7 +1,7 @@
 """Spark session and shared-storage helpers.
 
 Iterative jobs (K-Means, connected components, exact quantiles) cut their
-lineage with reliable checkpoints in the folder the cluster names in
+lineage with tables and checkpoints in the folder the cluster names in
 ``spark.checkpoint.dir``; when nothing is configured, a folder on Hadoop's
 default file system is used.
 """
@@ -79,12 +79,16 @@ __all__ = ["build_session", "ensure_checkpoint_dir", "shared_work_dir", "local_p
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+    """Write ``df`` once to the shared checkpoint folder and read it back.
 
-    Every intermediate the library reuses goes through this one helper. The
-    checkpoint's second pass reuses the shuffle output of the first, so only
-    the stage after the last shuffle runs twice; the checkpointed partitions
-    keep their layout, which the partition-offset operators rely on.
+    This cuts the lineage, so a lost executor costs no earlier work, and tells
+    Spark the table's true size for the joins that follow. Rows of several
+    partitions may come back in another order. The files go when the session's
+    JVM ends.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = shared_work_dir(spark, "step")
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

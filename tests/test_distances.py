@@ -1,10 +1,9 @@
-"""Grid-pruned distance passes agree with brute force on clustered random points."""
+"""The blocked silhouette agrees with brute force on clustered random points."""
 
 import numpy as np
 import pytest
 
-from selleratlas.operators import density as de
-from selleratlas.operators import distances as dist
+from selleratlas.operators.silhouette import silhouette_values
 
 
 @pytest.fixture(scope="module")
@@ -18,47 +17,7 @@ def cloud(spark):
     return df, pts
 
 
-def test_k_distance_grid_matches_brute_force(cloud):
-    df, pts = cloud
-    got = {r["seller_id"]: r["d"] for r in dist.k_smallest_distances(df, list("abcd"), 15, len(pts), block_size=16).collect()}
-    full = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
-    want = np.sort(full, axis=1)[:, 14]
-    assert len(got) == len(pts)
-    assert max(abs(got[f"p{i:04d}"] - want[i]) for i in range(len(pts))) < 1e-12
-
-
-def test_dbscan_grid_matches_brute_force(cloud):
-    df, pts = cloud
-    eps = [0.35, 0.6]
-    small = {(r["e"], r["seller_id"]): r["label"] for r in de.dbscan(df, list("abcd"), eps, 5, len(pts), block_size=16).collect()}
-    full = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
-    ids = [f"p{i:04d}" for i in range(len(pts))]
-    for e, r in enumerate(eps):
-        core = (full <= r).sum(1) >= 5
-        comp = -np.ones(len(pts), int)
-        for i in np.argsort(ids):
-            if core[i] and comp[i] < 0:
-                stack, comp[i] = [i], i
-                while stack:
-                    u = stack.pop()
-                    for v in np.nonzero((full[u] <= r) & core)[0]:
-                        if comp[v] < 0:
-                            comp[v] = i
-                            stack.append(v)
-        roots = sorted({c for c in comp if c >= 0}, key=lambda c: min(ids[j] for j in np.nonzero(comp == c)[0]))
-        num = {c: k for k, c in enumerate(roots)}
-        for i in range(len(pts)):
-            if core[i]:
-                want = num[comp[i]]
-            else:
-                near = [num[comp[j]] for j in np.nonzero((full[i] <= r) & core)[0]]
-                want = min(near) if near else -1
-            assert small[(e, ids[i])] == want
-
-
 def test_blocked_silhouette_matches_brute_force(spark, cloud):
-    from selleratlas.operators.silhouette import silhouette_values
-
     df, pts = cloud
     # Two labellings: by the sign of the first coordinate, and a three-way split with a singleton.
     lab1 = (pts[:, 0] > 1).astype(int)

@@ -52,7 +52,7 @@ def test_k_distance_knee_and_dbscan(spark):
     assert [r["distance"] for r in curve.orderBy("position").collect()] == [1.0, 1.0, 1.0, 8.0]
     kn = de.knee(curve).first()
     assert (kn["knee_position"], kn["eps"]) == (2, 1.0)
-    labels = {r["seller_id"]: r["label"] for r in de.dbscan(pts, ["x"], [1.0], 3, 4).collect()}
+    labels = {r["seller_id"]: r["label"] for r in de.dbscan(pts, ["x"], [1.0], 3).collect()}
     assert [labels[f"s{i:03d}"] for i in range(4)] == [0, 0, 0, -1]
 
 

@@ -9,9 +9,11 @@ import pytest
 
 from selleratlas.operators import features as fe
 from selleratlas.operators import health as he
+from selleratlas.operators import links as li
 from selleratlas.operators import quality as qa
+from selleratlas.operators import signals as si
 from selleratlas.operators import stats as st
-from selleratlas.plans import jobs
+from selleratlas.plans import jobs, monitoring
 from selleratlas.sources.tables import TABLE_NAMES
 from selleratlas.streaming import jobs as sj
 
@@ -43,6 +45,10 @@ CASES = [
     (jobs.price_describe, st.PRICE_DESCRIBE_SQL),
     (jobs.price_histogram, st.PRICE_HISTOGRAM_SQL),
     (jobs.log_price_histogram, st.LOG_PRICE_HISTOGRAM_SQL),
+    (monitoring.early_quality_signals, si.EARLY_SIGNALS_SQL),
+    (monitoring.distance_adjusted_delivery, si.DELIVERY_AGAINST_DISTANCE_SQL),
+    (monitoring.seller_complaint_words, si.COMPLAINT_WORDS_SQL),
+    (monitoring.broken_links, li.BROKEN_LINKS_SQL),
     (sj.streaming_integrity_counts, sj.STREAMING_INTEGRITY_COUNTS_SQL),
 ]
 
