@@ -88,7 +88,7 @@ class Attention:
         none = np.exp(none - top)
         total = weight.sum(axis=-1) + none
         hit = seen[:, None, :] == y[1:, :, None]
-        chance = (np.einsum("bij,bij->bi", weight, hit.astype(np.float32)) + none * prior) / total
+        chance = (np.where(hit, weight, np.float32(0)).sum(axis=-1) + none * prior.astype(np.float32)) / total
         return h, keys, weight, none / total, total, hit, chance
 
     def scores(self, texts: list[np.ndarray], end_id: int, prior: Prior) -> np.ndarray:
@@ -109,9 +109,12 @@ class Attention:
         for _, x, w, y, opens in _chunks(texts, end_id):
             base = prior(x[1:], np.maximum(y[1:], 0))
             h, keys, weight, none, total, hit, chance = self._attend(x, w, y, opens, base)
-            real = (y[1:] >= 0) / chance
-            # Slope of the log probability by each logit: weight * (hit - chance) / chance.
-            slope = (weight / total[..., None] * (hit - chance[..., None]) * real[..., None]).astype(np.float32)
+            real = ((y[1:] >= 0) / chance).astype(np.float32)
+            # Slope of the log probability by each logit: weight * (hit - chance) / chance, in the memory of the weights.
+            weight *= (real / total)[..., None]
+            slope = np.where(hit, weight, np.float32(0))
+            weight *= chance[..., None]
+            slope -= weight
             step = np.zeros_like(h)
             step[1:] = slope @ keys
             back = slope.transpose(0, 2, 1) @ h[1:]

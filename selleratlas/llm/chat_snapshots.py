@@ -27,7 +27,7 @@ TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 
 def _hashed(turns: DataFrame) -> DataFrame:
     """128 bits for each turn's number, role and text."""
-    fields = ["turn", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))]
+    fields = ["turn", "role", "text"]
     return turns.select("conv_id", "part", "turn", F.xxhash64(*fields).alias("h1"), F.xxhash64(F.lit("second"), *fields).alias("h2"))
 
 
@@ -53,10 +53,10 @@ def format_chats(conversations: DataFrame, template: str = TURN) -> DataFrame:
 
     Takes ``conv_id``, ``turn``, ``role``, ``text``; ``template`` has places for role and text.
     """
-    turns = conversations.where("conv_id IS NOT NULL").select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"), "role", "text").distinct()
+    turns = conversations.where("conv_id IS NOT NULL").select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"), *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))).distinct()
     turns = turns.withColumn("part", F.floor(F.greatest("turn", F.lit(0)) / PART_TURNS))
     kept = turns.join(stored(maximal_conversations(turns), "maximal-conversations"), "conv_id", "left_semi")
-    line = F.format_string(template, F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
+    line = F.format_string(template, "role", "text")
     lines = F.sort_array(F.collect_list(F.struct("turn", "role", line.alias("line"))))
     rendered = kept.groupBy("conv_id", "part").agg(lines.alias("lines"))
     return rendered.select("conv_id", "part", F.size("lines").alias("n_turns"), F.array_join("lines.line", "").alias("text"))

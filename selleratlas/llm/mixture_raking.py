@@ -54,7 +54,7 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], share: float, sweeps:
         for margin, target in targets.items():
             factor = cells.groupBy(margin).agg(F.sum("weight").alias("now")).join(target, margin)
             factor = factor.select(margin, F.when(F.col("now") > 0, F.col("share") * total * share / F.col("now")).otherwise(0).alias("factor"))
-            cells = cells.join(factor, margin).withColumn("weight", F.least(F.col("weight") * F.col("factor"), F.col("tokens"))).drop("factor")
+            cells = cells.join(factor, margin, "left").withColumn("weight", F.least(F.col("weight") * F.coalesce("factor", F.lit(1.0)), F.col("tokens"))).drop("factor")
         cells = stored(cells, "raked-cells")
     return cells
 
@@ -64,8 +64,8 @@ def mixed_documents(
 ) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text``, ``source``, ``lang``, others) that the draw keeps, with all their columns.
 
-    ``targets`` gives shares for a margin's values (margin, ``share``); a
-    margin without one gets its token shares to the power in ``exponents``.
+    ``targets`` gives shares for a margin's values (margin, ``share``); values
+    that it leaves out keep what the other margins give them. A margin without one gets its token shares to the power in ``exponents``.
     """
     exponents = {"source": 0.7, "lang": 0.9, "topic": 0.9} | (exponents or {})
     cell = {"source": F.coalesce("source", F.lit("")), "lang": F.coalesce("lang", F.lit("")), "topic": topic(F.coalesce("text", F.lit("")))}

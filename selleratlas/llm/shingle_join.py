@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selleratlas.llm.components import connected_components
-from selleratlas.llm.shingles import mixed, shingle_set
+from selleratlas.llm.shingles import mixed, shingle_sets
 from selleratlas.llm.storage import if_small, stored
 
 SKETCH_BITS = 18
@@ -42,7 +42,7 @@ def _texts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.A
     for batch in batches:
         for at in range(0, batch.num_rows, BATCH_ROWS):
             part = batch.slice(at, BATCH_ROWS)
-            yield part.column(0), [shingle_set(t.as_py(), width) for t in part.column(1)]
+            yield part.column(0), shingle_sets(part.column(1).to_pylist(), width)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -86,10 +86,13 @@ def _linked(met: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``, ``a_text``, ``b_text``) whose whole sets are similar enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, x = None, None
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = shingle_set(x.as_py(), width), shingle_set(y.as_py(), width)
+            for centre, text, other in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
+                if centre != last or last is None:  # pairs stand by their first text, which is read once
+                    (x,), last = shingle_sets([text.as_py()], width), centre
+                (y,) = shingle_sets([other.as_py()], width)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(common > 0 and common * (100 + percent) >= (len(x) + len(y)) * percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))

@@ -55,7 +55,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: f
     held = docs.select("doc_id", _words(template(F.col("text"))).alias("words")).select("doc_id", F.posexplode(_windows(F.col("words"), width)).alias("pos", "hash"))
     # Equal windows on one diagonal are one passage.
     runs = held.join(if_small(keys), "hash").groupBy("doc_id", "item_id", "item_key", "n_windows", (F.col("pos") - F.col("item_pos")).alias("shift"))
-    runs = stored(runs.agg(F.count_distinct("item_pos").alias("n"), F.min("item_pos").alias("first"), F.max("item_pos").alias("last")), "benchmark-runs")
+    runs = stored(runs.agg(F.collect_set("item_pos").alias("places"), F.min("item_pos").alias("first"), F.max("item_pos").alias("last")), "benchmark-runs")
 
     texts = docs.join(if_small(runs.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
     met = runs.join(texts, "doc_id").join(items.withColumn("item_key", F.xxhash64("item_text")), ["item_id", "item_key"])
@@ -67,10 +67,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: f
         cut(_words(template(item)), first).alias("t"), cut(_words(template(text)), there).alias("u"), cut(_words(item), first).alias("old"), cut(_words(text), there).alias("new"),
     )
     slots = F.array_distinct(F.transform(F.filter(words, lambda w: (w["t"] == w["u"]) & w["t"].rlike(SLOT)), lambda w: F.struct(w["old"].alias("old"), w["new"].alias("new"))))
-    met = met.select("doc_id", "item_id", "item_key", "n_windows", "shift", "n", slots.alias("slots"))
+    met = met.select("doc_id", "item_id", "item_key", "n_windows", "shift", "places", slots.alias("slots"))
     fit = met.where(F.size("slots") == F.size(F.array_distinct("slots.old")))
     fit = fit.withColumn("changed", F.exists("slots", lambda s: s["old"] != s["new"]))
-    fit = fit.groupBy("doc_id", "item_id", "item_key", "n_windows", "shift").agg(F.max("n").alias("n"), F.min("changed").alias("changed"))
-    found = fit.groupBy("doc_id", "item_id", "item_key", "n_windows").agg(F.sum("n").alias("n"), F.max("changed").alias("changed"))
-    found = found.withColumn("n_matched", F.least("n", "n_windows")).where(F.col("n_matched") >= F.col("n_windows") * share)
+    # A fragment that a document repeats is still one part of the item.
+    held = fit.select("doc_id", "item_id", "item_key", "n_windows", "changed", F.explode("places").alias("place"))
+    found = held.groupBy("doc_id", "item_id", "item_key", "n_windows").agg(F.count_distinct("place").alias("n_matched"), F.max("changed").alias("changed"))
+    found = found.where(F.col("n_matched") >= F.col("n_windows") * share)
     return found.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("n_matched").alias("n_matched"), F.min("changed").alias("changed"))

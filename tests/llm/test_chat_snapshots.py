@@ -38,3 +38,10 @@ def test_keeps_longest_versions(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert format_chats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_missing_and_empty_roles_are_alike(spark):
+    # Made-up chats: the first turn is logged twice, once without a role.
+    rows = [(1, 0, None, "hi", "x"), (1, 0, "", "hi", "x"), (2, 0, None, "bye", "x"), (2, 0, "", "bye", "x")]
+    found = {r.conv_id: r.text for r in format_chats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == brute_force(rows) and len(found) == 2

@@ -25,3 +25,9 @@ def test_hot_source_shrinks_and_odd_rows_pass(spark):
     assert parts["big"] / 3000 < parts["s0"] / 500 and 0.7 < kept.count() / 4000 < 0.85
     assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(r.doc_id or -1 for r in mixed_documents(docs.repartition(7)).collect())
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_values_without_a_target_stay(spark):
+    docs = spark.createDataFrame([(i, f"word {i} " * 20, "en", "a" if i % 2 else "b", "x") for i in range(1000)], "doc_id long, text string, lang string, source string, topic string")
+    kept = mixed_documents(docs, targets={"source": spark.createDataFrame([("a", 0.5)], "source string, share double")})
+    assert {r["source"] for r in kept.select("source").distinct().collect()} == {"a", "b"}

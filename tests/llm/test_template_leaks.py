@@ -13,3 +13,11 @@ def test_finds_items_with_other_values(spark):
     # Document 3 gives the item's one speed two values, so its question isn't the same.
     assert found == {(1, 7, False), (2, 7, True)}
     assert leaked_items(docs.limit(0), items).count() == leaked_items(docs, items.limit(0)).count() == 0
+
+
+def test_repeated_fragment_counts_once(spark):
+    words = ITEM.split()
+    part = " ".join(words[:12])  # 5 of the item's 22 windows of 8 words
+    docs = spark.createDataFrame([(1, f"{part} and then {part} or else {part}"), (2, " ".join(words[:16]))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
+    assert [(r.doc_id, r.n_matched) for r in leaked_items(docs, items).collect()] == [(2, 9)]
