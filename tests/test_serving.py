@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from selleratlas.operators import serving as sv
 from selleratlas.operators.silhouette import sampled_silhouette, silhouette_values
-from selleratlas.plans import jobs
+from selleratlas.plans import jobs, views
 from selleratlas.plans.context import SellerBase
-from selleratlas.sources.artifacts import ArtifactStore
+from selleratlas.sources.artifacts import ArtifactMissing, ArtifactStore
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,7 @@ def test_serving_answers_from_a_published_build_without_fitting(spark, data_root
     store = ArtifactStore(spark, str(tmp_path / "build"))
     run = store.new_run()
     store.write(run, "sellers_segmented", base.segmented)
+    store.write(run, "model_diagnostics", base.bounds_table.agg(F.collect_list(F.struct("feature", "lo", "hi")).alias("health_score_bounds")), "json")
     store.commit(run)
     expected = {row["axis"]: row["value"] for row in sv.seller_vs_segment(base.segmented, base.bounds).groupBy("axis").agg(F.sum("value").alias("value")).collect()}
 
@@ -73,3 +74,26 @@ def test_serving_answers_from_a_published_build_without_fitting(spark, data_root
     for job in (jobs.overview_kpis, jobs.segment_shares, jobs.segment_projection, jobs.segment_vs_market, jobs.segment_health_spread,
                 jobs.low_health_tail, jobs.segment_list, jobs.seller_search, jobs.top_sellers, jobs.seller_card, jobs.seller_lookup):
         assert job(spark, store.root).count() > 0, job.__name__
+    # Written views come from the build alone; without its diagnostics there is nothing to take the bounds from.
+    written = {r["view"]: r["n_rows"] for r in views.write_views(store, run).collect()}
+    assert list(written) == [v.__name__ for v in views.VIEWS] and written["overview_kpis"] == 1
+    assert written["seller_vs_segment"] == 6 * base.segmented.count()
+    partial = ArtifactStore(spark, str(tmp_path / "partial"))
+    run = partial.new_run()
+    partial.write(run, "sellers_segmented", base.segmented)
+    partial.commit(run)
+    with pytest.raises(ArtifactMissing):
+        jobs.seller_vs_segment(spark, partial.root)
+    with pytest.raises(ValueError, match="one snapshot"):
+        jobs.segment_movement(spark, store.root)
+
+
+def test_labels_round_exact_values_to_even():
+    amounts = {1250: "R$ 1.2K", 1150: "R$ 1.1K", 999.5: "R$ 1000", 1_250_000: "R$ 1.2M", 0.5: "R$ 0", -1350: "R$ -1.4K"}
+    assert {v: sv.compact_revenue(v) for v in amounts} == amounts
+
+
+def test_health_halves_round_to_even(spark):
+    rows = [(f"s{i}", "SP", health, "Emerging", 5, 10.0) for i, health in enumerate([72.5, 71.5, None])]
+    top = sv.top_sellers(spark.createDataFrame(rows, "seller_id string, seller_state string, health_score double, segment_name string, frequency long, total_revenue double"))
+    assert [r["health"] for r in top.collect()] == [72, 72, None]
