@@ -25,6 +25,15 @@ def _t(spark: SparkSession, base_dir: str):
     return load_tables(spark, base_dir)
 
 
+def _written(df: DataFrame, name: str, out_dir: str | None, fmt: str = "parquet") -> DataFrame:
+    """Publish ``df`` as the artifact ``name`` and read it back."""
+    store = _store(df.sparkSession, name, out_dir)
+    run = store.new_run()
+    store.write(run, name, df, fmt)
+    store.commit(run)
+    return store.read(name, df.schema, run)
+
+
 # ---- data quality -------------------------------------------------------
 
 def orphan_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,9 +54,9 @@ def delivered_missing_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.delivered_missing_date(_t(spark, base_dir).orders)
 
 
-def integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def integrity_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     t = _t(spark, base_dir)
-    return qa.integrity_report(t.orders, t.lines, t.reviews)
+    return _written(qa.integrity_report(t.orders, t.lines, t.reviews), "quality_report", out_dir, "json")
 
 
 def latest_review_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,8 +94,8 @@ def reference_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- features -------------------------------------------------------------
 
-def seller_order_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SellerBase(spark, base_dir).pairs
+def seller_order_pairs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _written(SellerBase(spark, base_dir).pairs, "seller_order_pairs", out_dir)
 
 
 def seller_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,8 +123,8 @@ def impute_feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     return f.select("seller_id", "avg_delivery_days", "avg_delay_days", "neg_review_rate", "delivery_data_imputed", "review_data_imputed")
 
 
-def seller_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SellerBase(spark, base_dir).features
+def seller_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _written(SellerBase(spark, base_dir).features, "seller_features", out_dir)
 
 
 def seller_locations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -415,8 +424,8 @@ def low_data_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return sg.low_data_profile(b.scored.where(F.col("frequency") < b.settings.min_orders), b.features)
 
 
-def segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SellerBase(spark, base_dir).report
+def segment_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _written(SellerBase(spark, base_dir).report, "segment_report", out_dir, "json")
 
 
 # ---- serving -----------------------------------------------------------------
