@@ -5,6 +5,9 @@ and compared with the templates by the Dice coefficient of their sets of
 adjacent word pairs. Two sets can only be similar if their sizes are, so sizes
 choose the templates that a piece is compared with.
 
+Whole licences also stand inside longer files. A text that holds enough of such
+a template's pairs is searched for the run of words most like it.
+
 Null and empty texts have no matches; every input row gives a row.
 """
 
@@ -78,6 +81,45 @@ def word_pairs(text: str) -> set[tuple[str, str]]:
     return set(zip(words, words[1:]))
 
 
+def like_runs(pairs: list[tuple[str, str]], template: set[tuple[str, str]], threshold: float) -> Iterator[tuple[float, float, int, int]]:
+    """``(margin, dice, start, end)`` of runs of ``pairs`` at least as similar to ``template`` as the threshold, from left to right.
+
+    A run is similar enough if 2 - threshold for each distinct pair in the
+    template less threshold for each other one comes to threshold * template
+    size. So the run of the highest sum is sought: its end from the left, then its start
+    from that end. ``margin`` is the sum beyond what is needed; it grows with the similarity and with the length.
+    """
+    need, floor = threshold * len(template), 0
+
+    def peak(places: range) -> tuple[int, int, int, int]:
+        """Steps to the highest sum, distinct pairs and hits up to there, and steps walked."""
+        seen: set[tuple[str, str]] = set()
+        top, best, hits = 0.0, (0, 0, 0), 0
+        for step, i in enumerate(places, 1):
+            if pairs[i] not in seen:
+                seen.add(pairs[i])
+                hits += pairs[i] in template
+                value = 2 * hits - threshold * len(seen)
+                if value > top:
+                    top, best = value, (step, len(seen), hits)
+                elif value <= 0 or top - value > need:
+                    return *best, step
+        return *best, len(places)
+
+    while floor < len(pairs):
+        ahead, _, _, walked = peak(range(floor, len(pairs)))
+        end = floor + ahead
+        start = end - peak(range(end - 1, floor - 1, -1))[0]
+        # Pairs before the start no longer count as seen, which can move the end.
+        length, size, hits, _ = peak(range(start, len(pairs)))
+        dice = 2 * hits / (size + len(template))
+        if dice >= threshold:
+            yield 2 * hits - threshold * size - need, dice, start, start + length
+            floor = start + length
+        else:
+            floor += walked
+
+
 class LicenseMatcher:
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES + TEXTS, threshold: float = 0.8):
         self.threshold = threshold
@@ -90,6 +132,8 @@ class LicenseMatcher:
         #: Least ratio of the sizes of two similar sets, a little less so that rounding drops none.
         self.span = self.threshold / (2 - self.threshold) - 1e-9
         self.known = self.having.keys()
+        several_lines = {(name, frozenset(word_pairs(text))) for name, text in templates if "\n" in text.strip()}
+        self.whole = [i for i, (name, pairs) in enumerate(self.templates) if (name, frozenset(pairs)) in several_lines]
 
     def best(self, text: str) -> tuple[float, str] | None:
         """The most similar template at or above the threshold; of equals, the first name."""
@@ -101,12 +145,30 @@ class LicenseMatcher:
         scores = [(2 * n / (len(pairs) + self.sizes[i]), self.templates[i][0]) for i, n in shared.items()]
         return min((s for s in scores if s[0] >= self.threshold), key=lambda s: (-s[0], s[1]), default=None)
 
-    def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """``(license, dice, start, end)`` of matching lines, and of paragraphs and the whole text where no line in them matches."""
+    def inside(self, text: str) -> list[tuple[str, float, int, int]]:
+        """``(license, dice, start, end)`` of whole licences anywhere in a text; where several fit, the one that explains most of it."""
+        common = word_pairs(text) & self.known
+        if not self.whole or len(common) < self.span * self.sizes[self.whole[0]]:
+            return []
+        held = [i for i in self.whole if len(common) >= self.span * self.sizes[i] and len(common & self.templates[i][1]) >= self.span * self.sizes[i]]
+        if not held:
+            return []
+        words = [(m.group().lower(), m.start(), m.end()) for m in WORD.finditer(text)]
+        pairs = [(a[0], b[0]) for a, b in zip(words, words[1:])]
+        runs = [(-margin, self.templates[i][0], dice, words[s][1], words[e][2]) for i in held for margin, dice, s, e in like_runs(pairs, self.templates[i][1], self.threshold)]
         found: list[tuple[str, float, int, int]] = []
+        for _, name, dice, start, end in sorted(runs):
+            if all(end <= s or e <= start for _, _, s, e in found):
+                found.append((name, dice, start, end))
+        return found
+
+    def scan(self, text: str) -> list[tuple[str, float, int, int]]:
+        """``(license, dice, start, end)`` of whole licences, of matching lines outside them, and of paragraphs and the whole text where nothing in them matches."""
+        found = self.inside(text)
+        whole = list(found)
 
         def look(start: int, end: int) -> None:
-            if end > start and (best := self.best(text[start:end])):
+            if end > start and all(end <= s or e <= start for _, _, s, e in whole) and (best := self.best(text[start:end])):
                 found.append((best[1], best[0], start, end))
 
         start = 0

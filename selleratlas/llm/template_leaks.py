@@ -6,13 +6,16 @@ the placeholders must then fit together: an item that only swapped its values
 has one value in the document for each value in the item. Common phrases with
 placeholders fail that check.
 
-All steps are DataFrame functions. Items with fewer words than a window and
-null texts match nothing; rows without a ``doc_id`` can't be named and are not
+All steps are DataFrame functions. An item shorter than a window is one window
+of its own length. Items of fewer than ``least_words`` and null texts match
+nothing, as a few common words tell nothing of where they come from. Rows without a ``doc_id`` can't be named and are not
 examined. Rows that share an id count as one document.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +38,13 @@ def _words(text: Column) -> Column:
     return F.split(text, r"\s+")
 
 
-def _windows(words: Column, width: int) -> Column:
+def _windows(words: Column, width: int | Column) -> Column:
     """A hash for each run of ``width`` words."""
     starts = F.sequence(F.lit(1), F.size(words) - width + 1)
     return F.when(F.size(words) >= width, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width))))
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: float = 0.3) -> DataFrame:
+def leaked_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: float = 0.3, least_words: int = 4) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_windows`` of the item, ``n_matched`` and ``changed`` (other values in its slots).
 
     Reports a document that holds at least ``share`` of an item's windows.
@@ -50,16 +53,19 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: f
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", F.col("text").alias("item_text")).distinct()
     keyed = items.select("item_id", F.xxhash64("item_text").alias("item_key"), _words(template(F.col("item_text"))).alias("words"))
-    n_windows = (F.size("words") - width + 1).alias("n_windows")
-    keys = stored(keyed.select("item_id", "item_key", n_windows, F.posexplode(_windows(F.col("words"), width)).alias("item_pos", "hash")), "item-windows")
-    held = docs.select("doc_id", _words(template(F.col("text"))).alias("words")).select("doc_id", F.posexplode(_windows(F.col("words"), width)).alias("pos", "hash"))
+    keyed = keyed.where(F.size("words") >= least_words).withColumn("span", F.least(F.size("words"), F.lit(width)))
+    n_windows = (F.size("words") - F.col("span") + 1).alias("n_windows")
+    keys = stored(keyed.select("item_id", "item_key", "span", n_windows, F.posexplode(_windows(F.col("words"), F.col("span"))).alias("item_pos", "hash")), "item-windows")
+    words = docs.select("doc_id", _words(template(F.col("text"))).alias("words"))
+    spans = [r.span for r in keys.select("span").distinct().collect()] or [width]  # at most ``width`` of them
+    held = reduce(DataFrame.union, [words.select("doc_id", F.posexplode(_windows(F.col("words"), span)).alias("pos", "hash")) for span in sorted(spans)])
     # Equal windows on one diagonal are one passage.
-    runs = held.join(if_small(keys), "hash").groupBy("doc_id", "item_id", "item_key", "n_windows", (F.col("pos") - F.col("item_pos")).alias("shift"))
+    runs = held.join(if_small(keys), "hash").groupBy("doc_id", "item_id", "item_key", "n_windows", "span", (F.col("pos") - F.col("item_pos")).alias("shift"))
     runs = stored(runs.agg(F.collect_set("item_pos").alias("places"), F.min("item_pos").alias("first"), F.max("item_pos").alias("last")), "benchmark-runs")
 
     texts = docs.join(if_small(runs.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
     met = runs.join(texts, "doc_id").join(items.withColumn("item_key", F.xxhash64("item_text")), ["item_id", "item_key"])
-    length = F.col("last") - F.col("first") + width
+    length = F.col("last") - F.col("first") + F.col("span")
     cut = lambda words, start: F.slice(words, start + 1, length)
     first, there = F.col("first"), F.col("first") + F.col("shift")
     text, item = F.col("text"), F.col("item_text")

@@ -47,3 +47,21 @@ def test_whole_text_in_a_comment():
 def test_notices_of_related_licences_are_told_apart(name, kind):
     notices = [text.replace("GNU", kind) for other, text in TEMPLATES if other == "GPL-3.0"]
     assert [LicenseMatcher().best(text) for text in notices] == [(1, name)] * 2
+
+
+@pytest.mark.parametrize("name, text", TEXTS)
+def test_whole_texts_inside_longer_files(name, text):
+    before, after = "Notes on the parts of this project and who made them.\n\n" * 20, "\n\nAll of the other files in this folder are of the same kind." * 20
+    for body in (text.strip(), " ".join(text.split())):
+        found = LicenseMatcher().scan(before + body + after + "\n\n" + body)
+        assert [m[0] for m in found] == [name, name]
+        assert abs(found[0][2] - len(before)) < 100 and abs(found[0][3] - len(before + body)) < 100
+
+
+def test_runs_of_long_repeated_text_take_one_walk():
+    licence = dict(TEXTS)["MIT"]
+    assert [m[0] for m in LicenseMatcher().scan(licence + " of the software" * 100_000 + licence)] == ["MIT", "MIT"]
+
+
+def test_empty_table(spark):
+    assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -21,3 +21,16 @@ def test_repeated_fragment_counts_once(spark):
     docs = spark.createDataFrame([(1, f"{part} and then {part} or else {part}"), (2, " ".join(words[:16]))], "doc_id long, text string")
     items = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
     assert [(r.doc_id, r.n_matched) for r in leaked_items(docs, items).collect()] == [(2, 9)]
+
+
+def test_short_items_match_as_a_whole(spark):
+    docs = [(1, "They asked: how tall is the Eiffel tower? Nobody knew."), (2, "how tall is the old tower?"), (3, "too short")]
+    items = [(7, "How tall is the Eiffel tower?"), (8, "too short"), (9, ITEM)]
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 1, 1, False)]
+
+
+def test_very_long_text(spark):
+    docs = spark.createDataFrame([(1, "some words " * 200_000 + ITEM)], "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame([(7, ITEM)], "item_id long, text string"))
+    assert [(r.doc_id, r.n_matched == r.n_windows) for r in found.collect()] == [(1, True)]
