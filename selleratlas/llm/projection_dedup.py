@@ -5,6 +5,10 @@ one long number, and sorts by it: vectors at a small angle agree in the leading
 signs and so tend to stand near each other. Only a bounded window of neighbours
 is compared, by exact cosine, and links of all passes are united.
 
+Vectors that share a direction would agree in most signs, near copies or not. So
+a label's mean is subtracted before projecting, and a label gets as many passes
+as its size and the length of its mean call for.
+
 A window sees few members of a large group, which is enough to connect it. The
 number of links is then counted inside each group, block against block, without
 listing pairs. Equal vectors are one vector with a weight throughout.
@@ -19,38 +23,78 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selleratlas.llm.components import connected_components
-from selleratlas.llm.storage import stored
+from selleratlas.llm.storage import if_small, stored
 
 SIGNS = 60
 BLOCK = 256
+#: More labels than this are joined with their centres by a shuffle.
+LABELS_IN_MEMORY = 10_000
 
 
-def _unit_rows(column: pa.Array) -> np.ndarray:
-    """Lists as rows of length 1 in double precision, short ones padded with zeros."""
+def _padded(column: pa.Array) -> np.ndarray:
+    """Lists as rows in double precision, short ones padded with zeros."""
     sizes = np.diff(column.offsets.to_numpy())
     rows = np.zeros((len(sizes), int(sizes.max(initial=0))))
     rows[np.arange(rows.shape[1]) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return rows
+
+
+def _unit_rows(column: pa.Array) -> np.ndarray:
+    """The same with each row scaled to length 1."""
+    rows = _padded(column)
     # A first division by the largest part keeps squares in range.
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _signed(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Each vector once per pass, with that pass's signs."""
+def _centres(vectors: DataFrame) -> DataFrame:
+    """``kind``, its number of vectors ``n`` and the ``centre`` of its vectors of length 1."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, (kinds, of) = _unit_rows(batch.column(1)), np.unique(batch.column(0).to_numpy(), return_inverse=True)
+            width = np.diff(batch.column(1).offsets.to_numpy())
+            for i, kind in enumerate(kinds):
+                total = rows[of == i].sum(axis=0)[: width[of == i][0]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(total), kind)), pa.array(np.arange(len(total))), pa.array(total), pa.array(np.full(len(total), (of == i).sum()))], ["kind", "at", "x", "n"])
+
+    sums = vectors.select("kind", "vector").mapInArrow(add, "kind long, at long, x double, n long").groupBy("kind", "at").agg(F.sum("x").alias("x"), F.sum("n").alias("n"))
+    parts = F.array_sort(F.collect_list(F.struct("at", (F.col("x") / F.col("n")).alias("x"))))
+    return sums.groupBy("kind").agg(F.max("n").alias("n"), parts["x"].alias("centre"))
+
+
+def passes_needed(n: Column, shared: Column, cosine: float, window: int, missed: float, least: int, most: int) -> Column:
+    """Passes after which a lone pair at ``cosine`` among ``n`` vectors is missed with a chance of ``missed``.
+
+    ``shared`` is the mean cosine of all vectors, which is their centre's squared
+    length. Without it, the pair's angle is wider. Two vectors meet if they agree in
+    the signs that split ``n`` vectors into runs as long as the window.
+    """
+    left = F.greatest((cosine - shared) / F.greatest(1 - shared, F.lit(1e-9)), F.lit(0.0))
+    meet = F.pow(1 - F.acos(left) / np.pi, F.greatest(F.log2(n / window), F.lit(0.0)))
+    return F.least(F.greatest(F.ceil(np.log(missed) / F.log(F.greatest(1 - meet, F.lit(1e-9)))), F.lit(least)), F.lit(most)).cast("int")
+
+
+def _signed(vectors: DataFrame, seed: int) -> DataFrame:
+    """Each vector once per pass, with that pass's signs. Takes also ``centre`` and ``passes``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _unit_rows(batch.column(2))
-            for turn in range(passes):
+            rows -= _padded(batch.column(3))
+            passes = batch.column(4).to_numpy()
+            for turn in range(passes.max(initial=0)):
                 directions = np.random.default_rng((seed, turn)).standard_normal((rows.shape[1], SIGNS))
-                signs = (rows @ directions > 0) @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), turn, np.int32)), batch.column(0), batch.column(1), pa.array(signs), batch.column(2)], ["turn", "id", "kind", "signs", "vector"])
+                now = np.flatnonzero(passes > turn)
+                signs = (rows[now] @ directions > 0) @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
+                ids, kind, vector = (batch.column(i).take(pa.array(now)) for i in range(3))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(now), turn, np.int32)), ids, kind, pa.array(signs), vector], ["turn", "id", "kind", "signs", "vector"])
 
-    return vectors.select("id", "kind", "vector").mapInArrow(sign, "turn int, id long, kind long, signs long, vector array<double>")
+    return vectors.select("id", "kind", "vector", "centre", "passes").mapInArrow(sign, "turn int, id long, kind long, signs long, vector array<double>")
 
 
 def _neighbours(signed: DataFrame, window: int, cosine: float) -> DataFrame:
@@ -109,10 +153,14 @@ def _link_counts(members: DataFrame, cosine: float) -> DataFrame:
     return pairs.repartition(*order).sortWithinPartitions(*order).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def near_copy_vectors(vectors: DataFrame, cosine: float = 0.98, passes: int = 16, window: int = 16, seed: int = 42) -> DataFrame:
+def near_copy_vectors(
+    vectors: DataFrame, cosine: float = 0.98, passes: int = 16, window: int = 16, seed: int = 42, missed: float = 0.01, most_passes: int = 64,
+) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors`` (``vec_id``, ``embedding``, ``label``).
 
-    ``component_id`` is the smallest id that links reach; ``kept`` marks it.
+    ``component_id`` is the smallest id that links reach; ``kept`` marks it. Each
+    label gets ``passes`` passes, and more up to ``most_passes`` where a lone pair would be
+    missed with a chance above ``missed``.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("vector"))
     broken = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -124,7 +172,10 @@ def near_copy_vectors(vectors: DataFrame, cosine: float = 0.98, passes: int = 16
     own = rows.where("key IS NOT NULL").join(merged, "key").where("vec_id = id").dropDuplicates(["id", "key"])
     own = stored(own.select("id", "copies", F.col("key.kind").alias("kind"), "vector"), "own-vectors")
 
-    links = _neighbours(_signed(own, passes, seed), window, cosine)
+    centres = _centres(own)
+    shared = F.aggregate("centre", F.lit(0.0), lambda total, x: total + x * x)
+    centres = stored(centres.select("kind", "centre", passes_needed(F.col("n"), shared, cosine, window, missed, passes, most_passes).alias("passes")), "centres")
+    links = _neighbours(_signed(own.join(if_small(centres, LABELS_IN_MEMORY), "kind"), seed), window, cosine)
     found = stored(connected_components(links), "vector-components")
     members = own.join(found.withColumnRenamed("node", "id"), "id")
     counts = _link_counts(members, cosine)

@@ -37,3 +37,23 @@ def test_equals_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_copy_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_lone_pairs_among_vectors_of_one_direction(spark):
+    """Mean cosine 0.8, 200 pairs near 0.982; the others aren't linked."""
+    rng = np.random.default_rng(5)
+    rows = np.full(64, 2 / 8) + rng.standard_normal((20_000, 64)) / 8
+    rows[200:400] = rows[:200] + 0.42 * rng.standard_normal((200, 64)) / 8
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit[:400] @ unit.T >= 0.98
+    near[np.arange(400), np.arange(400)] = False
+    frame = spark.createDataFrame([(i, v, 1, "x") for i, v in enumerate(rows.astype(np.float32).tolist())], SCHEMA)
+    found = {r.vec_id for r in near_copy_vectors(frame).where("n_links > 0 AND vec_id < 400").collect()}
+    wanted = set(np.flatnonzero(near.any(axis=1)).tolist())
+    assert len(wanted) > 100 and len(found & wanted) >= 0.98 * len(wanted)
+
+
+def test_labels_of_unequal_length(spark):
+    rows = [(1, [1.0, 0.0], 0, "x"), (2, [1.0, 0.0, 0.0], 0, "x"), (3, [1.0, 0.01], 0, "x"), (4, [1.0, 0.0, 0.01], 1, "x")]
+    found = near_copy_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1, True), (2, 0, 2, True), (3, 1, 1, False), (4, 0, 4, True)]
