@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from selleratlas.llm.mixture_raking import MARGINS, mixed_documents, raked
+from selleratlas.llm.mixture_raking import MARGINS, mixed_documents, raked, token_count
 
 
 def test_margins_follow_their_targets(spark):
@@ -31,3 +32,39 @@ def test_values_without_a_target_stay(spark):
     docs = spark.createDataFrame([(i, f"word {i} " * 20, "en", "a" if i % 2 else "b", "x") for i in range(1000)], "doc_id long, text string, lang string, source string, topic string")
     kept = mixed_documents(docs, targets={"source": spark.createDataFrame([("a", 0.5)], "source string, share double")})
     assert {r["source"] for r in kept.select("source").distinct().collect()} == {"a", "b"}
+
+
+def fitted(tokens, targets, share, sweeps=200):
+    """The same fitting on a dense array."""
+    weight = tokens * share
+    for _ in range(sweeps):
+        for axis, target in enumerate(targets):
+            others = tuple(a for a in range(tokens.ndim) if a != axis)
+            factor = np.array(target) * tokens.sum() * share / weight.sum(axis=others)
+            weight = np.minimum(weight * factor.reshape([-1 if a == axis else 1 for a in range(tokens.ndim)]), tokens)
+    return weight
+
+
+@pytest.mark.parametrize("share", [0.3, 0.8])
+def test_weights_equal_those_of_a_dense_fit(spark, share):
+    """At 0.8 some cells give all they have."""
+    tokens = np.random.default_rng(1).integers(10, 1000, (3, 2, 2)).astype(float)
+    targets = [0.5, 0.3, 0.2], [0.6, 0.4], [0.5, 0.5]
+    rows = [(*map(str, at), float(n)) for at, n in np.ndenumerate(tokens)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens double")
+    tables = {m: spark.createDataFrame([(str(i), x) for i, x in enumerate(t)], f"{m} string, share double") for m, t in zip(MARGINS, targets)}
+    got = {(r.source, r.lang, r.topic): r.weight for r in raked(cells, tables, share, 40).collect()}
+    wanted = fitted(tokens, targets, share)
+    assert max(abs(got[tuple(map(str, at))] - w) for at, w in np.ndenumerate(wanted)) < 0.005 * tokens.sum() * share
+
+
+def test_tokens_are_words(spark):
+    rows = spark.createDataFrame([(0, "  two \n\n words\t"), (1, ""), (2, None), (3, "w " * 300_000)], "i int, text string")
+    assert [r[0] for r in rows.orderBy("i").select(token_count(F.col("text"))).collect()] == [2, 1, 1, 300_000]
+
+
+def test_given_topics_are_balanced(spark):
+    docs = spark.createDataFrame([(i, f"word {i} " * 20, "en", "a", "rare" if i % 10 == 0 else "common") for i in range(4000)], "doc_id long, text string, lang string, source string, topic string")
+    target = spark.createDataFrame([("rare", 0.5), ("common", 0.5)], "topic string, share double")
+    kept = {r["topic"]: r["count"] for r in mixed_documents(docs, targets={"topic": target}, share=0.15).groupBy("topic").count().collect()}
+    assert kept["rare"] == pytest.approx(300, abs=50) and kept["common"] == pytest.approx(300, abs=70)
