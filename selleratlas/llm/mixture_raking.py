@@ -47,7 +47,7 @@ def tempered(cells: DataFrame, margin: str, exponent: float) -> DataFrame:
     return shares.crossJoin(F.broadcast(shares.agg(F.sum("share").alias("total")))).select(margin, (F.col("share") / F.col("total")).alias("share"))
 
 
-def raked(cells: DataFrame, targets: dict[str, DataFrame], share: float, sweeps: int, tolerance: float = 1e-4) -> DataFrame:
+def raked(cells: DataFrame, targets: dict[str, DataFrame], share: float, sweeps: int, tolerance: float = 2e-3) -> DataFrame:
     """``cells`` (margins, ``tokens``) with a ``weight`` whose margins follow ``targets``; all weights add up to ``share`` of the tokens or less.
 
     Sweeps end early once one moves less than ``tolerance`` of all weight.

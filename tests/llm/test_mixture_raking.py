@@ -53,7 +53,7 @@ def test_weights_equal_those_of_a_dense_fit(spark, share):
     rows = [(*map(str, at), float(n)) for at, n in np.ndenumerate(tokens)]
     cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens double")
     tables = {m: spark.createDataFrame([(str(i), x) for i, x in enumerate(t)], f"{m} string, share double") for m, t in zip(MARGINS, targets)}
-    got = {(r.source, r.lang, r.topic): r.weight for r in raked(cells, tables, share, 40).collect()}
+    got = {(r.source, r.lang, r.topic): r.weight for r in raked(cells, tables, share, 40, 1e-5).collect()}
     wanted = fitted(tokens, targets, share)
     assert max(abs(got[tuple(map(str, at))] - w) for at, w in np.ndenumerate(wanted)) < 0.005 * tokens.sum() * share
 
