@@ -7,10 +7,14 @@ they use a fresh folder on shared storage.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selleratlas.functions.quantiles import median_columns
+from selleratlas.operators import churn as ch
 from selleratlas.operators import features as fe
 from selleratlas.operators import health as he
 from selleratlas.operators import history as hi
@@ -127,3 +131,18 @@ def price_trend(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Item-price quantiles over rolling years, from stored monthly summaries."""
     t, path = load_tables(spark, base_dir), out_dir or shared_work_dir(spark, "monthly-prices")
     return su.price_trend(su.store_summaries(su.monthly_prices(t.lines, t.orders), path, "month"))
+
+
+def seller_churn_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How likely each active seller is to sell nothing in the next 90 days, now and, with the outcome, 90 days ago.
+
+    One model serves both dates. It learns from outcomes known at the earlier one and is saved in a new folder.
+    """
+    t = load_tables(spark, base_dir)
+    sellers = ch.active_sellers(ch.seller_activity(t.lines, t.orders, t.reviews), t.orders).transform(materialize)
+    model = ch.fit_silence(sellers.where(F.col("step") >= 2 * ch.SPAN))
+    if model is not None:
+        path = f"{(out_dir or shared_work_dir(spark, 'churn')).rstrip('/')}/model-{uuid.uuid4().hex[:12]}"
+        model.save(path)
+        model = LogisticRegressionModel.load(path)
+    return ch.with_risk(sellers.where(F.col("step").isin(0, ch.SPAN)), model).select("cut", "seller_id", "risk", "went_silent")
