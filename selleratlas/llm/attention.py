@@ -18,6 +18,10 @@ import numpy as np
 
 BLOCK = 128
 CHUNK = 64
+#: Blocks whose weights are held at once.
+CACHED = 4
+#: Larger exponents would leave the range of single precision.
+MOST_EXPONENT = 80
 DISCOUNT = 0.7
 
 
@@ -74,22 +78,39 @@ class Attention:
         earlier = np.arange(2 * BLOCK) < np.arange(BLOCK)[:, None] + BLOCK
         return cls(*vectors.astype(np.float32), np.full(tokens, 9, np.float32), np.where(earlier, 0, -np.inf).astype(np.float32))
 
-    def _attend(self, x: np.ndarray, w: np.ndarray, y: np.ndarray, opens: np.ndarray, prior: np.ndarray):
-        """Softmax weights, hits and probabilities for all blocks but the first, which is context only."""
-        h = np.concatenate([self.now[x], self.before[w]], axis=-1)
-        keys, seen = np.concatenate([h[:-1], h[1:]], axis=1), np.concatenate([y[:-1], y[1:]], axis=1)
-        weight = h[1:] @ keys.transpose(0, 2, 1)
-        weight += self.distance
-        weight[opens[1:], :, :BLOCK] = -np.inf
-        none = self.none[x[1:]]
-        top = np.maximum(weight.max(axis=-1), none)
-        weight -= top[..., None]
-        np.exp(weight, out=weight)
-        none = np.exp(none - top)
-        total = weight.sum(axis=-1) + none
-        hit = seen[:, None, :] == y[1:, :, None]
-        chance = (np.where(hit, weight, np.float32(0)).sum(axis=-1) + none * prior.astype(np.float32)) / total
-        return h, keys, weight, none / total, total, hit, chance
+    def _attend(self, x: np.ndarray, w: np.ndarray, y: np.ndarray, opens: np.ndarray, prior: np.ndarray) -> Iterator[tuple]:
+        """Unscaled softmax weights, totals, hits and probabilities for all blocks but the first, which is context only.
+
+        They come for few blocks at a time, whose weights fit a core's cache.
+        """
+        h, none, prior = np.concatenate([self.now[x], self.before[w]], axis=-1), self.none[x[1:]], prior.astype(np.float32)
+        # No product is larger than the greatest squared length, so mostly the prior's weight can serve as the largest one.
+        bounded = np.square(h).sum(axis=-1).max() - none.min() < MOST_EXPONENT
+        one, earlier = np.ones((*x.shape, 1), np.float32), np.exp(self.distance[:, BLOCK:])
+        keys = np.ascontiguousarray(np.concatenate([h, one], axis=-1).transpose(0, 2, 1))
+        keys = np.concatenate([keys[:-1], keys[1:]], axis=2)
+        # Powers of two are quicker than those of e.
+        queries = np.concatenate([h[1:], -none[..., None]], axis=-1) * np.float32(np.log2(np.e))
+        rows, places = _repeats(y, opens)
+        ends = np.searchsorted(rows, np.arange(0, none.size + CACHED * BLOCK, CACHED * BLOCK))
+        for i, at in enumerate(range(0, len(none), CACHED)):
+            part = slice(at, at + CACHED)
+            weight = queries[part] @ keys[part]
+            own = np.float32(1)
+            if not bounded:
+                weight[..., BLOCK:] += self.distance[:, BLOCK:]
+                weight[opens[1:][part], :, :BLOCK] = -np.inf
+                top = np.maximum(weight.max(axis=-1), 0)
+                weight -= top[..., None]
+                own = np.exp2(-top)
+            np.exp2(weight, out=weight)
+            weight[..., BLOCK:] *= earlier
+            weight[opens[1:][part], :, :BLOCK] = 0
+            total = np.einsum("bij->bi", weight) + own
+            row = rows[ends[i] : ends[i + 1]] - at * BLOCK
+            hits = row * (2 * BLOCK) + places[ends[i] : ends[i + 1]]
+            copied = np.bincount(row, weight.ravel()[hits], total.size).reshape(total.shape).astype(np.float32)
+            yield part, h[at : at + CACHED + 1], weight, own / total, total, hits, row, (copied + own * prior[part]) / total
 
     def scores(self, texts: list[np.ndarray], end_id: int, prior: Prior) -> np.ndarray:
         """log10 probability of each text, given as ids with ``end_id`` last."""
@@ -97,7 +118,7 @@ class Attention:
         total = np.zeros(len(texts))
         for at, x, w, y, opens in _chunks(texts, end_id):
             real = y[1:] >= 0
-            chance = self._attend(x, w, y, opens, prior(x[1:], np.maximum(y[1:], 0)))[-1]
+            chance = np.concatenate([part[-1] for part in self._attend(x, w, y, opens, prior(x[1:], np.maximum(y[1:], 0)))])
             logs = np.log10(np.where(real, chance, 1), dtype=np.float64).sum(axis=1)
             total += np.bincount(owner[at : at + len(logs)], logs, len(texts))
         return total
@@ -106,32 +127,52 @@ class Attention:
         """One pass of Adagrad; returns how often each token was met."""
         met = np.zeros(len(self.none))
         past = [np.full_like(p, 1e-6) for p in (self.now, self.before, self.none)]
+        width = self.now.shape[1]
         for _, x, w, y, opens in _chunks(texts, end_id):
             base = prior(x[1:], np.maximum(y[1:], 0))
-            h, keys, weight, none, total, hit, chance = self._attend(x, w, y, opens, base)
-            real = ((y[1:] >= 0) / chance).astype(np.float32)
-            # Slope of the log probability by each logit: weight * (hit - chance) / chance, in the memory of the weights.
-            weight *= (real / total)[..., None]
-            slope = np.where(hit, weight, np.float32(0))
-            weight *= chance[..., None]
-            slope -= weight
-            step = np.zeros_like(h)
-            step[1:] = slope @ keys
-            back = slope.transpose(0, 2, 1) @ h[1:]
-            step[:-1] += back[:, :BLOCK]
-            step[1:] += back[:, BLOCK:]
-            width = self.now.shape[1]
+            step, by_none = np.zeros((*x.shape, 2 * width), np.float32), np.zeros(base.shape)
+            for part, h, weight, none, total, hits, rows, chance in self._attend(x, w, y, opens, base):
+                real = y[1:][part] >= 0
+                # Slope of the log probability by each logit: weight / total * (hit / chance - 1). The factor of the row is left to the small side.
+                weight.ravel()[hits] *= 1 - 1 / chance.ravel()[rows]
+                share = np.where(real, -1 / total, 0).astype(np.float32)[..., None]
+                back = ((h[1:] * share).transpose(0, 2, 1) @ weight).transpose(0, 2, 1)
+                keys = np.concatenate([h[:-1], h[1:]], axis=1)
+                step[1:][part] += weight @ keys * share + back[:, BLOCK:]
+                step[:-1][part] += back[:, :BLOCK]
+                by_none[part] = none * (base[part] - chance) * real / chance
             rows = x.ravel(), w.ravel(), x[1:].ravel()
-            steps = step[..., :width].reshape(-1, width), step[..., width:].reshape(-1, width), (none * (base - chance) * real).reshape(-1, 1)
+            steps = step[..., :width].reshape(-1, width), step[..., width:].reshape(-1, width), by_none.reshape(-1, 1)
             for table, squares, at, change in zip((self.now, self.before, self.none[:, None]), (past[0], past[1], past[2][:, None]), rows, steps):
-                tokens, place = np.unique(at, return_inverse=True)
-                mean = np.stack([np.bincount(place, c, len(tokens)) for c in change.T], axis=1) / np.sqrt(len(at))
-                squares[tokens] += mean**2
-                table[tokens] += rate * mean / np.sqrt(squares[tokens])
+                order = np.argsort(at, kind="stable")
+                starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+                tokens = at[order[starts]]
+                mean = np.add.reduceat(change[order], starts, axis=0, dtype=np.float64) / np.sqrt(len(at))
+                past_squares = squares[tokens] + mean**2
+                squares[tokens] = past_squares
+                table[tokens] += rate * mean / np.sqrt(past_squares)
             met += np.bincount(rows[2], minlength=len(met))
         return met
 
 
+def _repeats(y: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each next token stood before in its window: its place after the first block, in order, and the earlier place in the window."""
+    places = np.arange(y.size)
+    block = places // BLOCK
+    first = np.maximum(block - 1 + opens[block], 0) * BLOCK
+    found = np.sort(y.ravel().astype(np.int64) << 32 | places)
+    at = found & 0xFFFFFFFF
+    start, n = np.zeros((2, y.size), np.int64)
+    start[at] = np.searchsorted(found, found - at + first[at])
+    n[at] = places
+    n -= start
+    n[:BLOCK] = 0
+    n[y.ravel() < 0] = 0
+    rows = np.repeat(places, n)
+    earlier = at[np.arange(len(rows)) + np.repeat(start - np.cumsum(n) + n, n)]
+    return rows - BLOCK, earlier - (block[rows] - 1) * BLOCK
+
+
 def _chunks(texts: list[np.ndarray], end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of blocks: where they start, current, previous and next tokens (-1: none), and which blocks open a text.
 

@@ -110,3 +110,23 @@ def test_passages_repeated_far_back_are_copied():
     texts = [np.concatenate([start, between, passage, [1]]).astype(np.uint32) for start in (passage, other)]
     repeated, fresh = Attention.fresh(1000).scores(texts, 1, Prior.from_counts(none, none, np.zeros(1000)))
     assert repeated > fresh + 10
+
+
+def test_large_vectors_keep_proper_probabilities():
+    texts, prior, m = model()
+    m.now *= 4
+    m.none -= 29
+    for text, score in zip(texts, m.scores(texts, 1, prior)):
+        assert score == pytest.approx(sum(math.log10(chances(m, prior, text, t)[y]) for t, y in enumerate(text)), rel=1e-3)
+
+
+def test_few_blocks_are_held_at_once():
+    import tracemalloc
+
+    _, prior, m = model()
+    text = np.append(np.random.default_rng(3).integers(2, TOKENS, 60 * BLOCK), 1).astype(np.uint32)
+    tracemalloc.start()
+    m.scores([text], 1, prior)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * BLOCK * 2 * BLOCK * 4 * 2  # twice the weights of all blocks
