@@ -46,13 +46,13 @@ def _s_expr(own: Column, sums: dict[int, Column], sizes: dict[int, int]) -> Colu
 def silhouette_values(points: DataFrame, cols: Sequence[str], label_cols: Sequence[str], n: int, **block_sizes) -> DataFrame:
     """``seller_id`` and ``sil_<label col>`` per labelling; null for points labelled -1 (left out)."""
     sizes_all = _cluster_sizes(points, label_cols)
-    kmax = max([c for (_, c) in sizes_all] + [0]) + 1
-    sums = cluster_distance_sums(points, cols, label_cols, kmax, n, **block_sizes)
+    n_clusters = [max([c for (l_, c) in sizes_all if l_ == li], default=-1) + 1 for li in range(len(label_cols))]
+    sums = cluster_distance_sums(points, cols, label_cols, n_clusters, n, **block_sizes)
     joined = points.select("seller_id", *label_cols).join(sums, "seller_id")
     outs = []
     for li, lc in enumerate(label_cols):
         sizes = {c: m for (l_, c), m in sizes_all.items() if l_ == li}
-        per_c = {c: F.col(f"s_{li}_{c}") for c in range(kmax)}
+        per_c = {c: F.col(f"s_{li}_{c}") for c in range(n_clusters[li])}
         outs.append(_s_expr(F.col(lc), per_c, sizes).alias(f"sil_{lc}"))
     return joined.select("seller_id", *label_cols, *outs)
 

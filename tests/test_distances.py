@@ -38,3 +38,13 @@ def test_blocked_silhouette_matches_brute_force(spark, cloud):
                 b = min(full[i, lab == c].mean() for c in set(lab) if c != own)
                 want = (b - a) / max(a, b)
             assert got[f"p{i:04d}"][li] == pytest.approx(want, abs=1e-12)
+
+
+def test_distances_come_in_small_chunks():
+    from selleratlas.operators.distances import distance_chunks
+
+    a, b = np.random.default_rng(4).normal(size=(2, 3000, 5))
+    chunks = [(at, d.copy()) for at, d in distance_chunks(a[:40], b)]
+    assert max(d.size for _, d in chunks) <= 1 << 16
+    assert [at for at, _ in chunks] == np.cumsum([0, *(len(d) for _, d in chunks)])[:-1].tolist()
+    assert np.array_equal(np.concatenate([d for _, d in chunks]), np.sqrt(((a[:40, None] - b) ** 2).sum(axis=2)))
