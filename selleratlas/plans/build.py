@@ -42,6 +42,7 @@ def model_diagnostics(b: SellerBase) -> DataFrame:
     from selleratlas.plans import jobs
 
     s = b.settings
+    b.written_once("features")
     sweep = jobs._sweep(b).transform(materialize)
     seg = cl.fit_segmentation(b.z, [(s.n_clusters, sd) for sd in s.stability_seeds], s)
     stab = cl.seed_stability(seg, s.n_clusters, list(s.stability_seeds)).transform(materialize)
@@ -98,8 +99,8 @@ def run_build(spark: SparkSession, base_dir: str | None, store: ArtifactStore, s
     run = store.new_run()
     steps = [
         ("quality_report", lambda: qa.integrity_report(b.orders, b.lines, b.reviews)),
-        ("seller_order_pairs", lambda: b.pairs),
-        ("seller_features", lambda: b.features),
+        ("seller_order_pairs", lambda: b.written_once("pairs")),
+        ("seller_features", lambda: b.written_once("features")),
         ("sellers_segmented", lambda: b.segmented),
         ("segment_report", lambda: b.report),
         ("model_diagnostics", lambda: model_diagnostics(b)),

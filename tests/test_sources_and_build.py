@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from selleratlas.plans import build as bd
+from selleratlas.plans.context import SellerBase
 from selleratlas.session import shared_work_dir
 from selleratlas.sources.artifacts import ArtifactStore
 from selleratlas.sources.tables import read_table
@@ -50,3 +52,12 @@ def test_rerun_after_stop_matches_clean_run(spark, data_root):
     assert report[-1]["segment_key"] == "new_low_data"
     seg = stopped.read("sellers_segmented", bd.SEGMENTED_SCHEMA)
     assert seg.where(F.col("cluster") == -1).where(F.col("segment_key") != "new_low_data").count() == 0
+
+
+def test_build_computes_features_once(spark, data_root, tmp_path, monkeypatch):
+    bases = []
+    monkeypatch.setattr(bd, "SellerBase", lambda *args, **kwargs: bases.append(SellerBase(*args, **kwargs)) or bases[-1])
+    with pytest.raises(bd.BuildStopped):
+        bd.run_build(spark, f"{data_root}/sf0.001", ArtifactStore(spark, str(tmp_path)), stop_after=3)
+    raw = set(bases[0].lines.inputFiles())
+    assert not raw & set(bases[0].pairs.inputFiles()) and not raw & set(bases[0].eligible.inputFiles())
