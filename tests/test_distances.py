@@ -48,3 +48,11 @@ def test_distances_come_in_small_chunks():
     assert max(d.size for _, d in chunks) <= 1 << 16
     assert [at for at, _ in chunks] == np.cumsum([0, *(len(d) for _, d in chunks)])[:-1].tolist()
     assert np.array_equal(np.concatenate([d for _, d in chunks]), np.sqrt(((a[:40, None] - b) ** 2).sum(axis=2)))
+
+
+def test_points_are_spread_over_tasks(spark):
+    from selleratlas.operators.kmeans import prepare_points
+
+    points = spark.range(20_000).selectExpr("cast(id as string) seller_id", "rand(1) x")
+    prepared, n = prepare_points(points, ["x"])
+    assert n == 20_000 and prepared.rdd.getNumPartitions() >= 4
