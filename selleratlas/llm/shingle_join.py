@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from selleratlas.llm.components import connected_components
@@ -152,20 +152,19 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     classes = stored(rows.where("n_shingles > 0").groupBy(keys).agg(F.min("doc_id").alias("class_id")), "classes")
 
     listed = _prefixes(docs, width, percent, sketch).where("n > 0").join(classes.select(F.col("class_id").alias("id")), "id", "left_semi")
-    index = stored(listed.select("id", "n", F.posexplode("prefix").alias("pos", "shingle")), "prefixes")
-    # Most shingles have one owner, so counts alone find the others with little to shuffle.
-    shared = stored(index.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
-    index = stored(index.join(if_small(shared), "shingle"), "shared-prefixes")
-    # The member with the fewest rarer shingles before this one is closest to what the group shares.
-    centres = index.groupBy("shingle").agg(F.min(F.struct("pos", "id", "n")).alias("centre"))
+    index = listed.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    # Most shingles have one owner and go. A group's member with the fewest rarer shingles before this one is closest to what the group shares.
+    group = Window.partitionBy("shingle")
+    index = index.select("*", F.count("*").over(group).alias("owners"), F.min(F.struct("pos", "id", "n")).over(group).alias("centre"))
+    index = stored(index.where("owners > 1").drop("owners"), "shared-prefixes")
 
     pair = [F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")]
-    central = index.join(centres, "shingle").where(_may_link(F.col("n"), F.col("pos"), F.col("centre.n"), F.col("centre.pos"), percent))
+    central = index.where(_may_link(F.col("n"), F.col("pos"), F.col("centre.n"), F.col("centre.pos"), percent))
     central = central.withColumn("other", F.col("centre.id")).where("id <> other").select(pair)
     links = stored(_verified(central, outlines, docs, width, percent), "central-links")
 
     found = stored(connected_components(links), "central-components")
-    index = index.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
+    index = index.drop("centre").join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
     index = stored(index, "prefix-components")
     sizes = index.groupBy("shingle", "part").agg(F.count("*").alias("size"))
     mixed_groups = sizes.groupBy("shingle").agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")

@@ -2,6 +2,7 @@ import itertools
 import random
 import re
 
+from selleratlas.llm import storage
 from selleratlas.llm.components import connected_components
 from selleratlas.llm.shingle_join import _linked, similar_documents
 
@@ -67,3 +68,19 @@ def test_verification_links_equal_sets_but_never_empty_ones(spark):
         "a long, b long, a_text string, b_text string",
     )
     assert [tuple(r) for r in _linked(met, 3, 90).collect()] == [(4, 5)]
+
+
+def test_shingles_of_one_text_only_are_never_stored(spark, monkeypatch):
+    from selleratlas.llm import shingle_join
+
+    kept = []
+
+    def counted(df, purpose):
+        kept.append(df.count())
+        return storage.stored(df, purpose)
+
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(200))) for i in range(20)]
+    assert similar_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).count() == 20
+    # The frequency sketch has a row for each of its slots in use, the signatures one for each text.
+    assert max(kept[1:]) <= 20
