@@ -14,7 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from selleratlas.operators.distances import cluster_distance_sums
+from selleratlas.operators.distances import Clusters, cluster_distance_sums, own_and_near_means
+
+#: Clusters have a column of distance sums each if no labelling has more than this.
+MOST_COLUMNS = 16
 
 
 def _cluster_sizes(points: DataFrame, label_cols: Sequence[str]) -> dict[tuple[int, int], int]:
@@ -47,6 +50,8 @@ def silhouette_values(points: DataFrame, cols: Sequence[str], label_cols: Sequen
     """``seller_id`` and ``sil_<label col>`` per labelling; null for points labelled -1 (left out)."""
     sizes_all = _cluster_sizes(points, label_cols)
     n_clusters = [max([c for (l_, c) in sizes_all if l_ == li], default=-1) + 1 for li in range(len(label_cols))]
+    if max(n_clusters, default=0) > MOST_COLUMNS:
+        return _values_of_many_clusters(points, cols, label_cols, n_clusters, n, **block_sizes)
     sums = cluster_distance_sums(points, cols, label_cols, n_clusters, n, **block_sizes)
     joined = points.select("seller_id", *label_cols).join(sums, "seller_id")
     outs = []
@@ -57,6 +62,25 @@ def silhouette_values(points: DataFrame, cols: Sequence[str], label_cols: Sequen
     return joined.select("seller_id", *label_cols, *outs)
 
 
+def _clusters(points: DataFrame, cols: Sequence[str], label: str, n_clusters: int) -> Clusters:
+    moments = [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)] + [F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)]
+    rows = points.where(F.col(label) >= 0).groupBy(F.col(label).alias("c")).agg(F.count(F.lit(1)).alias("n"), *moments).toArrow()
+    at, of = rows["c"].to_numpy(), lambda kind: np.stack([rows[f"{kind}{i}"].to_numpy() for i in range(len(cols))], axis=1)
+    out = Clusters(np.zeros(n_clusters, np.int64), np.zeros((n_clusters, len(cols))), np.zeros(n_clusters))
+    out.sizes[at], out.centres[at], out.spreads[at] = rows["n"].to_numpy(), of("m"), of("v").sum(axis=1)
+    return out
+
+
+def _values_of_many_clusters(points: DataFrame, cols: Sequence[str], label_cols: Sequence[str], n_clusters: Sequence[int], n: int, **block_sizes) -> DataFrame:
+    clusters = [_clusters(points, cols, lc, k) for lc, k in zip(label_cols, n_clusters)]
+    means = own_and_near_means(points, cols, label_cols, clusters, n, **block_sizes)
+    a, b = F.col("a"), F.col("b")
+    s = F.when(F.isnan(a) | ((a == 0) & (b == 0)), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+    each = means.groupBy("seller_id", "l").agg(F.max(F.when(F.col("own"), F.col("mean"))).alias("a"), F.min(F.when(~F.col("own"), F.col("mean"))).alias("b"))
+    wide = each.withColumn("s", s).groupBy("seller_id").agg(*[F.max(F.when(F.col("l") == li, F.col("s"))).alias(f"sil_{lc}") for li, lc in enumerate(label_cols)])
+    return points.select("seller_id", *label_cols).join(wide, "seller_id", "left")
+
+
 def sampled_silhouette(points: DataFrame, cols: Sequence[str], label_col: str, sample_size: int) -> tuple[DataFrame, float, int]:
     """Score a deterministic hash sample of at most ``sample_size`` points against all points.
 

@@ -40,6 +40,31 @@ def test_blocked_silhouette_matches_brute_force(spark, cloud):
             assert got[f"p{i:04d}"][li] == pytest.approx(want, abs=1e-12)
 
 
+def test_silhouette_of_many_clusters(spark):
+    rng = np.random.default_rng(6)
+    # Made-up points: 700 small crowds, some of them merged in the second labelling, with noise and points alone in their cluster.
+    fine = np.concatenate([np.repeat(np.arange(690), 3), np.arange(690, 700), np.full(50, -1)])
+    coarse = np.where(fine % 10 == 3, -1, fine // 4)
+    pts = rng.uniform(-5, 5, (701, 3))[fine] + rng.normal(0, 0.2, (len(fine), 3))
+    rows = [(f"p{i:04d}", *map(float, x), int(f), int(c)) for i, (x, f, c) in enumerate(zip(pts, fine, coarse))]
+    df = spark.createDataFrame(rows, "seller_id string, a double, b double, c double, fine int, coarse int")
+    values = silhouette_values(df, list("abc"), ["fine", "coarse"], len(pts), block_size=500, partner_block_size=900)
+    found = {r["seller_id"]: r for r in values.collect()}
+    assert len(values.columns) == 5 and len(found) == len(pts)
+    full = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    for name, lab in (("fine", fine), ("coarse", coarse)):
+        sizes = np.bincount(lab[lab >= 0])
+        sums = full @ (lab[:, None] == np.arange(len(sizes)))
+        for i, own in enumerate(lab):
+            got = found[f"p{i:04d}"][f"sil_{name}"]
+            if own < 0:
+                assert got is None
+                continue
+            others = np.delete(sums[i] / np.maximum(sizes, 1), np.append(np.flatnonzero(sizes == 0), own))
+            a, b = sums[i, own] / max(1, sizes[own] - 1), others.min()
+            assert got == pytest.approx(0 if sizes[own] == 1 else (b - a) / max(a, b), abs=1e-12)
+
+
 def test_distances_come_in_small_chunks():
     from selleratlas.operators.distances import distance_chunks
 
