@@ -43,8 +43,10 @@ def model_diagnostics(b: SellerBase) -> DataFrame:
 
     s = b.settings
     b.written_once("features")
-    sweep = jobs._sweep(b).transform(materialize)
-    seg = cl.fit_segmentation(b.z, [(s.n_clusters, sd) for sd in s.stability_seeds], s)
+    # All fits advance in the same passes over the sellers, and one that both checks need is made once.
+    fits = dict.fromkeys([(k, s.seed) for k in s.k_candidates] + [(s.n_clusters, sd) for sd in s.stability_seeds])
+    seg = cl.fit_segmentation(b.z, list(fits), s)
+    sweep = jobs._sweep(b, seg).transform(materialize)
     stab = cl.seed_stability(seg, s.n_clusters, list(s.stability_seeds)).transform(materialize)
     dens = b.density
     summary = de.density_summary(dens, b.zcols).transform(materialize)

@@ -61,3 +61,19 @@ def test_build_computes_features_once(spark, data_root, tmp_path, monkeypatch):
         bd.run_build(spark, f"{data_root}/sf0.001", ArtifactStore(spark, str(tmp_path)), stop_after=3)
     raw = set(bases[0].lines.inputFiles())
     assert not raw & set(bases[0].pairs.inputFiles()) and not raw & set(bases[0].eligible.inputFiles())
+
+
+def test_diagnostics_fit_each_model_once_and_all_together(spark, monkeypatch):
+    from selleratlas.operators import clustering as cl
+    from selleratlas.settings import DEFAULTS as s
+
+    def fit(_points, requests, _settings):
+        raise InterruptedError(*requests)
+
+    monkeypatch.setattr(cl, "fit_segmentation", fit)
+    names = dict.fromkeys(["frequency", *s.cluster_features])
+    features = spark.range(20).select(F.col("id").cast("string").alias("seller_id"), *[(F.col("id") + 5).alias(c) for c in names])
+    with pytest.raises(InterruptedError) as asked:
+        bd.model_diagnostics(SellerBase.of_features(features))
+    wanted = {(k, s.seed) for k in s.k_candidates} | {(s.n_clusters, seed) for seed in s.stability_seeds}
+    assert sorted(asked.value.args) == sorted(wanted)
