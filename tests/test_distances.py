@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from selleratlas.operators.distances import PARTNERS_AT_ONCE, distance_sums
 from selleratlas.operators.silhouette import silhouette_values
 
 
@@ -81,3 +82,14 @@ def test_points_are_spread_over_tasks(spark):
     points = spark.range(20_000).selectExpr("cast(id as string) seller_id", "rand(1) x")
     prepared, n = prepare_points(points, ["x"])
     assert n == 20_000 and prepared.rdd.getNumPartitions() >= 4
+
+
+@pytest.mark.parametrize("spread", [1.0, 1e-9, 0.0])
+def test_distance_sums_keep_their_digits(spread):
+    rng = np.random.default_rng(4)
+    # Made-up points: a crowd of the given spread far from the origin, a cloud around it, and outliers.
+    a, b = (np.vstack([7 + spread * rng.standard_normal((n, 5)), rng.standard_normal((n, 5)), [[1e6] * 5]]) for n in (30, PARTNERS_AT_ONCE))
+    b[:3] = a[:3]
+    starts = np.array([0, 1, 2, 3, 900, PARTNERS_AT_ONCE, PARTNERS_AT_ONCE + 700, 2 * PARTNERS_AT_ONCE])
+    full = np.sqrt(np.square(a[:, None] - b).sum(axis=2))
+    assert distance_sums(a, b, starts) == pytest.approx(np.add.reduceat(full, starts, axis=1), rel=1e-8, abs=0)
