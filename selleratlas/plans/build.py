@@ -43,9 +43,7 @@ def model_diagnostics(b: SellerBase) -> DataFrame:
 
     s = b.settings
     b.written_once("features")
-    # All fits advance in the same passes over the sellers, and one that both checks need is made once.
-    fits = dict.fromkeys([(k, s.seed) for k in s.k_candidates] + [(s.n_clusters, sd) for sd in s.stability_seeds])
-    seg = cl.fit_segmentation(b.z, list(fits), s)
+    seg = b.checked_segmentation
     sweep = jobs._sweep(b, seg).transform(materialize)
     stab = cl.seed_stability(seg, s.n_clusters, list(s.stability_seeds)).transform(materialize)
     dens = b.density
@@ -90,6 +88,12 @@ def model_diagnostics(b: SellerBase) -> DataFrame:
     )
 
 
+def _segmented(b: SellerBase) -> DataFrame:
+    """The segmented sellers, from the fits that the diagnostics use too."""
+    b.segmentation = b.checked_segmentation
+    return b.segmented
+
+
 def run_build(spark: SparkSession, base_dir: str | None, store: ArtifactStore, stop_after: int | None = None, tables: Tables | None = None) -> str:
     """Build every artifact under a fresh run and publish it; returns the run id.
 
@@ -103,7 +107,7 @@ def run_build(spark: SparkSession, base_dir: str | None, store: ArtifactStore, s
         ("quality_report", lambda: qa.integrity_report(b.orders, b.lines, b.reviews)),
         ("seller_order_pairs", lambda: b.written_once("pairs")),
         ("seller_features", lambda: b.written_once("features")),
-        ("sellers_segmented", lambda: b.segmented),
+        ("sellers_segmented", lambda: _segmented(b)),
         ("segment_report", lambda: b.report),
         ("model_diagnostics", lambda: model_diagnostics(b)),
     ]

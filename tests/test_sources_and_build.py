@@ -77,3 +77,17 @@ def test_diagnostics_fit_each_model_once_and_all_together(spark, monkeypatch):
         bd.model_diagnostics(SellerBase.of_features(features))
     wanted = {(k, s.seed) for k in s.k_candidates} | {(s.n_clusters, seed) for seed in s.stability_seeds}
     assert sorted(asked.value.args) == sorted(wanted)
+
+
+def test_build_fits_segments_and_their_checks_together(spark, data_root, tmp_path, monkeypatch):
+    from selleratlas.operators import clustering as cl
+    from selleratlas.settings import DEFAULTS as s
+
+    def fit(_points, requests, _settings):
+        raise InterruptedError(*requests)
+
+    monkeypatch.setattr(cl, "fit_segmentation", fit)
+    with pytest.raises(InterruptedError) as asked:
+        bd.run_build(spark, f"{data_root}/sf0.001", ArtifactStore(spark, str(tmp_path)))
+    wanted = {(k, s.seed) for k in s.k_candidates} | {(s.n_clusters, seed) for seed in s.stability_seeds}
+    assert sorted(asked.value.args) == sorted(wanted)
